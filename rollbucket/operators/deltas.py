@@ -126,18 +126,23 @@ def compact(spec: RollupSpec, state: DataFrame, extra: list[str] | None = None)
     return state.groupBy(*group).agg(*state_aggregates(cols))
 
 
-def finish(spec: RollupSpec, state: DataFrame, keep_empty: bool = False) -> DataFrame:
+def finish(spec: RollupSpec, state: DataFrame, keep_empty: bool = False,
+           diffs: bool = False) -> DataFrame:
     """User columns of compacted state: keys, bucket, measures.
 
-    Groups with no rows left are hidden unless ``keep_empty``; a sum with no
-    non-null value reads as NULL.
+    Groups with no rows left are hidden unless ``keep_empty``.  A sum reads as
+    NULL when no row with a non-null value remains in the group; with ``diffs``
+    the state is read as queued diffs instead, and a sum is NULL only when no
+    non-null diff was summed.
     """
     if not keep_empty:
         state = state.where(F.col("_rows").isNull() | (F.col("_rows") != 0))
     out = [*spec.key_names, spec.bucket_name]
     cols = [F.col(c) for c in out]
     for m in spec.measures:
-        if m.kind == "sum":
+        if m.kind == "sum" and diffs:
+            cols.append(F.col(m.name))
+        elif m.kind == "sum":
             cols.append(F.when(F.coalesce(F.col(m.name + "__n"), F.lit(0)) == 0, F.lit(None))
                         .otherwise(F.col(m.name)).cast(_measure_type(state, m.name)).alias(m.name))
         else:

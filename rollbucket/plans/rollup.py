@@ -471,7 +471,7 @@ class Rollup:
         lv = self.spec.level(level)
         queued = self._read([self._seg_path(n) for n in self._pending(self.mark(lv))])
         return finish(self.spec, compact(self.spec, rebucket(self.spec, queued.drop("_changes"), lv)),
-                      keep_empty=True)
+                      keep_empty=True, diffs=True)
 
     def backlog(self, threshold: int = DEFAULT_FLUSH_THRESHOLD) -> DataFrame:
         """Per level: deltas pending, queued groups, and whether a flush is due."""
@@ -540,3 +540,45 @@ def reset(spark: SparkSession, store: Store) -> list[str]:
         store.write_text(f"{root}/_DROPPED", "")
         dropped.append(name)
     return dropped
+
+
+def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_FLUSH_THRESHOLD,
+                     by: str = "batch_id", key: str = "feed",
+                     cascade: bool = False) -> list[tuple[int, int]]:
+    """Apply the feed batch by batch in ``by`` order, flushing once enough is pending.
+
+    At the end of a batch where the finest level's pending changes reach
+    ``threshold``, that level is flushed (every level, with ``cascade``).  Batches
+    between two flushes go into one queue segment, so the number of jobs grows
+    with the number of flushes, not of batches; the answers do not depend on the
+    split.  Returns ``(batch, pending)`` for each flush.  One small job counts the
+    changes per batch.
+    """
+    finest = rollup.spec.levels[0].name
+    mark = rollup.lsn_mark()
+    if mark is not None:
+        feed = feed.where(F.col("lsn") > F.lit(mark))
+    reason = refusal_reason(F.col("op"), F.col("before"), F.col("after"))
+    counts = (feed.dropDuplicates(["lsn"]).where(reason.isNull())
+              .groupBy(by).count().orderBy(by).collect())
+    pending = rollup.pending_changes(finest)
+    flushes = []
+    low = None
+    for row in counts:
+        batch, n = row[by], int(row["count"])
+        pending += n
+        if pending >= threshold:
+            part = feed.where(F.col(by) <= F.lit(batch))
+            if low is not None:
+                part = part.where(F.col(by) > F.lit(low))
+            rollup.apply(part, key=f"{key}-{low}-{batch}")
+            if cascade:
+                rollup.flush_all()
+            else:
+                rollup.flush(finest)
+            flushes.append((batch, pending))
+            pending = 0
+            low = batch
+    rest = feed if low is None else feed.where(F.col(by) > F.lit(low))
+    rollup.apply(rest, key=f"{key}-{low}-end")
+    return flushes

@@ -88,7 +88,7 @@ class Measure:
 
     @staticmethod
     def count(name: str = "countstar", expr: "str | Column | None" = None) -> "Measure":
-        return Measure(name, "count", None if expr == "*" else expr)
+        return Measure(name, "count", None if isinstance(expr, str) and expr == "*" else expr)
 
     @staticmethod
     def sum(name: str, expr: "str | Column") -> "Measure":
@@ -220,14 +220,14 @@ class RollupSpec:
 
 def cascaded_rollup_spec(
     rollupname: str,
-    group_by: Sequence[str] = (),
+    group_by: Sequence["str | Column"] = (),
     group_by_names: Sequence[str] | None = None,
     cascade: Sequence["str | Level"] = (),
     cascade_names: Sequence[str] = (),
     cascade_name: str | None = None,
     agg_count: Sequence[str] = (),
     agg_count_names: Sequence[str] = (),
-    agg_sum: Sequence[str] = (),
+    agg_sum: Sequence["str | Column"] = (),
     agg_sum_names: Sequence[str] = (),
 ) -> RollupSpec:
     """Build and validate a rollup from the argument arrays of the classic generator.
@@ -238,6 +238,8 @@ def cascaded_rollup_spec(
     """
     group_by = list(group_by)
     if group_by_names is None:
+        if not all(isinstance(g, str) for g in group_by):
+            raise RollupDefinitionError("group_by_names is required for Column keys")
         group_by_names = list(group_by)
     group_by_names = list(group_by_names)
     if len(group_by_names) != len(group_by):
