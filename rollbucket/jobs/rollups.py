@@ -36,9 +36,15 @@ def _feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def maintained(spark: SparkSession, tables: str, spec: RollupSpec,
                threshold: int = DEFAULT_FLUSH_THRESHOLD) -> Rollup:
-    """Create ``spec`` over the event table, apply the change feed, flush the finest level."""
-    rollup = Rollup.create(spark, spec, _events(spark, tables), Store.fresh(spark, spec.name))
-    apply_in_batches(rollup, _feed(spark, tables), threshold=threshold)
+    """Create ``spec`` over the event table, apply the change feed, flush the finest level.
+
+    Each part of the feed is reconciled against the event table as the earlier
+    parts left it, so the rollup equals the final table even where a before
+    image disagrees with the row it names.
+    """
+    events = _events(spark, tables)
+    rollup = Rollup.create(spark, spec, events, Store.fresh(spark, spec.name))
+    apply_in_batches(rollup, _feed(spark, tables), threshold=threshold, current=events)
     rollup.flush(spec.levels[0].name)
     return rollup
 

@@ -50,6 +50,7 @@ def finest_deltas(spec: RollupSpec, rows: DataFrame, sign: Column | None = None,
         *spec.key_columns(),
         b.alias(spec.bucket_name),
         *delta_columns(spec, sign),
+        *(["_changes"] if "_changes" in rows.columns else []),
     )
 
 

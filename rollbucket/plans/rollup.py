@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from typing import Iterable
+from typing import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from rollbucket.operators.deltas import compact, finest_deltas, finish, rebucket, state_aggregates
 from rollbucket.plans.spec import Level, RollupDefinitionError, RollupSpec
 from rollbucket.plans.store import Store
-from rollbucket.sources.changes import CHANGE_OPS, refusal_reason, signed_images
+from rollbucket.sources.changes import (CHANGE_OPS, final_rows, reconciled_images, refusal_reason,
+                                        signed_images)
 
 DEFAULT_FLUSH_THRESHOLD = 10_000
 
@@ -178,7 +179,8 @@ class Rollup:
             else:
                 q = rollup._import(q, diff, counts_only)
             rollup._write_segment(q.withColumn("_changes", F.lit(1).cast("bigint")),
-                                  key=f"adopt-{name}", changes=None, lsn_max=None)
+                                  key=f"adopt-{name}", changes=None, lsn_max=None,
+                                  grain=spec.level_index(name))
             t = totals.get(name)
             snap = (cls._empty_like(spark, rollup._schema).drop("_changes") if t is None
                     else compact(spec, rollup._import(t, measure, counts_only)))
@@ -256,9 +258,33 @@ class Rollup:
     def _pending(self, above: int, upto: int | None = None) -> list[int]:
         return [n for n in self.segments() if n > above and (upto is None or n <= upto)]
 
+    def _queued(self, segments: list[int], lv: Level,
+                where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Rows of ``segments`` at ``lv``'s buckets, ``where`` applied before re-bucketing.
+
+        A segment records the level its buckets belong to (its grain): applied
+        changes are at the finest level, an adopted queue at its own.  Only
+        segments finer than ``lv`` are re-bucketed; the others are read as
+        stored, so a level's own queue keeps its groups exactly as given.
+        """
+        i = self.spec.level_index(lv.name)
+        finer = [self._seg_path(n) for n in segments if self._meta(n).get("grain", 0) < i]
+        same = [self._seg_path(n) for n in segments if self._meta(n).get("grain", 0) >= i]
+        parts = []
+        for paths, move in ((finer, True), (same, False)):
+            if not paths:
+                continue
+            df = self._read(paths)
+            if where is not None:
+                df = where(df)
+            parts.append(rebucket(self.spec, df, lv) if move else df)
+        if not parts:
+            return self._read([])
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
     # ------------------------------------------------------------------ writes
     def _write_segment(self, state: DataFrame, key: str | None, changes: int | None,
-                       lsn_max: int | None, refused: int = 0) -> int:
+                       lsn_max: int | None, refused: int = 0, grain: int = 0) -> int:
         names = self.store.list_names(f"{self.root}/queue")
         used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
         n = max(used) + 1 if used else 1
@@ -270,7 +296,8 @@ class Rollup:
         state.write.parquet(path)
         if changes is None:
             changes = int(obs.get["c"])
-        meta = {"key": key, "changes": changes, "lsn_max": lsn_max, "refused": refused}
+        meta = {"key": key, "changes": changes, "lsn_max": lsn_max, "refused": refused,
+                "grain": grain}
         self.store.write_json(path + ".json", meta)
         self._meta_cache[n] = meta
         return n
@@ -298,9 +325,17 @@ class Rollup:
     def _has_key(self, key: str) -> bool:
         return any(self._meta(n).get("key") == key for n in self.segments())
 
-    def apply(self, feed: DataFrame, key: str | None = None) -> ApplyResult:
+    def apply(self, feed: DataFrame, key: str | None = None, current: DataFrame | None = None,
+              id_bound: int | None = None) -> ApplyResult:
         """Queue a batch of the change feed as one segment of signed deltas.
 
+        By default the feed's before images say what each change retracts, so the
+        source table is never read.  Given ``current`` (the source table as it is
+        before this batch), the rows it really holds for the touched ids are
+        retracted instead, which keeps the rollup exact even when before images
+        disagree with the table; ``id_bound`` bounds the batch's changes for the
+        broadcast decision.
+
         Redeliveries collapse to one change per ``lsn``, and changes at or below the
         highest ``lsn`` already applied are skipped, so replaying a batch or the
         tail of the feed after a restart changes nothing.  A batch whose ``key``
@@ -323,9 +358,10 @@ class Rollup:
             F.max("lsn").alias("lsn_max"),
         )
         accepted = distinct.where(reason.isNull())
-        deltas = finest_deltas(self.spec, signed_images(accepted))
-        state = compact(self.spec, deltas.withColumn("_changes", F.lit(1).cast("bigint")),
-                        extra=["_changes"])
+        images = (signed_images(accepted) if current is None
+                  else reconciled_images(current, accepted, id_bound))
+        deltas = finest_deltas(self.spec, images.withColumn("_changes", F.abs(F.col("_sign"))))
+        state = compact(self.spec, deltas, extra=["_changes"])
         n = self._write_segment_observed(state, key, obs, mark)
         meta = self._meta(n)
         return ApplyResult(n, meta["changes"], meta["refused"])
@@ -375,7 +411,7 @@ class Rollup:
         current = (self._snapshot(lv)
                    .withColumn("_changes", F.lit(0).cast("bigint"))
                    .withColumn("_in_mat", F.lit(1)).withColumn("_in_q", F.lit(0)))
-        queued = (rebucket(spec, self._read([self._seg_path(n) for n in pending]), lv)
+        queued = (self._queued(pending, lv)
                   .withColumn("_in_mat", F.lit(0)).withColumn("_in_q", F.lit(1)))
         group = spec.key_names + [spec.bucket_name]
         cols = [f.name for f in self._schema.fields if f.name != "_changes"]
@@ -431,9 +467,9 @@ class Rollup:
         lv = spec.level(level)
         m = self.mark(lv)
         snap = self._snapshot(lv)
-        queued = self._read([self._seg_path(n) for n in self._pending(m)]).drop("_changes")
         lo, hi = self._bounds(lv, start, end)
         exact = None
+        where = None
         if start is not None or end is not None:
             b = F.col(spec.bucket_name)
             t = self._schema[spec.bucket_name].dataType
@@ -443,10 +479,13 @@ class Rollup:
             if end is not None:
                 exact = exact & (b <= F.lit(end).cast(t))
             snap = snap.where(exact)
-            for cond in (lo, hi):
-                if cond is not None:
-                    queued = queued.where(cond)
-        queued = rebucket(spec, queued, lv)
+            conds = [c for c in (lo, hi) if c is not None]
+
+            def where(df: DataFrame) -> DataFrame:
+                for cond in conds:
+                    df = df.where(cond)
+                return df
+        queued = self._queued(self._pending(m), lv, where).drop("_changes")
         if exact is not None:
             queued = queued.where(exact)
         state = compact(spec, snap.unionByName(queued))
@@ -469,8 +508,8 @@ class Rollup:
     def queue(self, level: str) -> DataFrame:
         """Net deltas queued for ``level`` and not yet in its stored totals, at its buckets."""
         lv = self.spec.level(level)
-        queued = self._read([self._seg_path(n) for n in self._pending(self.mark(lv))])
-        return finish(self.spec, compact(self.spec, rebucket(self.spec, queued.drop("_changes"), lv)),
+        queued = self._queued(self._pending(self.mark(lv)), lv)
+        return finish(self.spec, compact(self.spec, queued.drop("_changes")),
                       keep_empty=True, diffs=True)
 
     def backlog(self, threshold: int = DEFAULT_FLUSH_THRESHOLD) -> DataFrame:
@@ -543,8 +582,8 @@ def reset(spark: SparkSession, store: Store) -> list[str]:
 
 
 def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_FLUSH_THRESHOLD,
-                     by: str = "batch_id", key: str = "feed",
-                     cascade: bool = False) -> list[tuple[int, int]]:
+                     by: str = "batch_id", key: str = "feed", cascade: bool = False,
+                     current: DataFrame | None = None) -> list[tuple[int, int]]:
     """Apply the feed batch by batch in ``by`` order, flushing once enough is pending.
 
     At the end of a batch where the finest level's pending changes reach
@@ -552,7 +591,8 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
     between two flushes go into one queue segment, so the number of jobs grows
     with the number of flushes, not of batches; the answers do not depend on the
     split.  Returns ``(batch, pending)`` for each flush.  One small job counts the
-    changes per batch.
+    changes per batch.  With ``current`` (the source table before the feed),
+    each part is reconciled against the table as the earlier parts left it.
     """
     finest = rollup.spec.levels[0].name
     mark = rollup.lsn_mark()
@@ -564,6 +604,13 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
     pending = rollup.pending_changes(finest)
     flushes = []
     low = None
+    total = sum(int(r["count"]) for r in counts)
+
+    def state_before(low_batch):
+        if current is None:
+            return None
+        return current if low_batch is None else final_rows(current, feed.where(F.col(by) <= F.lit(low_batch)))
+
     for row in counts:
         batch, n = row[by], int(row["count"])
         pending += n
@@ -571,7 +618,7 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
             part = feed.where(F.col(by) <= F.lit(batch))
             if low is not None:
                 part = part.where(F.col(by) > F.lit(low))
-            rollup.apply(part, key=f"{key}-{low}-{batch}")
+            rollup.apply(part, key=f"{key}-{low}-{batch}", current=state_before(low), id_bound=total)
             if cascade:
                 rollup.flush_all()
             else:
@@ -580,5 +627,5 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
             pending = 0
             low = batch
     rest = feed if low is None else feed.where(F.col(by) > F.lit(low))
-    rollup.apply(rest, key=f"{key}-{low}-end")
+    rollup.apply(rest, key=f"{key}-{low}-end", current=state_before(low), id_bound=total)
     return flushes

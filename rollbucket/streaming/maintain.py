@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbucket.plans.rollup import DEFAULT_FLUSH_THRESHOLD, Rollup
+from rollbucket.plans.store import Store
 from rollbucket.sources import archive
+from rollbucket.sources.changes import accepted_changes, final_rows
 from rollbucket.sources.events import EVENT_SCHEMA, EventTable, nullable
 
 CHANGE_FEED_SCHEMA = T.StructType([
@@ -60,22 +62,51 @@ def change_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def maintain(stream: DataFrame, rollups: list[Rollup], checkpoint: str, name: str,
-             policy: FlushPolicy | None = None, available_now: bool = True) -> StreamingQuery:
+             policy: FlushPolicy | None = None, available_now: bool = True,
+             base: DataFrame | None = None, store: Store | None = None) -> StreamingQuery:
     """Apply every micro-batch of a change stream to each rollup.
 
     ``name`` identifies the stream in the segment keys; use the same name and
     checkpoint to resume.  With ``available_now`` the query stops once every
     file present at start has been applied.
+
+    By default the feed's before images say what a change retracts.  Given
+    ``base`` (the source table when the rollups were created) and ``store``,
+    every micro-batch is instead reconciled against ``base`` with all earlier
+    micro-batches applied: the accepted changes of each batch are kept in a
+    narrow ledger, and batch ``e`` reads only the ledger parts below ``e``, so
+    a replay sees the same state.
     """
     policy = policy or FlushPolicy()
+    ledger = None
+    if base is not None:
+        if store is None:
+            raise ValueError("reconciling against a base table needs a store for the ledger")
+        ledger = store.path("ledgers", name)
+        store.mkdirs(ledger)
+
+    def state_before(epoch: int) -> DataFrame | None:
+        if ledger is None:
+            return None
+        parts = [f"{ledger}/{n}" for n in store.list_names(ledger)
+                 if n.startswith("e") and int(n[1:]) < epoch and store.committed(f"{ledger}/{n}")]
+        if not parts:
+            return base
+        return final_rows(base, stream.sparkSession.read.schema(CHANGE_FEED_SCHEMA).parquet(*parts))
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         key = f"{name}-{epoch}"
         batch = batch.persist()
         try:
+            current = state_before(epoch)
             for rollup in rollups:
-                rollup.apply(batch, key=key)
+                rollup.apply(batch, key=key, current=current)
                 policy.after_batch(rollup, key)
+            if ledger is not None:
+                done = f"{ledger}/e{epoch:09d}"
+                if not store.committed(done):
+                    store.created(done)
+                    accepted_changes(batch).select(*CHANGE_FEED_SCHEMA.fieldNames()).write.parquet(done)
         finally:
             batch.unpersist()
 
