@@ -135,11 +135,11 @@ def realtime_rollup_view(spark: SparkSession, tables: str) -> DataFrame:
 REALTIME_ROLLUP_VIEW_SQL = """
 WITH parts AS (
   SELECT level, type, reponame, created_at, num_commits AS v FROM repo_totals
-  UNION ALL SELECT 'hourly', type, reponame, created_at, num_commits_diff FROM repo_deltas WHERE level = 'hourly'
+  UNION ALL SELECT level, type, reponame, created_at, num_commits_diff FROM repo_deltas
   UNION ALL SELECT 'daily', type, reponame, CAST(date_trunc('day', created_at) AS TIMESTAMP), num_commits_diff
-            FROM repo_deltas WHERE level IN ('hourly', 'daily')
+            FROM repo_deltas WHERE level = 'hourly'
   UNION ALL SELECT 'monthly', type, reponame, CAST(date_trunc('month', created_at) AS TIMESTAMP), num_commits_diff
-            FROM repo_deltas)
+            FROM repo_deltas WHERE level IN ('hourly', 'daily'))
 SELECT level, type, reponame, created_at, CAST(sum(v) AS BIGINT) AS num_commits FROM parts GROUP BY ALL
 """
 

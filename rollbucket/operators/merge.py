@@ -95,17 +95,21 @@ def realtime_view(totals: DataFrame, queue: DataFrame, keys: Sequence[str], buck
                   levels: Sequence[tuple[str, Rebucket]], level_col: str = "level") -> DataFrame:
     """Every level read exactly without a flush.
 
-    Level L sums its stored rows, its own queue and the queue of every finer level
-    re-bucketed to L.  Finer stored totals are never read: what they hold has
-    already been passed on.  ``levels`` is the chain, finest first.
+    Level L sums its stored rows, its own queue as given and the queue of every
+    finer level re-bucketed to L.  Finer stored totals are never read: what they
+    hold has already been passed on.  ``levels`` is the chain, finest first.
     """
     names = [n for n, _ in levels]
     parts = []
     for i, (name, to_level) in enumerate(levels):
         own = totals.where(F.col(level_col) == name).select(*keys, bucket, F.col(measure).alias("_v"))
-        queued = (queue.where(F.col(level_col).isin(*names[: i + 1]))
-                  .select(*keys, to_level(F.col(bucket)).alias(bucket), F.col(diff).alias("_v")))
-        parts.append(own.unionByName(queued).withColumn(level_col, F.lit(name)))
+        mine = queue.where(F.col(level_col) == name).select(*keys, bucket, F.col(diff).alias("_v"))
+        finer = (queue.where(F.col(level_col).isin(*names[:i]))
+                 .select(*keys, to_level(F.col(bucket)).alias(bucket), F.col(diff).alias("_v")))
+        part = own.unionByName(mine)
+        if i:
+            part = part.unionByName(finer)
+        parts.append(part.withColumn(level_col, F.lit(name)))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
