@@ -21,7 +21,7 @@ import re
 from dataclasses import dataclass
 from typing import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -350,24 +350,23 @@ class Rollup:
             feed = feed.where(F.col("lsn") > F.lit(mark))
         distinct = feed.dropDuplicates(["lsn"])
         reason = refusal_reason(F.col("op"), F.col("before"), F.col("after"))
+        stats = [F.count_if(reason.isNull()).alias("changes"),
+                 F.count_if(reason.isNotNull()).alias("refused"),
+                 F.max("lsn").alias("lsn_max")]
+        counted = distinct
         obs = Observation("apply")
-        distinct = distinct.observe(
-            obs,
-            F.count_if(reason.isNull()).alias("changes"),
-            F.count_if(reason.isNotNull()).alias("refused"),
-            F.max("lsn").alias("lsn_max"),
-        )
+        distinct = distinct.observe(obs, *stats)
         accepted = distinct.where(reason.isNull())
         images = (signed_images(accepted) if current is None
                   else reconciled_images(current, accepted, id_bound))
         deltas = finest_deltas(self.spec, images.withColumn("_changes", F.abs(F.col("_sign"))))
         state = compact(self.spec, deltas, extra=["_changes"])
-        n = self._write_segment_observed(state, key, obs, mark)
+        n = self._write_segment_observed(state, key, obs, mark, lambda: counted.agg(*stats).first())
         meta = self._meta(n)
         return ApplyResult(n, meta["changes"], meta["refused"])
 
     def _write_segment_observed(self, state: DataFrame, key: str | None, obs: Observation,
-                                previous_mark: int | None) -> int:
+                                previous_mark: int | None, recount: Callable[[], Row]) -> int:
         names = self.store.list_names(f"{self.root}/queue")
         used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
         n = max(used) + 1 if used else 1
@@ -375,7 +374,12 @@ class Rollup:
         self.store.created(path)
         cols = [f.name for f in self._schema.fields]
         state.select(*cols).write.parquet(path)
-        got = obs.get
+        try:
+            got = obs.get
+        except Exception:
+            # The metrics are lost when the optimizer folds the input away (for
+            # example an empty local batch); count the same changes directly.
+            got = recount().asDict()
         lsn_max = got.get("lsn_max")
         if lsn_max is None:
             lsn_max = previous_mark
