@@ -182,17 +182,8 @@ def _kind(v: Column, key: str) -> Column:
     return F.schema_of_variant(_member(v, key))
 
 
-def with_checks(lines: DataFrame) -> DataFrame:
-    """Add ``_nul``, ``_v`` (the parsed line) and ``reason``: the first failed check or NULL.
-
-    Checks in order: ``not_json``, ``id``, ``type``, ``public``, ``created_at``.
-    A line holding the NUL escape gets no reason; it is skipped, not judged.
-    """
-    allow_repeated_keys(lines.sparkSession)
-    line = F.col("line")
-    parsed = F.try_parse_json(line)
-    d = lines.withColumn("_nul", has_nul(line)).withColumn("_v", parsed)
-    v = F.col("_v")
+def _reason(line: Column, v: Column) -> Column:
+    """The first failed check of a line without the NUL escape, given its parsed value ``v``."""
     id_kind = _kind(v, "id")
     id_text = F.try_variant_get(v, "$.id", "string")
     id_ok = (id_kind.isin(*_INTEGER_TYPES)
@@ -202,13 +193,31 @@ def with_checks(lines: DataFrame) -> DataFrame:
     created_ok = ((_kind(v, "created_at") == "STRING")
                   & F.regexp_like(created_text, F.lit(_ISO_DATETIME))
                   & F.regexp_extract(created_text, _ISO_DATETIME, 1).try_cast("timestamp_ntz").isNotNull())
-    reason = (F.when(F.col("_nul"), F.lit(None))
-              .when(~_is_object(line, v), F.lit("not_json"))
-              .when(~F.coalesce(id_ok, F.lit(False)), F.lit("id"))
-              .when(~F.coalesce(_kind(v, "type") == "STRING", F.lit(False)), F.lit("type"))
-              .when(~F.coalesce(_kind(v, "public") == "BOOLEAN", F.lit(False)), F.lit("public"))
-              .when(~F.coalesce(created_ok, F.lit(False)), F.lit("created_at")))
-    return d.withColumn("reason", reason)
+    return (F.when(~_is_object(line, v), F.lit("not_json"))
+            .when(~F.coalesce(id_ok, F.lit(False)), F.lit("id"))
+            .when(~F.coalesce(_kind(v, "type") == "STRING", F.lit(False)), F.lit("type"))
+            .when(~F.coalesce(_kind(v, "public") == "BOOLEAN", F.lit(False)), F.lit("public"))
+            .when(~F.coalesce(created_ok, F.lit(False)), F.lit("created_at")))
+
+
+def with_checks(lines: DataFrame) -> DataFrame:
+    """Add ``_nul``, ``_v`` (the parsed line) and ``reason``: the first failed check or NULL.
+
+    Checks in order: ``not_json``, ``id``, ``type``, ``public``, ``created_at``.
+    A line holding the NUL escape gets no reason; it is skipped, not judged.
+
+    The line is parsed once and bound to a lambda variable that every check
+    reads.  Were the parsed value an ordinary column, a filter on ``reason``
+    pushed below it would inline one parse per check.
+    """
+    allow_repeated_keys(lines.sparkSession)
+    line = F.col("line")
+    checked = F.transform(F.array(F.try_parse_json(line)),
+                          lambda v: F.struct(v.alias("v"), _reason(line, v).alias("reason")))[0]
+    d = lines.withColumn("_nul", has_nul(line)).withColumn("_c", checked)
+    return (d.withColumn("_v", F.col("_c.v"))
+            .withColumn("reason", F.when(~F.col("_nul"), F.col("_c.reason")))
+            .drop("_c"))
 
 
 def required_field_check(lines: DataFrame) -> DataFrame:
