@@ -99,8 +99,11 @@ def maintain(stream: DataFrame, rollups: list[Rollup], checkpoint: str, name: st
         batch = batch.persist()
         try:
             current = state_before(epoch)
+            # The batch is cached, so its size is known for one cheap count: a proven
+            # bound on the touched ids, which lets them be broadcast to the table scan.
+            bound = batch.count() if current is not None else None
             for rollup in rollups:
-                rollup.apply(batch, key=key, current=current)
+                rollup.apply(batch, key=key, current=current, id_bound=bound)
                 policy.after_batch(rollup, key)
             if ledger is not None:
                 done = f"{ledger}/e{epoch:09d}"
