@@ -215,3 +215,16 @@ def test_flush_moves_queue_into_stored_totals(spark):
     rollup.flush("monthly")
     stored = {(r["type"], r["countstar"]) for r in rollup.stored("monthly").collect()}
     assert stored == {("PushEvent", 4), ("WatchEvent", 1)}
+
+
+def test_auto_flush_at_threshold_keeps_views_exact(spark):
+    from rollbucket.plans.rollup import apply_in_batches
+    base, feed = random_case(5)
+    events = spark.createDataFrame(base, EVENT_SCHEMA)
+    changes = spark.createDataFrame(feed, CHANGE_FEED_SCHEMA)
+    spec = presets.by_type_repo("t_auto")
+    rollup = Rollup.create(spark, spec, events, Store.fresh(spark, "test"))
+    flushes = apply_in_batches(rollup, changes, threshold=20, current=events)
+    assert flushes and all(pending >= 20 for _, pending in flushes)
+    assert [b for b, _ in flushes] == sorted(b for b, _ in flushes)
+    assert rows_of(rollup.views()) == rows_of(brute_force(spark, spec, final_rows(events, changes)))
