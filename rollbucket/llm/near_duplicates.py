@@ -118,7 +118,8 @@ def fingerprint_links(distinct: DataFrame, crowd: int = 1_000_000) -> DataFrame:
     third = F.explode(F.when(F.col("crowded"), F.array(
         F.col("other").bitwiseAND(0x7FF), F.shiftright("other", 11).bitwiseAND(0x7FF) + 2048,
         F.shiftright("other", 22) + 4096)).otherwise(F.array(F.lit(-1).cast("bigint"))))
-    keys = (less_a_bit(halves).join(crowded, "key", "left")
+    # At most 64 keys for every ``crowd`` fingerprints, so this side is small enough to broadcast.
+    keys = (less_a_bit(halves).join(F.broadcast(crowded), "key", "left")
             .select("key", third.alias("third"), "fingerprint"))
     sorted_keys = keys.repartition("key", "third").sortWithinPartitions("key", "third", "fingerprint")
     return sorted_keys.mapInArrow(_links_under_keys, "a bigint, b bigint").distinct()
