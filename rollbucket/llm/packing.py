@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,39 +22,74 @@ from tokenizers import Tokenizer
 from rollbucket.llm.wordtable import WordTable
 
 # A word of one token that parts the words in a list given to the tokenizer.
-_MARK = "£"
+_MARK = "£".encode()
+_TO_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 PIECES = ("start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
 
 class WordIds:
-    """Token ids of white-space separated words, as bytes of little-endian 32-bit numbers."""
+    """Token ids of white-space separated words, as bytes of little-endian 32-bit numbers.
+
+    For tokenizers that lower-case, drop white space and part letters from punctuation.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         [self.mark] = self._ids(_MARK).tolist()
-        self.table = WordTable(self._split)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _split(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        self.sign = {sign: self._ids(sign).tobytes() for sign in (b".", b",")}
+        self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.word_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.table = WordTable(self._split, 800_000)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [found] = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _split(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Ids of new words.  A stop or comma after a letter is a token of its own."""
+        known = {}
+        bare = {w: w[:-1] for w in words if w[-1:] in self.sign and w[-2:-1].isalpha()}
+        for some in (bare.values(), words):
+            known.update(self._encoded([w for w in some if w not in known and w not in bare
+                                        and w not in self.table.new]))
+        for word, stem in bare.items():
+            known[word] = (known.get(stem) or self.table.new[stem]) + self.sign[word[-1:]]
+        return known.items()
+
+    def _encoded(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """The tokenizer takes words apart from each other, so a thousand go in one call."""
-        plain = [w for w in words if _MARK not in w]
+        letters, mixed = [], []
+        for word in dict.fromkeys(words):
+            (letters if word.decode().isalpha() else mixed).append(word)
+        for at in range(0, len(letters), 1000):
+            some = letters[at:at + 1000]
+            ids = self._ids(b" ".join(some))
+            ends = np.flatnonzero(self.word_end[ids]) + 1
+            if len(ends) == len(some):
+                raw, ends = ids.tobytes(), (4 * ends).tolist()
+                yield from zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends)))
+            else:  # letters that the tokenizer parts after all
+                mixed.extend(some)
+        plain = [w for w in mixed if _MARK not in w]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
-            ids = self._ids(f" {_MARK} ".join(some))
+            ids = self._ids((b" " + _MARK + b" ").join(some))
             raw, start = ids.tobytes(), 0
             for word, end in zip(some, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]):
                 yield word, raw[4 * start:4 * end]
                 start = end + 1
-        for word in words:
+        for word in mixed:
             if _MARK in word:
                 yield word, self._ids(word).tobytes()
 
-    def __call__(self, texts: list[list[str]]) -> list[np.ndarray]:
-        known = self.table.knowing(texts)
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in texts]
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of each text; a null text has none."""
+        raw = [(text or "").encode() for text in texts]
+        # Special tokens are written in lower case; their capitals are ordinary text.
+        split = [(r if b"<|" in r else r.translate(_TO_LOWER)).split() for r in raw]
+        known = self.table.knowing(split)
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
     def ending(self, signs: str) -> np.ndarray:
         """For each token id, whether it ends a word with one of ``signs``."""
@@ -63,6 +99,12 @@ class WordIds:
         return table
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One table for all tasks that a Python worker runs, as they meet the same words."""
+    return WordIds(path)
+
+
 def best_cuts(places: list[int], penalties: list[float], window: int) -> list[int]:
     """Indices of the places where windows end, from place 0 to the last one.
 
@@ -97,12 +139,11 @@ class Packer:
         self.window, self.sentence_end, self.sequence = window, sentence_end, first_sequence
         self.sentence_penalty, self.inner_penalty = sentence_penalty, inner_penalty
         self.pieces: list[tuple] = []  # (document, start, ids, all tokens of the document)
+        self.waiting = 0  # tokens in them
 
     def add(self, document: object, ids: np.ndarray) -> None:
         self.pieces.append((document, 0, ids, len(ids)))
-
-    def waiting(self) -> int:
-        return sum(len(piece[2]) for piece in self.pieces)
+        self.waiting += len(ids)
 
     def _places(self) -> tuple[np.ndarray, np.ndarray]:
         """Where a window may end, and the penalty for ending there."""
@@ -140,7 +181,7 @@ class Packer:
                     self.sequence += 1
             if len(ids):
                 rest.append((document, start, ids.copy(), total))
-        self.pieces = rest
+        self.pieces, self.waiting = rest, sum(len(piece[2]) for piece in rest)
 
 
 def packed(documents: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
@@ -160,16 +201,15 @@ def packed(documents: DataFrame, tokenizer_path: str, window: int = 2048, end_id
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = WordIds(tokenizer_path)
+        ids_of = word_ids(tokenizer_path)
         packer = Packer(window, ids_of.ending(signs), TaskContext.get().partitionId() << 33)
         end = np.array([end_id], "<u4")
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                texts = [(t or "").split() for t in some["text"].to_pylist()]
-                for document, ids in zip(some["doc_id"], ids_of(texts)):
+                for document, ids in zip(some["doc_id"], ids_of(some["text"].to_pylist())):
                     packer.add(document, np.concatenate([ids, end]))
-                if packer.waiting() >= 128 * window:
+                if packer.waiting >= 128 * window:
                     yield _as_batch(packer.take(False), some.schema.field("doc_id").type)
         yield _as_batch(packer.take(True), pa.null())
 
