@@ -93,20 +93,22 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def with_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", lang: str = "lang",
-                  learn_from: Column | None = None, training_rows: int = 2000) -> DataFrame:
+                  learn_from: Column | None = None, training_rows: int = 2000,
+                  languages: int = 10_000) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) of each whole text.
 
     A language's prototype is the sum of the profiles of about ``training_rows`` of its
     documents, chosen evenly by a hash of their id among those for which ``learn_from``
-    holds.  The prediction is the prototype with the largest cosine, which is the score.
+    holds; at most ``languages`` are learnt, the commonest.  The prediction is the prototype with the largest cosine, which is the score.
     A null text, or one without letters, is ``und`` with score 0, as is every text if
     nothing can be learnt from.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("label"), F.col(text).alias("text"))
     rows = rows.filter(F.col("label").isNotNull() & (F.lit(True) if learn_from is None else learn_from))
-    share = rows.groupBy("label").agg((F.lit(float(training_rows)) / F.count("*")).alias("share"))
+    share = (rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(languages)
+             .select("label", (float(training_rows) / F.col("count")).alias("share")))
     spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    profiles, total = Profiles(), {}
+    profiles = Profiles()
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -120,7 +122,7 @@ def with_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_i
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
             names=["label", "profile"])
 
-    parts = rows.join(share, "label").filter(spread < F.col("share")).select("label", "text").mapInArrow(
+    parts = rows.join(F.broadcast(share), "label").filter(spread < F.col("share")).select("label", "text").mapInArrow(
         bundled, "label string, profile array<double>")
     sums = (parts.select("label", F.posexplode("profile")).groupBy("label", "pos").agg(F.sum("col").alias("value"))
             .groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("profile")))

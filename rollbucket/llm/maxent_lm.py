@@ -150,12 +150,18 @@ def trained_weights(transitions: DataFrame, steps: int = 12) -> np.ndarray:
     contexts = saved(transitions.groupBy("context").agg(
         F.collect_list(F.struct("class", "n")).alias("counts")), "contexts")
     weights = np.zeros((_ROWS, CLASSES))
+    # Start from the classes' own frequencies, which the bias row holds.
+    sizes = np.full(CLASSES, 0.5)
+    for row in contexts.select(F.inline("counts")).groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[row["class"]] += row["n"]
+    weights[0] = np.log(sizes / sizes.sum())
     for _ in range(steps):
         shared = spark.sparkContext.broadcast(weights)
         total = np.zeros((_ROWS, 2 * CLASSES))
         for row in contexts.mapInArrow(_slopes(shared), "row bigint, slopes binary").toLocalIterator():
             total[row["row"]] += np.frombuffer(row["slopes"])
-        slope, bend = total[:, :CLASSES] - 0.1 * weights, total[:, CLASSES:] + 0.1
+        slope, bend = total[:, :CLASSES], total[:, CLASSES:] + 1
+        slope[1:] -= weights[1:]  # a prior that keeps rare features small
         weights = weights + np.clip(slope / bend / 2, -1, 1)
         shared.unpersist()
     return weights
