@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbucket.jobs.tables import table, table_path
+from rollbucket.jobs.tables import table, table_path, table_stream
 from rollbucket.plans import presets
 from rollbucket.plans.rollup import Rollup
 from rollbucket.plans.store import Store
@@ -196,8 +196,7 @@ def archive_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The archive loaded as a restartable stream: the rows added once every file arrived."""
     store = Store.fresh(spark, "archive-stream")
     events = EventTable.create_if_absent(spark, store, base=table_path(tables, "event_rows"))
-    lines = (spark.readStream.schema(ARCHIVE_LINES_SCHEMA)
-             .option("pathGlobFilter", "archive_lines.parquet").parquet(tables))
+    lines = table_stream(spark, tables, "archive_lines", ARCHIVE_LINES_SCHEMA)
     query = ingest_archive_stream(lines, events, store.path("checkpoints", "archive"),
                                   "archive", ARCHIVE_START, ARCHIVE_END)
     query.awaitTermination()

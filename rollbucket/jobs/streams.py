@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbucket.jobs.feed import FINAL_SOURCE_SQL
 from rollbucket.jobs.rollups import QUEUED_DAILY_COUNTS_SQL, ROLLUP_BY_TYPE_REPO_SQL
-from rollbucket.jobs.tables import table
+from rollbucket.jobs.tables import table, table_stream
 from rollbucket.plans import presets
 from rollbucket.plans.rollup import Rollup
 from rollbucket.plans.spec import RollupSpec
 from rollbucket.plans.store import Store
-from rollbucket.streaming.maintain import change_stream, maintain
+from rollbucket.streaming.maintain import CHANGE_FEED_SCHEMA, maintain
 
 
 def stream_into(spark: SparkSession, tables: str, spec: RollupSpec) -> Rollup:
@@ -23,7 +23,7 @@ def stream_into(spark: SparkSession, tables: str, spec: RollupSpec) -> Rollup:
     store = Store.fresh(spark, spec.name)
     events = table(spark, tables, "event_rows")
     rollup = Rollup.create(spark, spec, events, store)
-    stream = change_stream(spark, tables, glob="change_feed.parquet")
+    stream = table_stream(spark, tables, "change_feed", CHANGE_FEED_SCHEMA)
     query = maintain(stream, [rollup], store.path("checkpoints", spec.name), name="changes",
                      base=events, store=store)
     query.awaitTermination()

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbucket.plans.spec import Level, RollupSpec
+from rollbucket.plans.spec import Level, RollupSpec, quoted
 
 
 def delta_columns(spec: RollupSpec, sign: Column) -> list[Column]:
@@ -112,8 +112,8 @@ def state_aggregates(columns: list[str]) -> list[Column]:
     """Aggregates that combine state rows of one group."""
     aggs = []
     for c in columns:
-        if c == "_rows":
-            # NULL as soon as one contributing row has no row count.
+        if c == "_rows" or c.endswith("__n"):
+            # NULL, for unknown, as soon as one contributing row has no such count.
             aggs.append(F.when(F.count(c) == F.count(F.lit(1)), F.sum(c)).alias(c))
         else:
             aggs.append(F.sum(c).alias(c))
@@ -122,7 +122,7 @@ def state_aggregates(columns: list[str]) -> list[Column]:
 
 def compact(spec: RollupSpec, state: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Net state rows to one row per keys and bucket (partial aggregation map-side)."""
-    group = spec.key_names + [spec.bucket_name]
+    group = quoted([*spec.key_names, spec.bucket_name])
     cols = spec.stored_fields() + (extra or [])
     return state.groupBy(*group).agg(*state_aggregates(cols))
 
@@ -138,13 +138,13 @@ def finish(spec: RollupSpec, state: DataFrame, keep_empty: bool = False,
     """
     if not keep_empty:
         state = state.where(F.col("_rows").isNull() | (F.col("_rows") != 0))
-    out = [*spec.key_names, spec.bucket_name]
+    out = quoted([*spec.key_names, spec.bucket_name])
     cols = [F.col(c) for c in out]
     for m in spec.measures:
         if m.kind == "sum" and diffs:
             cols.append(F.col(m.name))
         elif m.kind == "sum":
-            cols.append(F.when(F.coalesce(F.col(m.name + "__n"), F.lit(0)) == 0, F.lit(None))
+            cols.append(F.when(F.col(m.name + "__n") == 0, F.lit(None))
                         .otherwise(F.col(m.name)).cast(_measure_type(state, m.name)).alias(m.name))
         else:
             cols.append(F.coalesce(F.col(m.name), F.lit(0)).alias(m.name))

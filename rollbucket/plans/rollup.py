@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbucket.operators.deltas import compact, finest_deltas, finish, rebucket, state_aggregates
-from rollbucket.plans.spec import Level, RollupDefinitionError, RollupSpec
+from rollbucket.plans.spec import Level, RollupDefinitionError, RollupSpec, quoted
 from rollbucket.plans.store import Store
 from rollbucket.sources.changes import (CHANGE_OPS, final_rows, reconciled_images, refusal_reason,
                                         signed_images)
@@ -191,12 +191,13 @@ class Rollup:
     def _import(self, df: DataFrame, value: str, counts_only: bool) -> DataFrame:
         spec = self.spec
         v = F.col(value)
-        cols = [*[F.col(k) for k in spec.key_names], F.col(spec.bucket_name)]
+        cols = [*[F.col(k) for k in quoted(spec.key_names)], F.col(spec.bucket_name)]
         cols.append((v if counts_only else F.lit(None)).cast("bigint").alias("_rows"))
         for m in spec.measures:
             cols.append(v.cast(self._schema[m.name].dataType).alias(m.name))
             if m.kind == "sum":
-                cols.append(v.isNotNull().cast("bigint").alias(m.name + "__n"))
+                # How many values a total sums is unknown, unless it has none.
+                cols.append(F.when(v.isNull(), F.lit(0)).cast("bigint").alias(m.name + "__n"))
         return df.select(*cols)
 
     @staticmethod
@@ -241,7 +242,7 @@ class Rollup:
 
     def lsn_mark(self) -> int | None:
         """Highest change sequence number applied so far."""
-        values = [self._meta(n).get("lsn_max") for n in self.segments()]
+        values = [self._meta(n).get("lsn_max") for n in self._recorded()]
         values = [v for v in values if v is not None]
         return max(values) if values else None
 
@@ -290,7 +291,7 @@ class Rollup:
         n = max(used) + 1 if used else 1
         path = self._seg_path(n)
         self.store.created(path)
-        cols = [f.name for f in self._schema.fields]
+        cols = quoted([f.name for f in self._schema.fields])
         obs = Observation(f"segment_{n}")
         state = state.select(*cols).observe(obs, F.coalesce(F.sum("_changes"), F.lit(0)).alias("c"))
         state.write.parquet(path)
@@ -308,7 +309,7 @@ class Rollup:
         attempt = sum(1 for n in self.store.list_names(base) if n.startswith(f"t{through:09d}-"))
         path = f"{base}/t{through:09d}-a{attempt}"
         self.store.created(path)
-        cols = [f.name for f in self._schema.fields if f.name != "_changes"]
+        cols = quoted([f.name for f in self._schema.fields if f.name != "_changes"])
         state.select(*cols).write.parquet(path)
         return path
 
@@ -323,7 +324,28 @@ class Rollup:
         return ApplyResult(n, self._meta(n)["changes"], 0)
 
     def _has_key(self, key: str) -> bool:
-        return any(self._meta(n).get("key") == key for n in self.segments())
+        return any(self._meta(n).get("key") == key for n in self._recorded())
+
+    def _recorded(self) -> list[int]:
+        """Numbers of all segments ever committed; pruning leaves their records."""
+        found = map(_SEG.match, self.store.list_names(f"{self.root}/queue"))
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _unapplied(self, feed: DataFrame) -> tuple[DataFrame, int | None, int | None]:
+        """The changes whose ``lsn`` was never applied, and the feed's lowest and highest one.
+
+        Only segments whose range of ``lsn`` overlaps the feed's are compared.
+        """
+        low, high = feed.agg(F.min("lsn"), F.max("lsn")).first()
+        if low is None:
+            return feed, None, None
+        metas = [(n, self._meta(n)) for n in self._recorded()]
+        paths = [self._seg_path(n) + ".lsns" for n, meta in metas if meta.get("lsn_max") is not None
+                 and meta["lsn_max"] >= low and meta["lsn_min"] <= high]
+        if paths:
+            applied = self.spark.read.schema("lsn bigint").parquet(*paths)
+            feed = feed.join(applied, "lsn", "left_anti").select(*feed.columns)
+        return feed, low, high
 
     def apply(self, feed: DataFrame, key: str | None = None, current: DataFrame | None = None,
               id_bound: int | None = None) -> ApplyResult:
@@ -336,23 +358,20 @@ class Rollup:
         disagree with the table; ``id_bound`` bounds the batch's changes for the
         broadcast decision.
 
-        Redeliveries collapse to one change per ``lsn``, and changes at or below the
-        highest ``lsn`` already applied are skipped, so replaying a batch or the
-        tail of the feed after a restart changes nothing.  A batch whose ``key``
+        Redeliveries collapse to one change per ``lsn``, and every ``lsn`` applied is
+        remembered, also after pruning.  So replaying a batch changes nothing, while a
+        change that arrives after later ones still counts.  A batch whose ``key``
         was already committed is skipped whole.  Changes without usable images
         (``TRUNCATE``, unknown ops, missing images) are counted as refused and not
         applied; the rest of the batch is.  Stored totals are not touched.
         """
         if key is not None and self._has_key(key):
             return ApplyResult(None, 0, 0, skipped=True)
-        mark = self.lsn_mark()
-        if mark is not None:
-            feed = feed.where(F.col("lsn") > F.lit(mark))
+        feed, low, high = self._unapplied(feed)
         distinct = feed.dropDuplicates(["lsn"])
         reason = refusal_reason(F.col("op"), F.col("before"), F.col("after"))
         stats = [F.count_if(reason.isNull()).alias("changes"),
-                 F.count_if(reason.isNotNull()).alias("refused"),
-                 F.max("lsn").alias("lsn_max")]
+                 F.count_if(reason.isNotNull()).alias("refused")]
         counted = distinct
         obs = Observation("apply")
         distinct = distinct.observe(obs, *stats)
@@ -361,18 +380,20 @@ class Rollup:
                   else reconciled_images(current, accepted, id_bound))
         deltas = finest_deltas(self.spec, images.withColumn("_changes", F.abs(F.col("_sign"))))
         state = compact(self.spec, deltas, extra=["_changes"])
-        n = self._write_segment_observed(state, key, obs, mark, lambda: counted.agg(*stats).first())
+        n = self._write_segment_observed(state, key, obs, feed.select("lsn").distinct(), (low, high),
+                                         lambda: counted.agg(*stats).first())
         meta = self._meta(n)
         return ApplyResult(n, meta["changes"], meta["refused"])
 
     def _write_segment_observed(self, state: DataFrame, key: str | None, obs: Observation,
-                                previous_mark: int | None, recount: Callable[[], Row]) -> int:
+                                lsns: DataFrame, span: tuple[int | None, int | None],
+                                recount: Callable[[], Row]) -> int:
         names = self.store.list_names(f"{self.root}/queue")
         used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
         n = max(used) + 1 if used else 1
         path = self._seg_path(n)
         self.store.created(path)
-        cols = [f.name for f in self._schema.fields]
+        cols = quoted([f.name for f in self._schema.fields])
         state.select(*cols).write.parquet(path)
         try:
             got = obs.get
@@ -380,11 +401,9 @@ class Rollup:
             # The metrics are lost when the optimizer folds the input away (for
             # example an empty local batch); count the same changes directly.
             got = recount().asDict()
-        lsn_max = got.get("lsn_max")
-        if lsn_max is None:
-            lsn_max = previous_mark
-        meta = {"key": key, "changes": int(got.get("changes") or 0),
-                "lsn_max": None if lsn_max is None else int(lsn_max),
+        if span[0] is not None:
+            lsns.write.parquet(path + ".lsns")
+        meta = {"key": key, "changes": int(got.get("changes") or 0), "lsn_min": span[0], "lsn_max": span[1],
                 "refused": int(got.get("refused") or 0)}
         self.store.write_json(path + ".json", meta)
         self._meta_cache[n] = meta
@@ -417,8 +436,8 @@ class Rollup:
                    .withColumn("_in_mat", F.lit(1)).withColumn("_in_q", F.lit(0)))
         queued = (self._queued(pending, lv)
                   .withColumn("_in_mat", F.lit(0)).withColumn("_in_q", F.lit(1)))
-        group = spec.key_names + [spec.bucket_name]
-        cols = [f.name for f in self._schema.fields if f.name != "_changes"]
+        group = quoted([*spec.key_names, spec.bucket_name])
+        cols = quoted([f.name for f in self._schema.fields if f.name != "_changes"])
         merged = (current.select(*cols, "_changes", "_in_mat", "_in_q")
                   .unionByName(queued.select(*cols, "_changes", "_in_mat", "_in_q"))
                   .groupBy(*group)
@@ -501,7 +520,7 @@ class Rollup:
         out = None
         for name in (levels or self.spec.level_names):
             v = self.view(name, keep_empty=keep_empty)
-            v = v.select(F.lit(name).alias(level_col), *v.columns)
+            v = v.select(F.lit(name).alias(level_col), *quoted(v.columns))
             out = v if out is None else out.unionByName(v)
         return out
 
@@ -555,12 +574,7 @@ class Rollup:
 
     def drop(self) -> None:
         """Drop the rollup: it can no longer be opened and its name is free again."""
-        self.store.write_text(f"{self.root}/_DROPPED", "")
-        for n in self.segments():
-            self.store.remove(self._seg_path(n))
-        for lv in self.spec.levels:
-            for _, _, path in self._snapshots(lv):
-                self.store.remove(path)
+        _drop_generation(self.store, self.root)
 
     def table_columns(self) -> DataFrame:
         """Each level's stored columns with their types, in order."""
@@ -573,6 +587,15 @@ class Rollup:
             rows, "level string, position int, column_name string, data_type string")
 
 
+def _drop_generation(store: Store, root: str) -> None:
+    """Mark a rollup's folder as dropped and delete the data in it that this process wrote."""
+    store.write_text(f"{root}/_DROPPED", "")
+    for part in ("queue", "mat"):
+        for name in store.list_names(f"{root}/{part}"):
+            store.remove(f"{root}/{part}/{name}")
+        store.remove(f"{root}/{part}")
+
+
 def reset(spark: SparkSession, store: Store) -> list[str]:
     """Drop every live rollup kept in ``store``; returns their names."""
     dropped = []
@@ -580,7 +603,7 @@ def reset(spark: SparkSession, store: Store) -> list[str]:
         root = Rollup._live_generation(store, name)
         if root is None:
             continue
-        store.write_text(f"{root}/_DROPPED", "")
+        _drop_generation(store, root)
         dropped.append(name)
     return dropped
 
@@ -599,9 +622,6 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
     each part is reconciled against the table as the earlier parts left it.
     """
     finest = rollup.spec.levels[0].name
-    mark = rollup.lsn_mark()
-    if mark is not None:
-        feed = feed.where(F.col("lsn") > F.lit(mark))
     reason = refusal_reason(F.col("op"), F.col("before"), F.col("after"))
     counts = (feed.dropDuplicates(["lsn"]).where(reason.isNull())
               .groupBy(by).count().orderBy(by).collect())

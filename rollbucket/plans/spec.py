@@ -105,6 +105,11 @@ class Measure:
                 else str(self.expr)}
 
 
+def quoted(names: Sequence[str]) -> list[str]:
+    """Column names as Spark reads them literally, also with dots or spaces in them."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def _as_column(e: "str | Column") -> Column:
     return F.expr(e) if isinstance(e, str) else e
 

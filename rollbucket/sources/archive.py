@@ -156,20 +156,34 @@ def nul_line_filter(lines: DataFrame) -> DataFrame:
     return lines.where(~has_nul(F.col("line")))
 
 
-def _is_object(line: Column, parsed: Column) -> Column:
-    return parsed.isNotNull() & F.regexp_like(line, F.lit(r"^[ \t\r\n]*\{"))
+_LINE_END = "~end~"
+
+
+def _parsed_line(line: Column) -> Column:
+    """The parsed line; NULL unless the whole line is exactly one JSON object.
+
+    The parser stops after the first value it finds.  So the line is parsed as the first
+    element of an array whose second is a marker: text after the object moves the marker.
+    """
+    def object_only(both: Column) -> Column:
+        first = F.try_variant_get(both, "$[0]", "variant")
+        whole = ((F.try_variant_get(both, "$[1]", "string") == _LINE_END)
+                 & F.schema_of_variant(F.try_variant_get(both, "$[2]", "variant")).isNull())
+        return F.when(whole & F.startswith(F.schema_of_variant(first), F.lit("OBJECT")), first)
+
+    text = F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]'))
+    return F.transform(F.array(F.try_parse_json(text)), object_only)[0]
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Per line: its length in code points, whether it holds the NUL escape, whether it is one JSON object."""
     allow_repeated_keys(lines.sparkSession)
     line = F.col("line")
-    parsed = F.try_parse_json(line)
     return lines.select(
         "file_name", "line_no",
         F.char_length(line).cast("bigint").alias("chars"),
         has_nul(line).alias("has_nul"),
-        _is_object(line, parsed).alias("parses"),
+        _parsed_line(line).isNotNull().alias("parses"),
     )
 
 
@@ -182,7 +196,7 @@ def _kind(v: Column, key: str) -> Column:
     return F.schema_of_variant(_member(v, key))
 
 
-def _reason(line: Column, v: Column) -> Column:
+def _reason(v: Column) -> Column:
     """The first failed check of a line without the NUL escape, given its parsed value ``v``."""
     id_kind = _kind(v, "id")
     id_text = F.try_variant_get(v, "$.id", "string")
@@ -193,7 +207,7 @@ def _reason(line: Column, v: Column) -> Column:
     created_ok = ((_kind(v, "created_at") == "STRING")
                   & F.regexp_like(created_text, F.lit(_ISO_DATETIME))
                   & F.regexp_extract(created_text, _ISO_DATETIME, 1).try_cast("timestamp_ntz").isNotNull())
-    return (F.when(~_is_object(line, v), F.lit("not_json"))
+    return (F.when(v.isNull(), F.lit("not_json"))
             .when(~F.coalesce(id_ok, F.lit(False)), F.lit("id"))
             .when(~F.coalesce(_kind(v, "type") == "STRING", F.lit(False)), F.lit("type"))
             .when(~F.coalesce(_kind(v, "public") == "BOOLEAN", F.lit(False)), F.lit("public"))
@@ -212,8 +226,8 @@ def with_checks(lines: DataFrame) -> DataFrame:
     """
     allow_repeated_keys(lines.sparkSession)
     line = F.col("line")
-    checked = F.transform(F.array(F.try_parse_json(line)),
-                          lambda v: F.struct(v.alias("v"), _reason(line, v).alias("reason")))[0]
+    checked = F.transform(F.array(_parsed_line(line)),
+                          lambda v: F.struct(v.alias("v"), _reason(v).alias("reason")))[0]
     d = lines.withColumn("_nul", has_nul(line)).withColumn("_c", checked)
     return (d.withColumn("_v", F.col("_c.v"))
             .withColumn("reason", F.when(~F.col("_nul"), F.col("_c.reason")))

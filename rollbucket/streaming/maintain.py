@@ -50,12 +50,9 @@ class FlushPolicy:
             self.flushes.append((batch, pending, results))
 
 
-def change_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                  files_per_batch: int | None = None) -> DataFrame:
+def change_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a change feed folder of Parquet files as a stream with the feed's schema."""
     reader = spark.readStream.schema(CHANGE_FEED_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

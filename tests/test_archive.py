@@ -84,3 +84,13 @@ def test_archive_file_names_of_a_range(spark):
     names = [r[0] for r in hours.select(archive.archive_file_name(F.col(hours.columns[0]))).collect()]
     assert len(names) == 48
     assert "2016-02-22-0.json.gz" in names and "2016-02-23-23.json.gz" in names
+
+
+def test_text_after_the_object_rejects_a_line(spark):
+    good = GOOD % (1, "null")
+    tails = ["", "  ", " x", '{"b":2}', "}", ',{"b":2}', "] x", ',"~end~"']
+    rows = [("f", i, good + tail) for i, tail in enumerate(tails)] + [("f", 99, "[1]"), ("f", 100, "")]
+    found = {r["line_no"]: r["reason"] for r in archive.required_field_check(lines_df(spark, rows)).collect()}
+    assert {n for n, reason in found.items() if reason is None} == {0, 1}
+    parses = {r["line_no"]: r["parses"] for r in archive.scan_lines(lines_df(spark, rows)).collect()}
+    assert all(parses[n] == (found[n] is None) for n in parses)

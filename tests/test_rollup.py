@@ -228,3 +228,53 @@ def test_auto_flush_at_threshold_keeps_views_exact(spark):
     assert flushes and all(pending >= 20 for _, pending in flushes)
     assert [b for b, _ in flushes] == sorted(b for b, _ in flushes)
     assert rows_of(rollup.views()) == rows_of(brute_force(spark, spec, final_rows(events, changes)))
+
+
+def feed_of(spark, *changes):
+    return spark.createDataFrame(list(changes), CHANGE_FEED_SCHEMA)
+
+
+def daily_counts(rollup):
+    return {str(r["created_at"])[:10]: r["countstar"] for r in rollup.view("daily").groupBy("created_at").agg(
+        F.sum("countstar").alias("countstar")).collect()}
+
+
+def test_changes_count_once_in_any_order_also_after_pruning_and_reopening(spark):
+    day = dt.datetime(2016, 3, 1, 5)
+    base = spark.createDataFrame([event(1, day)], EVENT_SCHEMA)
+    spec, store = presets.by_type(), Store.fresh(spark, "order")
+    rollup = Rollup.create(spark, spec, base, store)
+    later, earlier = (feed_of(spark, change(lsn, lsn, "INSERT", after=event(lsn, day))) for lsn in (10, 5))
+    rollup.apply(later, key="first")
+    rollup.apply(earlier, key="second")
+    assert daily_counts(rollup) == {"2016-03-01": 3}
+    rollup.flush_all()
+    rollup.prune()
+    again = Rollup.open(spark, spec, store)
+    again.apply(later, key="first")
+    again.apply(later.union(earlier), key="delivered again")
+    assert daily_counts(again) == {"2016-03-01": 3}
+
+
+def test_adopted_sum_survives_a_deletion(spark):
+    hour = dt.datetime(2016, 3, 1, 5)
+    spec = RollupSpec(name="adopted", keys=(("type", "type"),), levels=(Level("hourly", unit="hour"),),
+                      measures=(Measure.sum("commits", "CAST(get_json_object(payload, '$.distinct_size') AS BIGINT)"),),
+                      bucket_source="created_at")
+    totals = spark.createDataFrame([("PushEvent", hour, 10)], "type string, created_at timestamp_ntz, commits bigint")
+    rollup = Rollup.adopt(spark, spec, spark.createDataFrame([], EVENT_SCHEMA), {"hourly": totals}, {},
+                          Store.fresh(spark, "adopt"), "commits", "commits_diff")
+    rollup.apply(feed_of(spark, change(1, 1, "DELETE", before=event(1, hour, commits=3))))
+    assert [r["commits"] for r in rollup.view("hourly").collect()] == [7]
+
+
+def test_key_named_by_an_expression_with_a_dot(spark):
+    name = "get_json_object(repo, '$.name')"
+    spec = RollupSpec(name="dotted", keys=((name, name),), levels=(Level("hourly", unit="hour"), Level("daily", unit="day")),
+                      measures=(Measure.count("n"),), bucket_source="created_at")
+    base = spark.createDataFrame([event(1, dt.datetime(2016, 3, 1, 5))], EVENT_SCHEMA)
+    rollup = Rollup.create(spark, spec, base, Store.fresh(spark, "dotted"))
+    rollup.flush_all()
+    assert [tuple(r)[0::3] for r in rollup.views().orderBy("level").collect()] == [("daily", 1), ("hourly", 1)]
+    rollup.drop()
+    assert rollup.store.list_names(f"{rollup.root}/queue") == []
