@@ -24,8 +24,10 @@ class WordTable:
         words = set().union(*texts)
         if len(self.new) > self.most:
             self.old, self.new = self.new, {}
-        words.difference_update(self.new)
-        again = words.intersection(self.old)
+        # ``difference`` looks each word up; the other set methods would walk the whole table.
+        words = words.difference(self.new)
+        unseen = words.difference(self.old)
+        again = words - unseen
         self.new.update(zip(again, map(self.old.__getitem__, again)))
-        self.new.update(self.compute(list(words - again)))
+        self.new.update(self.compute(list(unseen)))
         return self.new
