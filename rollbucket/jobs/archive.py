@@ -201,3 +201,20 @@ def archive_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
                                   "archive", ARCHIVE_START, ARCHIVE_END)
     query.awaitTermination()
     return events.appended()
+
+
+def archive_gzip_reject(spark: SparkSession, tables: str) -> DataFrame:
+    """Load whole gzipped files into the event table; a broken stream or a bad line rejects its file.
+
+    Files are unpacked once, into a table of lines that all tasks then share.  Rejected
+    files and their reasons are kept beside it.
+    """
+    store = Store.fresh(spark, "gzip")
+    events = EventTable.create_if_absent(spark, store)
+    unpacked = store.saved(archive.unpack_archive(table(spark, tables, "archive_files")), "lines")
+    rejected = store.saved(archive.rejected_files(unpacked), "rejected-files")
+    good = (archive.with_checks(unpacked.where("fault IS NULL")).where("NOT _nul")
+            .join(rejected, "file_name", "left_anti"))
+    events.append(archive.with_surrogate_ids(
+        good.select("file_name", "line_no", *archive.typed_columns(F.col("_v"))), events.max_id()), key="files")
+    return events.appended().drop("id")

@@ -240,9 +240,8 @@ def rollup_view_keep_empty(spark: SparkSession, tables: str) -> DataFrame:
 
 
 ROLLUP_VIEW_KEEP_EMPTY_SQL = "WITH " + FINAL_SOURCE_SQL + """,
-img AS (SELECT before AS r FROM acc WHERE op IN ('UPDATE', 'DELETE')
-        UNION ALL SELECT after FROM acc WHERE op IN ('INSERT', 'UPDATE')),
-touched AS (SELECT type, created_at FROM event_rows UNION ALL SELECT r.type, r.created_at FROM img),
+img AS (SELECT unnest([before, after]) AS r FROM ch WHERE op IN ('INSERT', 'UPDATE', 'DELETE')),
+touched AS (SELECT type, created_at FROM event_rows UNION ALL SELECT r.type, r.created_at FROM img WHERE r IS NOT NULL),
 lv AS (SELECT * FROM (VALUES ('hourly', 'hour'), ('daily', 'day'), ('monthly', 'month')) t(level, unit)),
 keys AS (SELECT DISTINCT level, type, CAST(date_trunc(unit, created_at) AS TIMESTAMP) AS created_at
          FROM touched, lv),

@@ -11,10 +11,13 @@ State rows carry, besides keys and bucket:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbucket.plans.spec import Level, RollupSpec, quoted
+from rollbucket.sources.changes import CHANGE_OPS, refusal_reason
 
 
 def delta_columns(spec: RollupSpec, sign: Column) -> list[Column]:
@@ -32,12 +35,13 @@ def delta_columns(spec: RollupSpec, sign: Column) -> list[Column]:
 
 
 def finest_deltas(spec: RollupSpec, rows: DataFrame, sign: Column | None = None,
-                  check_nesting: bool = True) -> DataFrame:
+                  check_nesting: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Keys, finest bucket and signed state columns of each row, uncompacted.
 
     ``rows`` holds source columns (and ``_sign`` unless ``sign`` is given).  With
     ``check_nesting`` every row is checked against the level chain; a violation
-    fails the job, so nothing is written for a chain that does not nest.
+    fails the job, so nothing is written for a chain that does not nest.  Columns
+    named by ``carry`` are kept.
     """
     sign = F.col("_sign") if sign is None else sign
     if check_nesting and len(spec.levels) > 1:
@@ -51,9 +55,47 @@ def finest_deltas(spec: RollupSpec, rows: DataFrame, sign: Column | None = None,
         b.alias(spec.bucket_name),
         *delta_columns(spec, sign),
         *(["_changes"] if "_changes" in rows.columns else []),
+        *carry,
     )
 
 
+def traced_deltas(spec: RollupSpec, current: DataFrame, feed: DataFrame, by: str) -> DataFrame:
+    """Deltas that keep a rollup equal to ``current`` while ``feed`` is applied in steps of ``by``.
+
+    What a change retracts is what the source then held for the row: for its first
+    change the rows of ``current``, which is read once for the whole feed, and later
+    the image its previous change left.  The feed's own before images are not trusted.
+    They, and images of refused changes, only count as having been in their groups, at
+    sign 0.  Rows are narrowed to keys, bucket and measures before any shuffle but that
+    of the first changes.  ``_step`` says in which step each delta belongs.
+    """
+    carry = ["_id", "_lsn", "_step"]
+    zero = F.lit(0).cast("bigint")
+    usable = refusal_reason(F.col("op"), F.col("before"), F.col("after")).isNull()
+    gone = F.col("op") == "DELETE"
+    numbered = feed.select(
+        F.coalesce("after.id", "before.id").alias("_id"), F.col("lsn").alias("_lsn"),
+        F.col(by).alias("_step"), F.when(gone, zero).otherwise(1).alias("_sign"),
+        F.when(gone, F.col("before")).otherwise(F.col("after")).alias("_row"), usable.alias("_usable"))
+    left = finest_deltas(spec, numbered.where("_usable").select(*carry, "_sign", "_row.*"), carry=carry)
+    left = left.dropDuplicates(["_lsn"]).withColumn(
+        "_until", F.lead("_step").over(Window.partitionBy("_id").orderBy("_lsn")))
+    fields = spec.stored_fields()
+    kept = [c for c in left.columns if c not in {*fields, *carry, "_until"}]
+    turns = F.array(F.struct(F.col("_step").alias("step"), F.lit(1).alias("turn")),
+                    F.struct(F.col("_until").alias("step"), F.lit(-1).alias("turn")))
+    left = (left.withColumn("_t", F.explode(turns)).where("_t.step IS NOT NULL")
+            .select(*quoted(kept), *[(F.col(f) * F.col("_t.turn")).alias(f) for f in fields],
+                    F.col("_t.step").alias("_step")))
+    first = (numbered.where("_usable").groupBy("_id").agg(F.min_by("_step", "_lsn").alias("_step")))
+    held = current.join(first, F.col("id") == F.col("_id"))
+    held = finest_deltas(spec, held, sign=F.lit(-1).cast("bigint"), carry=["_step"])
+    images = feed.where(F.col("op").isin(*CHANGE_OPS)).select(
+        F.col(by).alias("_step"), F.explode(F.array("before", "after")).alias("_row")).where("_row IS NOT NULL")
+    seen = finest_deltas(spec, images.select("_step", "_row.*"), sign=zero, carry=["_step"])
+    return left.unionByName(held).unionByName(seen)
+
+
 def with_nesting_flag(spec: RollupSpec, rows: DataFrame) -> DataFrame:
     """Add ``_bad``: the row breaks coarse(fine(x)) = coarse(x) or f(f(x)) = f(x).
 
@@ -127,6 +169,12 @@ def compact(spec: RollupSpec, state: DataFrame, extra: list[str] | None = None)
     return state.groupBy(*group).agg(*state_aggregates(cols))
 
 
+def compact_steps(spec: RollupSpec, deltas: DataFrame) -> DataFrame:
+    """Net the deltas of each ``_step`` to one row per keys and bucket."""
+    return (deltas.groupBy("_step", *quoted([*spec.key_names, spec.bucket_name]))
+            .agg(*state_aggregates(spec.stored_fields())))
+
+
 def finish(spec: RollupSpec, state: DataFrame, keep_empty: bool = False,
            diffs: bool = False) -> DataFrame:
     """User columns of compacted state: keys, bucket, measures.

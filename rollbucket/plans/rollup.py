@@ -18,6 +18,7 @@ it is committed, which makes every step safe to repeat after a failure.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 from typing import Callable, Iterable
 
@@ -25,11 +26,11 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbucket.operators.deltas import compact, finest_deltas, finish, rebucket, state_aggregates
+from rollbucket.operators.deltas import (compact, compact_steps, finest_deltas, finish, rebucket,
+                                         state_aggregates, traced_deltas)
 from rollbucket.plans.spec import Level, RollupDefinitionError, RollupSpec, quoted
 from rollbucket.plans.store import Store
-from rollbucket.sources.changes import (CHANGE_OPS, final_rows, reconciled_images, refusal_reason,
-                                        signed_images)
+from rollbucket.sources.changes import reconciled_images, refusal_reason, signed_images
 
 DEFAULT_FLUSH_THRESHOLD = 10_000
 
@@ -85,6 +86,7 @@ class Rollup:
         self.root = root
         self._schema = T.StructType.fromJson(store.read_json(f"{root}/schema.json"))
         self._meta_cache: dict[int, dict] = {}
+        self._published = False
 
     # ------------------------------------------------------------------ catalog
     @staticmethod
@@ -121,6 +123,7 @@ class Rollup:
         gens = [int(_GEN.match(n).group(1)) for n in store.list_names(home) if _GEN.match(n)]
         root = f"{home}/g{(max(gens) + 1 if gens else 1):06d}"
         store.mkdirs(f"{root}/queue")
+        store.mkdirs(f"{root}/mat")
         for lv in spec.levels:
             store.mkdirs(f"{root}/mat/{lv.name}")
         store.write_json(f"{root}/spec.json", {"spec": spec.describe(),
@@ -285,7 +288,8 @@ class Rollup:
 
     # ------------------------------------------------------------------ writes
     def _write_segment(self, state: DataFrame, key: str | None, changes: int | None,
-                       lsn_max: int | None, refused: int = 0, grain: int = 0) -> int:
+                       lsn_max: int | None, refused: int = 0, grain: int = 0,
+                       lsn_min: int | None = None, lsns: DataFrame | None = None) -> int:
         names = self.store.list_names(f"{self.root}/queue")
         used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
         n = max(used) + 1 if used else 1
@@ -297,12 +301,22 @@ class Rollup:
         state.write.parquet(path)
         if changes is None:
             changes = int(obs.get["c"])
-        meta = {"key": key, "changes": changes, "lsn_max": lsn_max, "refused": refused,
-                "grain": grain}
-        self.store.write_json(path + ".json", meta)
-        self._meta_cache[n] = meta
+        self._write_lsns(path, lsns)
+        self._commit_segment(n, {"key": key, "changes": changes, "lsn_min": lsn_min, "lsn_max": lsn_max,
+                                 "refused": refused, "grain": grain})
         return n
 
+    def _write_lsns(self, path: str, lsns: DataFrame | None) -> None:
+        """Record the change numbers of a segment; the record outlives the segment."""
+        if lsns is not None:
+            self.store.created(path + ".lsns")
+            lsns.write.parquet(path + ".lsns")
+
+    def _commit_segment(self, n: int, meta: dict) -> None:
+        self.store.write_json(self._seg_path(n) + ".json", meta)
+        self._meta_cache[n] = meta
+        self._refresh_views()
+
     def _write_snapshot(self, level: Level, through: int, state: DataFrame,
                         observation: Observation | None = None) -> str:
         base = f"{self.root}/mat/{level.name}"
@@ -311,13 +325,14 @@ class Rollup:
         self.store.created(path)
         cols = quoted([f.name for f in self._schema.fields if f.name != "_changes"])
         state.select(*cols).write.parquet(path)
+        self._refresh_views()
         return path
 
-    def append_rows(self, rows: DataFrame, key: str | None = None) -> ApplyResult:
-        """Queue source rows as inserts (a backfill or an insert-only batch)."""
+    def append_rows(self, rows: DataFrame, key: str | None = None, sign: int = 1) -> ApplyResult:
+        """Queue source rows as inserts (a backfill or an insert-only batch), or as removed at sign -1."""
         if key is not None and self._has_key(key):
             return ApplyResult(None, 0, 0, skipped=True)
-        deltas = finest_deltas(self.spec, rows, sign=F.lit(1).cast("bigint"))
+        deltas = finest_deltas(self.spec, rows, sign=F.lit(sign).cast("bigint"))
         state = compact(self.spec, deltas.withColumn("_changes", F.lit(1).cast("bigint")),
                         extra=["_changes"])
         n = self._write_segment(state, key, None, None)
@@ -401,12 +416,9 @@ class Rollup:
             # The metrics are lost when the optimizer folds the input away (for
             # example an empty local batch); count the same changes directly.
             got = recount().asDict()
-        if span[0] is not None:
-            lsns.write.parquet(path + ".lsns")
-        meta = {"key": key, "changes": int(got.get("changes") or 0), "lsn_min": span[0], "lsn_max": span[1],
-                "refused": int(got.get("refused") or 0)}
-        self.store.write_json(path + ".json", meta)
-        self._meta_cache[n] = meta
+        self._write_lsns(path, lsns if span[0] is not None else None)
+        self._commit_segment(n, {"key": key, "changes": int(got.get("changes") or 0), "lsn_min": span[0],
+                                 "lsn_max": span[1], "refused": int(got.get("refused") or 0)})
         return n
 
     # ------------------------------------------------------------------ flush
@@ -524,6 +536,21 @@ class Rollup:
             out = v if out is None else out.unionByName(v)
         return out
 
+    def publish(self) -> list[str]:
+        """Name each level's view ``<rollup>_<level>`` in the session, for use in SQL.
+
+        From then on every apply and flush of this object renews the views, so they
+        stay exact; a DataFrame made from them earlier keeps the answer of its time.
+        """
+        self._published = True
+        self._refresh_views()
+        return [_view_name(self.spec.name, level) for level in self.spec.level_names]
+
+    def _refresh_views(self) -> None:
+        if self._published:
+            for level in self.spec.level_names:
+                self.view(level).createOrReplaceTempView(_view_name(self.spec.name, level))
+
     def stored(self, level: str) -> DataFrame:
         """The level's stored totals as they are, groups netting to zero included."""
         return finish(self.spec, self._snapshot(self.spec.level(level)), keep_empty=True)
@@ -573,7 +600,8 @@ class Rollup:
         return removed
 
     def drop(self) -> None:
-        """Drop the rollup: it can no longer be opened and its name is free again."""
+        """Drop the rollup, its data and its views; its name is free again."""
+        self._published = False
         _drop_generation(self.store, self.root)
 
     def table_columns(self) -> DataFrame:
@@ -587,9 +615,22 @@ class Rollup:
             rows, "level string, position int, column_name string, data_type string")
 
 
+def _view_name(rollup: str, level: str) -> str:
+    return f"{rollup}_{level}"
+
+
+def live_rollups(store: Store) -> list[str]:
+    """Names of the rollups kept in ``store`` that were not dropped."""
+    return [name for name in store.list_names(store.path("rollups"))
+            if Rollup._live_generation(store, name) is not None]
+
+
 def _drop_generation(store: Store, root: str) -> None:
-    """Mark a rollup's folder as dropped and delete the data in it that this process wrote."""
+    """Mark a rollup's folder as dropped; delete its views and the data that this process wrote."""
     store.write_text(f"{root}/_DROPPED", "")
+    name = root.split("/")[-2]
+    for level in store.list_names(f"{root}/mat"):
+        store.spark.catalog.dropTempView(_view_name(name, level))
     for part in ("queue", "mat"):
         for name in store.list_names(f"{root}/{part}"):
             store.remove(f"{root}/{part}/{name}")
@@ -599,11 +640,8 @@ def _drop_generation(store: Store, root: str) -> None:
 def reset(spark: SparkSession, store: Store) -> list[str]:
     """Drop every live rollup kept in ``store``; returns their names."""
     dropped = []
-    for name in store.list_names(store.path("rollups")):
-        root = Rollup._live_generation(store, name)
-        if root is None:
-            continue
-        _drop_generation(store, root)
+    for name in live_rollups(store):
+        _drop_generation(store, Rollup._live_generation(store, name))
         dropped.append(name)
     return dropped
 
@@ -618,38 +656,49 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
     between two flushes go into one queue segment, so the number of jobs grows
     with the number of flushes, not of batches; the answers do not depend on the
     split.  Returns ``(batch, pending)`` for each flush.  One small job counts the
-    changes per batch.  With ``current`` (the source table before the feed),
-    each part is reconciled against the table as the earlier parts left it.
+    changes per batch.
+
+    With ``current`` (the source table before the feed), the rows it really holds are
+    retracted instead of the feed's before images.  It is read once, however many
+    flushes there are: the deltas of all batches are written first and then queued
+    part by part.
     """
     finest = rollup.spec.levels[0].name
+    if current is not None:
+        feed, _, _ = rollup._unapplied(feed)
     reason = refusal_reason(F.col("op"), F.col("before"), F.col("after"))
-    counts = (feed.dropDuplicates(["lsn"]).where(reason.isNull())
-              .groupBy(by).count().orderBy(by).collect())
+    counts = (feed.select("lsn", by, reason.isNull().alias("usable")).dropDuplicates(["lsn"])
+              .groupBy(by).agg(F.count_if("usable").alias("changes"), F.count_if(~F.col("usable")).alias("refused"),
+                               F.min("lsn").alias("low"), F.max("lsn").alias("high"))
+              .orderBy(by).collect())
     pending = rollup.pending_changes(finest)
+    parts, part = [], []  # batches that go into one segment
     flushes = []
-    low = None
-    total = sum(int(r["count"]) for r in counts)
-
-    def state_before(low_batch):
-        if current is None:
-            return None
-        return current if low_batch is None else final_rows(current, feed.where(F.col(by) <= F.lit(low_batch)))
-
     for row in counts:
-        batch, n = row[by], int(row["count"])
-        pending += n
+        part.append(row)
+        pending += row["changes"]
         if pending >= threshold:
-            part = feed.where(F.col(by) <= F.lit(batch))
-            if low is not None:
-                part = part.where(F.col(by) > F.lit(low))
-            rollup.apply(part, key=f"{key}-{low}-{batch}", current=state_before(low), id_bound=total)
-            if cascade:
-                rollup.flush_all()
-            else:
-                rollup.flush(finest)
-            flushes.append((batch, pending))
-            pending = 0
-            low = batch
-    rest = feed if low is None else feed.where(F.col(by) > F.lit(low))
-    rollup.apply(rest, key=f"{key}-{low}-end", current=state_before(low), id_bound=total)
+            parts.append(part)
+            flushes.append((row[by], pending))
+            part, pending = [], 0
+    deltas = None
+    if current is not None and counts:
+        deltas = compact_steps(rollup.spec, traced_deltas(rollup.spec, current, feed, by))
+        if len(parts) + bool(part) > 1:
+            deltas = rollup.store.saved(deltas, f"traced/{rollup.spec.name}-{uuid.uuid4().hex[:12]}")
+    for number, rows in enumerate([*parts, part] if part else parts):
+        first, last = rows[0][by], rows[-1][by]
+        within = F.col(by).between(first, last)
+        key_of_part = f"{key}-{first}-{last}"
+        if deltas is None:
+            rollup.apply(feed.where(within), key=key_of_part)
+        elif not rollup._has_key(key_of_part):
+            state = compact(rollup.spec, deltas.where(F.col("_step").between(first, last))
+                            .withColumn("_changes", F.abs("_rows")), extra=["_changes"])
+            rollup._write_segment(state, key_of_part, sum(r["changes"] for r in rows),
+                                  max(r["high"] for r in rows), sum(r["refused"] for r in rows),
+                                  lsn_min=min(r["low"] for r in rows),
+                                  lsns=feed.where(within).select("lsn").distinct())
+        if number < len(parts):
+            rollup.flush_all() if cascade else rollup.flush(finest)
     return flushes

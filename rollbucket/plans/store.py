@@ -14,7 +14,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Paths created by this process; the only ones :meth:`Store.remove` may delete.
 _CREATED: set[str] = set()
@@ -108,6 +108,13 @@ class Store:
     def read_json(self, path: str):
         return json.loads(self.read_text(path))
 
+    def saved(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write ``frame`` under ``name`` and read it back, so that its work is done once."""
+        path = self.path(name)
+        self.created(path)
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
     def created(self, path: str) -> None:
         """Record that this process created ``path`` (for example by a Spark write)."""
         _CREATED.add(path)

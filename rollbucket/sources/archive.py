@@ -2,7 +2,7 @@
 
 Files are named ``YYYY-MM-DD-H.json.gz`` (month and day zero padded, hour not).
 Lines are handled as ``(file_name, line_no, line)`` rows, whether they come from
-the files themselves (:func:`read_archive`) or from a table of lines.
+the files themselves (:func:`unpack_archive`) or from a table of lines.
 
 A line containing the six characters ``\\u0000`` is dropped before parsing and
 never affects its file.  Every other line must be one JSON object with ``id``
@@ -14,12 +14,10 @@ null.  One bad line rejects its whole file; other files still load.
 from __future__ import annotations
 
 import datetime as dt
-import gzip
-import io
 import zlib
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,48 +94,86 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- reading files
-def _gzip_ok(content: bytes) -> bool:
-    try:
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as fh:
-            while fh.read(1 << 20):
-                pass
-        return True
-    except (OSError, EOFError, zlib.error):
-        return False
-
-
-def gzip_integrity(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(path, ok)`` per file: whether its gzip stream decodes to the end.
+def _unpacked(content: bytes) -> Iterator[bytes]:
+    """The data of a gzip file, a stretch at a time; raises ``zlib.error`` where it is broken.
 
-    Runs in the tasks, one file per row, so the cluster checks files in parallel.
+    A sound file is empty, or whole gzip members followed at most by zero bytes.
     """
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"path": pdf["path"],
-                                "ok": [_gzip_ok(bytes(c)) for c in pdf["content"]]})
-    return (spark.read.format("binaryFile").load(paths).select("path", "content")
-            .mapInPandas(check, "path string, ok boolean"))
+    rest, step = memoryview(content), 1 << 20
+    while len(rest):
+        member = zlib.decompressobj(wbits=31)
+        while not member.eof:
+            data = member.decompress(rest[:step], step)
+            if not len(rest) and not data and not member.eof:
+                raise zlib.error("cut off")
+            yield data
+            rest = rest[min(step, len(rest)) - len(member.unconsumed_tail) - len(member.unused_data):]
+        if rest[:1] == b"\0":
+            if any(map(any, (rest[at:at + step] for at in range(0, len(rest), step)))):
+                raise zlib.error("data after the last member")
+            return
+
+
+def _line_text(line: bytes) -> str:
+    """A line as text.  One that is not UTF-8 is no JSON either, and reads as an empty line."""
+    try:
+        return line.decode()
+    except UnicodeDecodeError:
+        return NUL_ESCAPE if NUL_ESCAPE.encode() in line else ""
 
 
-def read_archive(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:
-    """Lines of gzipped archive files, and the files whose gzip stream is broken.
+def unpack_archive(files: DataFrame) -> DataFrame:
+    """All lines of gzipped files: ``file_name``, ``line_no`` from 1, ``line``, and ``fault``.
 
-    Returns ``(file_name, line_no, line)`` for the readable files; ``line_no``
-    increases within a file (a gzip file is one task, read in order).  Broken
-    files are left out whole and reported, never read in part.
+    ``files`` has ``file_name`` and ``content``.  A file whose gzip stream is broken has one
+    more row, without a line, whose ``fault`` is ``gzip``; lines before the break are
+    returned too.  A task unpacks one file at a time and passes its lines on in small batches.
+    """
+    names = ["file_name", "line_no", "line", "fault"]
+
+    def lines_of(content: bytes) -> Iterator[tuple[int | None, str | None, str | None]]:
+        number, begun = 0, []
+        try:
+            for data in _unpacked(content):
+                first, *others = data.split(b"\n")
+                begun.append(first)
+                for line in others:
+                    number += 1
+                    yield number, _line_text(b"".join(begun)), None
+                    begun = [line]
+            if any(begun):
+                yield number + 1, _line_text(b"".join(begun)), None
+        except zlib.error:
+            yield None, None, "gzip"
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.string()]
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                rows, size = [], 0
+                for row in lines_of(content.as_py() or b""):
+                    rows.append((name.as_py(), *row))
+                    size += len(row[1] or "")
+                    if size > 1 << 22:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), kinds)), names=names)
+                        rows, size = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), kinds)), names=names)
+
+    return (files.select("file_name", "content")
+            .mapInArrow(unpack, "file_name string, line_no bigint, line string, fault string"))
+
+
+def rejected_files(unpacked: DataFrame) -> DataFrame:
+    """Files of :func:`unpack_archive` that must not load, with the first ``reason`` found.
+
+    A broken gzip stream comes before a bad line, and bad lines count from the top.
     """
-    if not paths:
-        return spark.createDataFrame([], "file_name string, line_no bigint, line string"), []
-    verdicts = gzip_integrity(spark, paths).collect()
-    broken = sorted(r["path"] for r in verdicts if not r["ok"])
-    good = [r["path"] for r in verdicts if r["ok"]]
-    if not good:
-        return spark.createDataFrame([], "file_name string, line_no bigint, line string"), broken
-    raw = spark.read.schema("value string").option("lineSep", "\n").text(good)
-    lines = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                       F.monotonically_increasing_id().alias("line_no"),
-                       F.col("value").alias("line"))
-    return lines, broken
+    checked = with_checks(unpacked.where("fault IS NULL")).where("reason IS NOT NULL")
+    faults = (unpacked.where("fault IS NOT NULL").select("file_name", F.lit(0).cast("bigint").alias("line_no"),
+                                                         F.col("fault").alias("reason"))
+              .unionByName(checked.select("file_name", "line_no", "reason")))
+    return faults.groupBy("file_name").agg(F.min_by("reason", "line_no").alias("reason"))
 
 
 # ----------------------------------------------------------------- line checks

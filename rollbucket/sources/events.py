@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,13 @@ def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def repeated_events(events: DataFrame) -> DataFrame:
+    """Rows of events that have another row with the same ``github_id`` and a smaller ``id``."""
+    first = (events.groupBy("github_id").agg(F.min("id").alias("_first"), F.count("*").alias("_n"))
+             .where("_n > 1").drop("_n"))
+    return events.join(first, "github_id").where("id > _first").select(*events.columns)
+
+
 class EventTable:
     """The event table: one writer, any number of readers."""
 
@@ -93,9 +100,7 @@ class EventTable:
         if with_base and base:
             frames.append(self.spark.read.parquet(base).select(*EVENT_COLUMNS))
         if nums:
-            paths = [f"{self.root}/p{n:09d}" for n in nums]
-            frames.append(self.spark.read.schema(nullable(LINEAGE_SCHEMA)).parquet(*paths)
-                          .select(*EVENT_COLUMNS))
+            frames.append(self._appended(nums).select(*EVENT_COLUMNS))
         if not frames:
             return self.spark.createDataFrame([], nullable(EVENT_SCHEMA))
         out = frames[0]
@@ -106,11 +111,20 @@ class EventTable:
     def appended(self) -> DataFrame:
         """Rows added by appends, with their archive lineage columns."""
         _, nums = self._live_parts()
-        paths = [f"{self.root}/p{n:09d}" for n, meta in self.parts()
-                 if n in nums and not meta.get("full")]
-        if not paths:
+        return self._appended([n for n, meta in self.parts() if n in nums and not meta.get("full")])
+
+    def _appended(self, nums: list[int]) -> DataFrame:
+        """Rows of some parts, but for those of files rejected by then or later."""
+        if not nums:
             return self.spark.createDataFrame([], nullable(LINEAGE_SCHEMA))
-        return self.spark.read.schema(nullable(LINEAGE_SCHEMA)).parquet(*paths)
+        rows = self.spark.read.schema(nullable(LINEAGE_SCHEMA)).parquet(*[f"{self.root}/p{n:09d}" for n in nums])
+        rejected = self.rejected()
+        return rows if rejected is None else rows.join(rejected, "file_name", "left_anti").select(*rows.columns)
+
+    def rejected(self) -> DataFrame | None:
+        """Names of the files rejected by appends; None if no append looked for any."""
+        paths = [f"{self.root}/p{n:09d}.rejected" for n, meta in self.parts() if meta.get("rejected")]
+        return self.spark.read.schema("file_name string").parquet(*paths).distinct() if paths else None
 
     def max_id(self) -> int:
         """Highest id in the table (0 when empty); one column is scanned."""
@@ -122,11 +136,12 @@ class EventTable:
                 if n.startswith("p") and n[1:10].isdigit()]
         return max(used) + 1 if used else 1
 
-    def append(self, rows: DataFrame, key: str | None = None) -> int | None:
+    def append(self, rows: DataFrame, key: str | None = None, rejected: DataFrame | None = None) -> int | None:
         """Append rows (event columns, optionally with lineage) as one committed part.
 
         Duplicates are not removed.  A part whose ``key`` is already committed is
-        not written again, so replaying an append is harmless.
+        not written again, so replaying an append is harmless.  Rows of files named in
+        ``rejected`` are hidden from now on, whichever append added them.
         """
         if key is not None and any(meta.get("key") == key for _, meta in self.parts()):
             return None
@@ -137,18 +152,29 @@ class EventTable:
         path = f"{self.root}/p{n:09d}"
         self.store.created(path)
         rows.select(*[F.col(f.name).cast(f.dataType) for f in LINEAGE_SCHEMA.fields]).write.parquet(path)
-        self.store.write_json(path + ".json", {"key": key, "full": False})
+        if rejected is not None:
+            self.store.created(path + ".rejected")
+            rejected.select("file_name").distinct().write.parquet(path + ".rejected")
+        self.store.write_json(path + ".json", {"key": key, "full": False, "rejected": rejected is not None})
         return n
 
-    def merge(self, feed: DataFrame, key: str | None = None) -> int | None:
+    def merge(self, feed: DataFrame, key: str | None = None, only: Column | None = None) -> int | None:
         """Apply the change feed: insert, replace and remove rows, each change once.
 
         Writes the merged table as a new full generation; refused changes
-        (``TRUNCATE``, unknown ops, missing images) are not applied.
+        (``TRUNCATE``, unknown ops, missing images) are not applied.  Given ``only``,
+        rows for which it does not hold have expired and are left out.
         """
+        merged = final_rows(self.read(), feed)
+        return self._replace(merged if only is None else merged.where(only), key)
+
+    def remove(self, ids: DataFrame, key: str | None = None) -> int | None:
+        """Write the table without the rows whose ``id`` is in ``ids``, as a new full generation."""
+        return self._replace(self.read().join(ids, "id", "left_anti"), key)
+
+    def _replace(self, merged: DataFrame, key: str | None) -> int | None:
         if key is not None and any(meta.get("key") == key for _, meta in self.parts()):
             return None
-        merged = final_rows(self.read(), feed)
         n = self._next_part()
         path = f"{self.root}/p{n:09d}"
         self.store.created(path)

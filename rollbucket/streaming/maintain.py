@@ -121,20 +121,21 @@ def ingest_archive_stream(lines: DataFrame, table: EventTable, checkpoint: str,
                           start, end, available_now: bool = True) -> StreamingQuery:
     """Load archive lines as they arrive into the event table, file by file.
 
-    ``lines`` is a stream of ``(file_name, line_no, line)``; all lines of a file
-    must arrive in one micro-batch, as they do for a file source.  Each micro-batch
-    becomes one committed part keyed by the batch id; files already loaded are
-    skipped, so a file seen again adds nothing.
+    ``lines`` is a stream of ``(file_name, line_no, line)``, in which a file may be
+    spread over micro-batches.  Each becomes one committed part keyed by the batch id.
+    Lines already loaded are skipped, so a file seen again adds nothing, and a bad line
+    removes its whole file, whenever it arrives.
     """
     def load_batch(batch: DataFrame, epoch: int) -> None:
         key = f"{name}-{epoch}"
         if any(meta.get("key") == key for _, meta in table.parts()):
             return
-        # The appended parts are the ledger of loaded files: written in the same
-        # commit as the rows, so a file is recorded exactly when its rows are.
-        loaded = table.appended().select("file_name").distinct()
-        fresh = batch.join(loaded, "file_name", "left_anti")
-        table.append(archive.load_lines(fresh, start, end, table.max_id()), key=key)
+        # The appended parts are the ledger of loaded lines: written in the same
+        # commit as the rows, so a line is recorded exactly when its row is.
+        loaded = table.appended().select("file_name", "line_no")
+        fresh = batch.join(loaded, ["file_name", "line_no"], "left_anti")
+        bad = archive.with_checks(batch).where("reason IS NOT NULL").select("file_name")
+        table.append(archive.load_lines(fresh, start, end, table.max_id()), key=key, rejected=bad)
 
     writer = (lines.writeStream.foreachBatch(load_batch)
               .option("checkpointLocation", checkpoint).queryName(name))

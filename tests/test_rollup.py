@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbucket.plans import presets
-from rollbucket.plans.rollup import Rollup
+from rollbucket.plans.rollup import Rollup, live_rollups
 from rollbucket.plans.spec import Level, Measure, RollupDefinitionError, RollupSpec
 from rollbucket.plans.store import Store
 from rollbucket.sources.changes import final_rows
@@ -278,3 +278,19 @@ def test_key_named_by_an_expression_with_a_dot(spark):
     assert [tuple(r)[0::3] for r in rollup.views().orderBy("level").collect()] == [("daily", 1), ("hourly", 1)]
     rollup.drop()
     assert rollup.store.list_names(f"{rollup.root}/queue") == []
+
+
+def test_published_views_follow_changes_and_go_with_their_rollup(spark):
+    events = spark.createDataFrame([event(1, dt.datetime(2016, 3, 1, 5))], EVENT_SCHEMA)
+    store = Store.fresh(spark, "test-publish")
+    kept = Rollup.create(spark, presets.by_type("shown_more"), events, store)
+    gone = Rollup.create(spark, presets.by_type("shown"), events, store)
+    kept.publish()
+    assert gone.publish() == ["shown_hourly", "shown_daily", "shown_monthly"]
+    gone.drop()
+    feed = [change(1, 0, "INSERT", after=event(2, dt.datetime(2016, 3, 9, 5)))]
+    kept.apply(spark.createDataFrame(feed, CHANGE_FEED_SCHEMA))
+    assert spark.sql("SELECT countstar FROM shown_more_monthly").first()[0] == 2
+    assert not spark.catalog.tableExists("shown_monthly")
+    assert store.list_names(gone.root) == ["_DROPPED", "schema.json", "spec.json"]
+    assert live_rollups(store) == ["shown_more"]
