@@ -4,9 +4,15 @@ Layout under the rollup's folder (every directory written once)::
 
     spec.json, schema.json
     queue/s<n>/           signed deltas of one apply call, compacted at the finest level
-    queue/s<n>.json       its metadata: key, number of changes, highest lsn
+    queue/s<n>.json       its metadata: key, number of changes, lowest and highest lsn
+    queue/s<n>.lsns/      the change numbers it holds
+    queue/s<n>.refused/   the changes that were refused, with the reason
     mat/<level>/t<n>-a<k>/  totals of every segment <= n; n is the level's mark
 
+A snapshot keeps each calendar month of buckets in a folder of its own and lists
+the folders that make it up.  A flush writes only the months that have queued
+deltas and lists the others where they are.
+
 The view of a level is its newest snapshot plus every segment above its mark,
 re-bucketed and summed.  A flush of level i folds the segments up to the mark of
 level i-1 (for the finest level, up to the newest segment) into one new
@@ -22,7 +28,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,13 +36,15 @@ from rollbucket.operators.deltas import (compact, compact_steps, finest_deltas,
                                          state_aggregates, traced_deltas)
 from rollbucket.plans.spec import Level, RollupDefinitionError, RollupSpec, quoted
 from rollbucket.plans.store import Store
-from rollbucket.sources.changes import reconciled_images, refusal_reason, signed_images
+from rollbucket.sources.changes import reconciled_images, refusal_reason, refused_changes, signed_images
 
 DEFAULT_FLUSH_THRESHOLD = 10_000
 
 _SEG = re.compile(r"^s(\d{9})\.json$")
 _SNAP = re.compile(r"^t(\d{9})-a(\d+)$")
 _GEN = re.compile(r"^g(\d{6})$")
+_MONTH = "_month"
+_REFUSED = "lsn bigint, batch_id bigint, op string, reason string, before string, after string"
 
 
 @dataclass(frozen=True)
@@ -182,8 +190,7 @@ class Rollup:
             else:
                 q = rollup._import(q, diff, counts_only)
             rollup._write_segment(q.withColumn("_changes", F.lit(1).cast("bigint")),
-                                  key=f"adopt-{name}", changes=None, lsn_max=None,
-                                  grain=spec.level_index(name))
+                                  key=f"adopt-{name}", grain=spec.level_index(name))
             t = totals.get(name)
             snap = (cls._empty_like(spark, rollup._schema).drop("_changes") if t is None
                     else compact(spec, rollup._import(t, measure, counts_only)))
@@ -230,10 +237,19 @@ class Rollup:
         out = []
         for name in self.store.list_names(base):
             m = _SNAP.match(name)
-            if m and self.store.committed(f"{base}/{name}"):
+            if m and self.store.exists(f"{base}/{name}/_months.json"):
                 out.append((int(m.group(1)), int(m.group(2)), f"{base}/{name}"))
         return sorted(out)
 
+    def _months(self, level: Level) -> dict[str, str]:
+        """The folders that make up the level's stored totals, by month."""
+        snaps = self._snapshots(level)
+        return self.store.read_json(f"{snaps[-1][2]}/_months.json") if snaps else {}
+
+    def _month(self) -> Column:
+        """The calendar month of a bucket, as text."""
+        return F.substring(F.col(self.spec.bucket_name).cast("string"), 1, 7).alias(_MONTH)
+
     def mark(self, level: str | Level) -> int:
         """The newest segment folded into the level's stored totals (0 if none)."""
         lv = self.spec.level(level) if isinstance(level, str) else level
@@ -254,10 +270,9 @@ class Rollup:
             return self._empty_like(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _snapshot(self, level: Level) -> DataFrame:
-        snaps = self._snapshots(level)
-        df = self._read([snaps[-1][2]] if snaps else [])
-        return df.drop("_changes") if "_changes" in df.columns else df
+    def _snapshot(self, level: Level, months: dict[str, str] | None = None) -> DataFrame:
+        months = self._months(level) if months is None else months
+        return self._read([f"{self.root}/mat/{level.name}/{part}" for part in months.values()]).drop("_changes")
 
     def _pending(self, above: int, upto: int | None = None) -> list[int]:
         return [n for n in self.segments() if n > above and (upto is None or n <= upto)]
@@ -287,46 +302,62 @@ class Rollup:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     # ------------------------------------------------------------------ writes
-    def _write_segment(self, state: DataFrame, key: str | None, changes: int | None,
-                       lsn_max: int | None, refused: int = 0, grain: int = 0,
-                       lsn_min: int | None = None, lsns: DataFrame | None = None) -> int:
+    def _write_segment(self, state: DataFrame, key: str | None,
+                       counted: Callable[[], tuple[int, int]] | None = None, grain: int = 0,
+                       span: tuple[int | None, int | None] = (None, None),
+                       feed: DataFrame | None = None) -> int:
+        """Write ``state`` as the next segment and commit it.
+
+        ``counted`` gives the numbers of changes and of refusals once the rows are
+        written; without it all rows' ``_changes`` count.  The change numbers of
+        ``feed`` and what was refused of it are recorded, and outlive the segment.
+        """
         names = self.store.list_names(f"{self.root}/queue")
         used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
         n = max(used) + 1 if used else 1
         path = self._seg_path(n)
+        state = state.select(*quoted([f.name for f in self._schema.fields]))
+        if counted is None:
+            obs = Observation(f"segment_{n}")
+            state = state.observe(obs, F.coalesce(F.sum("_changes"), F.lit(0)).alias("c"))
+            counted = lambda: (int(obs.get["c"]), 0)
         self.store.created(path)
-        cols = quoted([f.name for f in self._schema.fields])
-        obs = Observation(f"segment_{n}")
-        state = state.select(*cols).observe(obs, F.coalesce(F.sum("_changes"), F.lit(0)).alias("c"))
         state.write.parquet(path)
-        if changes is None:
-            changes = int(obs.get["c"])
-        self._write_lsns(path, lsns)
-        self._commit_segment(n, {"key": key, "changes": changes, "lsn_min": lsn_min, "lsn_max": lsn_max,
-                                 "refused": refused, "grain": grain})
-        return n
-
-    def _write_lsns(self, path: str, lsns: DataFrame | None) -> None:
-        """Record the change numbers of a segment; the record outlives the segment."""
-        if lsns is not None:
+        changes, refused = counted()
+        if feed is not None and span[0] is not None:
             self.store.created(path + ".lsns")
-            lsns.write.parquet(path + ".lsns")
-
-    def _commit_segment(self, n: int, meta: dict) -> None:
-        self.store.write_json(self._seg_path(n) + ".json", meta)
+            feed.select("lsn").distinct().write.parquet(path + ".lsns")
+        if refused:
+            self.store.created(path + ".refused")
+            refused_changes(feed).select("lsn", "batch_id", "op", "reason", F.to_json("before").alias("before"),
+                                         F.to_json("after").alias("after")).write.parquet(path + ".refused")
+        meta = {"key": key, "changes": changes, "lsn_min": span[0], "lsn_max": span[1],
+                "refused": refused, "grain": grain}
+        self.store.write_json(path + ".json", meta)
         self._meta_cache[n] = meta
         self._refresh_views()
+        return n
 
     def _write_snapshot(self, level: Level, through: int, state: DataFrame,
-                        observation: Observation | None = None) -> str:
+                        kept: dict[str, str] | None = None) -> None:
+        """Commit a snapshot: ``state`` by month, and the ``kept`` months where they are."""
         base = f"{self.root}/mat/{level.name}"
         attempt = sum(1 for n in self.store.list_names(base) if n.startswith(f"t{through:09d}-"))
-        path = f"{base}/t{through:09d}-a{attempt}"
+        name = f"t{through:09d}-a{attempt}"
+        path = f"{base}/{name}"
         self.store.created(path)
         cols = quoted([f.name for f in self._schema.fields if f.name != "_changes"])
-        state.select(*cols).write.parquet(path)
+        # Rebalancing gives each month few files, and a large month several.
+        state.select(*cols, self._month()).hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
+        months = dict(kept or {})
+        for part in self._month_folders(path):
+            self.store.created(f"{path}/{part}")
+            months[part] = f"{name}/{part}"
+        self.store.write_json(f"{path}/_months.json", months)
         self._refresh_views()
-        return path
+
+    def _month_folders(self, snapshot: str) -> list[str]:
+        return [n for n in self.store.list_names(snapshot) if n.startswith(_MONTH + "=")]
 
     def append_rows(self, rows: DataFrame, key: str | None = None, sign: int = 1) -> ApplyResult:
         """Queue source rows as inserts (a backfill or an insert-only batch), or as removed at sign -1."""
@@ -335,7 +366,7 @@ class Rollup:
         deltas = finest_deltas(self.spec, rows, sign=F.lit(sign).cast("bigint"))
         state = compact(self.spec, deltas.withColumn("_changes", F.lit(1).cast("bigint")),
                         extra=["_changes"])
-        n = self._write_segment(state, key, None, None)
+        n = self._write_segment(state, key)
         return ApplyResult(n, self._meta(n)["changes"], 0)
 
     def _has_key(self, key: str) -> bool:
@@ -377,8 +408,8 @@ class Rollup:
         remembered, also after pruning.  So replaying a batch changes nothing, while a
         change that arrives after later ones still counts.  A batch whose ``key``
         was already committed is skipped whole.  Changes without usable images
-        (``TRUNCATE``, unknown ops, missing images) are counted as refused and not
-        applied; the rest of the batch is.  Stored totals are not touched.
+        (``TRUNCATE``, unknown ops, missing images) are not applied but kept for
+        :meth:`refused`; the rest of the batch is applied.  Stored totals are not touched.
         """
         if key is not None and self._has_key(key):
             return ApplyResult(None, 0, 0, skipped=True)
@@ -395,31 +426,26 @@ class Rollup:
                   else reconciled_images(current, accepted, id_bound))
         deltas = finest_deltas(self.spec, images.withColumn("_changes", F.abs(F.col("_sign"))))
         state = compact(self.spec, deltas, extra=["_changes"])
-        n = self._write_segment_observed(state, key, obs, feed.select("lsn").distinct(), (low, high),
-                                         lambda: counted.agg(*stats).first())
+
+        def numbers() -> tuple[int, int]:
+            try:
+                got = obs.get
+            except Exception:
+                # The metrics are lost when the optimizer folds the input away (for
+                # example an empty local batch); count the same changes directly.
+                got = counted.agg(*stats).first().asDict()
+            return int(got.get("changes") or 0), int(got.get("refused") or 0)
+
+        n = self._write_segment(state, key, numbers, span=(low, high), feed=feed)
         meta = self._meta(n)
         return ApplyResult(n, meta["changes"], meta["refused"])
 
-    def _write_segment_observed(self, state: DataFrame, key: str | None, obs: Observation,
-                                lsns: DataFrame, span: tuple[int | None, int | None],
-                                recount: Callable[[], Row]) -> int:
-        names = self.store.list_names(f"{self.root}/queue")
-        used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
-        n = max(used) + 1 if used else 1
-        path = self._seg_path(n)
-        self.store.created(path)
-        cols = quoted([f.name for f in self._schema.fields])
-        state.select(*cols).write.parquet(path)
-        try:
-            got = obs.get
-        except Exception:
-            # The metrics are lost when the optimizer folds the input away (for
-            # example an empty local batch); count the same changes directly.
-            got = recount().asDict()
-        self._write_lsns(path, lsns if span[0] is not None else None)
-        self._commit_segment(n, {"key": key, "changes": int(got.get("changes") or 0), "lsn_min": span[0],
-                                 "lsn_max": span[1], "refused": int(got.get("refused") or 0)})
-        return n
+    def refused(self) -> DataFrame:
+        """Every refused change with the reason, ``op`` or ``image``, and its images as JSON."""
+        paths = [self._seg_path(n) + ".refused" for n in self._recorded() if self._meta(n).get("refused")]
+        if not paths:
+            return self.spark.createDataFrame([], _REFUSED)
+        return self.spark.read.schema(_REFUSED).parquet(*paths)
 
     # ------------------------------------------------------------------ flush
     def pending_changes(self, level: str) -> int:
@@ -432,7 +458,8 @@ class Rollup:
         The finest level folds every committed segment; a coarser level folds up to
         the mark of the next finer level, which is how flushing a level passes its
         folded deltas on to the next.  Returns a false result, and writes nothing,
-        when there is nothing to fold.  The snapshot is committed whole or not at all.
+        when there is nothing to fold.  Only months with queued deltas are read and
+        written again.  The snapshot is committed whole or not at all.
         """
         spec = self.spec
         lv = spec.level(level)
@@ -443,7 +470,10 @@ class Rollup:
         if not pending or all((self._meta(n)["changes"] or 0) == 0 for n in pending):
             return FlushResult(level, False, m)
         fields = spec.stored_fields()
-        current = (self._snapshot(lv)
+        months = self._months(lv)
+        touched = {f"{_MONTH}={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in
+                   self._queued(pending, lv).select(self._month()).distinct().collect()} if months else set()
+        current = (self._snapshot(lv, {m: part for m, part in months.items() if m in touched})
                    .withColumn("_changes", F.lit(0).cast("bigint"))
                    .withColumn("_in_mat", F.lit(1)).withColumn("_in_q", F.lit(0)))
         queued = (self._queued(pending, lv)
@@ -462,7 +492,7 @@ class Rollup:
             F.count_if((F.col("_in_q") == 1) & (F.col("_in_mat") == 1)).alias("updated"),
             F.coalesce(F.sum("_changes"), F.lit(0)).alias("pruned"),
         )
-        self._write_snapshot(lv, target, merged)
+        self._write_snapshot(lv, target, merged, {m: part for m, part in months.items() if m not in touched})
         got = obs.get
         return FlushResult(level, True, target, int(got["inserted"]), int(got["updated"]),
                            int(got["pruned"]))
@@ -581,7 +611,7 @@ class Rollup:
 
     # ------------------------------------------------------------------ upkeep
     def prune(self) -> int:
-        """Delete segments every level has folded and superseded snapshots.
+        """Delete segments every level has folded and months of superseded snapshots.
 
         One earlier snapshot generation is kept, since a lazy DataFrame may still
         read it.  Only directories written by this process are deleted; older ones
@@ -593,10 +623,14 @@ class Rollup:
             if n <= coarsest and self.store.remove(self._seg_path(n)):
                 removed += 1
         for lv in self.spec.levels:
-            snaps = self._snapshots(lv)
-            for _, _, path in snaps[:-2]:
-                if self.store.remove(path):
-                    removed += 1
+            paths = [path for _, _, path in self._snapshots(lv)]
+            used = {part for path in paths[-2:] for part in self.store.read_json(f"{path}/_months.json").values()}
+            for path in paths[:-2]:
+                own = self._month_folders(path)
+                free = [part for part in own if f"{path.rsplit('/', 1)[1]}/{part}" not in used]
+                removed += sum(self.store.remove(f"{path}/{part}") for part in free)
+                if len(free) == len(own):
+                    self.store.remove(path)
         return removed
 
     def drop(self) -> None:
@@ -695,10 +729,9 @@ def apply_in_batches(rollup: Rollup, feed: DataFrame, threshold: int = DEFAULT_F
         elif not rollup._has_key(key_of_part):
             state = compact(rollup.spec, deltas.where(F.col("_step").between(first, last))
                             .withColumn("_changes", F.abs("_rows")), extra=["_changes"])
-            rollup._write_segment(state, key_of_part, sum(r["changes"] for r in rows),
-                                  max(r["high"] for r in rows), sum(r["refused"] for r in rows),
-                                  lsn_min=min(r["low"] for r in rows),
-                                  lsns=feed.where(within).select("lsn").distinct())
+            numbers = sum(r["changes"] for r in rows), sum(r["refused"] for r in rows)
+            rollup._write_segment(state, key_of_part, lambda: numbers, feed=feed.where(within),
+                                  span=(min(r["low"] for r in rows), max(r["high"] for r in rows)))
         if number < len(parts):
             rollup.flush_all() if cascade else rollup.flush(finest)
     return flushes

@@ -66,9 +66,9 @@ def accepted_changes(feed: DataFrame) -> DataFrame:
 
 def refused_changes(feed: DataFrame) -> DataFrame:
     """Distinct changes that must not be applied, with the reason."""
-    return (distinct_changes(feed)
-            .withColumn("reason", refusal_reason(F.col("op"), F.col("before"), F.col("after")))
-            .where(F.col("reason").isNotNull()))
+    return distinct_changes(
+        feed.withColumn("reason", refusal_reason(F.col("op"), F.col("before"), F.col("after")))
+        .where(F.col("reason").isNotNull()))
 
 
 def truncations(feed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rollbucket.jobs.feed import append_deltas
 from rollbucket.plans import presets
 from rollbucket.plans.rollup import Rollup, live_rollups
 from rollbucket.plans.spec import Level, Measure, RollupDefinitionError, RollupSpec
@@ -294,3 +295,47 @@ def test_published_views_follow_changes_and_go_with_their_rollup(spark):
     assert not spark.catalog.tableExists("shown_monthly")
     assert store.list_names(gone.root) == ["_DROPPED", "schema.json", "spec.json"]
     assert live_rollups(store) == ["shown_more"]
+
+
+def test_flush_rewrites_only_months_with_changes(spark):
+    days = [dt.datetime(2016, month, 5, 5) for month in (1, 2, 3)]
+    events = spark.createDataFrame([event(i, day) for i, day in enumerate(days)], EVENT_SCHEMA)
+    rollup = Rollup.create(spark, presets.by_type("t_months"), events, Store.fresh(spark, "months"))
+    hourly = rollup.spec.levels[0]
+    folders = [rollup._months(hourly)]
+    for number, day in enumerate([days[1], days[1], days[2]], 10):
+        rollup.apply(feed_of(spark, change(number, number, "INSERT", after=event(number, day))))
+        result = rollup.flush("hourly")
+        assert (result.inserted, result.updated) == (0, 1)
+        folders.append(rollup._months(hourly))
+    moved = [[month[-2:] for month in after if after[month] != before[month]]
+             for before, after in zip(folders, folders[1:])]
+    assert moved == [["02"], ["02"], ["03"]]
+    rollup.flush_all()
+    rollup.prune()
+    for level in rollup.spec.level_names:
+        assert [r["countstar"] for r in rollup.view(level).orderBy("created_at").collect()] == [1, 3, 2]
+
+
+def test_refused_changes_are_kept_with_their_reason(spark):
+    day = dt.datetime(2016, 3, 1, 5)
+    rollup = Rollup.create(spark, presets.by_type("t_kept"), spark.createDataFrame([event(1, day)], EVENT_SCHEMA),
+                           Store.fresh(spark, "refused"))
+    assert rollup.refused().count() == 0
+    feed = feed_of(spark, change(1, 1, "TRUNCATE"), change(1, 1, "TRUNCATE"),
+                   change(2, 1, "UPDATE", after=event(1, day)), change(3, 1, "INSERT", after=event(3, day)))
+    rollup.apply(feed)
+    rollup.apply(feed)
+    kept = rollup.refused().orderBy("lsn").collect()
+    assert [(r["lsn"], r["reason"], r["after"] is None) for r in kept] == [(1, "op", True), (2, "image", False)]
+
+
+def test_queue_takes_each_change_once(spark):
+    day = dt.datetime(2016, 3, 1, 5)
+    store = Store.fresh(spark, "replay")
+    first = feed_of(spark, change(5, 1, "INSERT", after=event(1, day)))
+    late = feed_of(spark, change(4, 2, "DELETE", before=event(2, day)), change(9, 2, "TRUNCATE"))
+    append_deltas(store, first)
+    append_deltas(store, first)
+    queue = append_deltas(store, late.union(first))
+    assert sorted((r["lsn"], r["countstar_diff"]) for r in queue.collect()) == [(4, -1), (5, 1)]
