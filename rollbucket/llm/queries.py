@@ -93,11 +93,9 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """A uniform shuffle of all documents into 40 shards of equal row counts."""
+    """A uniform shuffle of all documents, whole texts included, into 40 shards of equal row counts."""
+    dealt = sharding.shuffled_shards(table(spark, tables, "documents").select("doc_id", "text"), 40)
     text = F.coalesce("text", F.lit(""))
-    documents = table(spark, tables, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
-    return (sharding.shuffled_shards(documents, 40)
-            .select("doc_id", "size", "text_crc32", "law", "shard", "slot",
-                    F.lit(None).cast("int").alias("grown_shard")))
+    return dealt.select("doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from rollbucket.llm import decontamination, kneser_ney, language_id, maxent_lm, near_duplicates
-from rollbucket.llm import packing, quality_rules, sharding, token_counts, toxicity
+from rollbucket.llm import packing, quality_rules, queries, sharding, token_counts, toxicity
 
 ENGLISH = "the of and to in is that it was for on are with as his they be at one have this from".split()
 GERMAN = "der die und das ist nicht mit auf für eine über dem wird sich auch nach große straße schön".split()
@@ -250,3 +251,14 @@ def test_shards_are_exact_and_uniform(documents, nothing, rows):
     draws = [sharding.communication_matrix([6, 4], 2, seed)[0][0] for seed in range(4000)]
     want = [math.comb(5, k) * math.comb(5, 6 - k) / math.comb(10, 6) for k in range(7)]
     assert np.allclose(np.bincount(draws, minlength=7) / 4000, want, atol=0.03)
+
+
+def test_shards_receive_whole_texts(spark, rows, tmp_path, monkeypatch):
+    texts = {i: text for i, text, *_ in rows[1:]} | {-1: "long made-up text " * 300_000}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, deal = [], sharding.shuffled_shards
+    monkeypatch.setattr(sharding, "shuffled_shards", lambda *a, **k: dealt.append(deal(*a, **k)) or dealt[-1])
+    found = queries.document_shards(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in dealt[0].select("doc_id", "text").collect()} == texts
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == {
+        i: (len((text or "").encode()) + 16, zlib.crc32((text or "").encode())) for i, text in texts.items()}
