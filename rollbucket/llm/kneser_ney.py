@@ -1,7 +1,9 @@
-"""Perplexity of texts under a modified Kneser-Ney model of trusted texts.
+"""Perplexity of texts under a modified Kneser-Ney model of the words of trusted texts.
 
-The model predicts a symbol from the three before it.  Symbols are classes of bytes, so
-that a table of all sequences of four has a fixed size and every task can hold it.
+The model predicts each word, and the end of the text, from the word before.  Its counts are
+as large as the trusted texts make them: they stay distributed, and texts meet them in a join.
+Words that no trusted text has are spelt out by a small model of letters, so that a likely new
+word costs less than junk.
 """
 
 from __future__ import annotations
@@ -10,15 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from rollbucket.llm.tables import saved
-from rollbucket.llm.textblocks import SPACE, Block, blocks, measured, sums
+from rollbucket.llm.textblocks import LOWER, SPACE, Block, blocks, measured, mixed, sums
 
-# 0: white space; 1-26: letters; 27: digits; 28: stops and commas; 29: other marks and
-# control bytes; 30-47: bytes beyond ASCII, by their last bits.
+# Symbols that words are spelt with.  0: the end of the word; 1-26: letters; 27: digits; 28: stops
+# and commas; 29: other marks and control bytes; 30-47: bytes beyond ASCII, by their last bits.
 SYMBOLS, ORDER = 48, 4
 _SYMBOL = np.full(256, 29, np.int64)
 _SYMBOL[SPACE] = 0
@@ -27,30 +29,45 @@ _SYMBOL[48:58] = 27
 _SYMBOL[list(b".,;:!?")] = 28
 _SYMBOL[128:192] = 30 + np.arange(64) % 16
 _SYMBOL[192:] = 46 + np.arange(64) % 2
-
-
-def sequences(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all runs of four symbols in each text, and each text's first one."""
-    symbol = _SYMBOL[block.data]
-    count = np.maximum(np.diff(block.bounds) - ORDER + 1, 0)
-    first = np.concatenate([[0], np.cumsum(count)])
-    start = np.arange(first[-1]) + np.repeat(block.bounds[:-1] - first[:-1], count)
-    number = np.zeros(len(start), np.int64)
-    for k in range(ORDER):
-        number = number * SYMBOLS + symbol[start + k]
+# Bits that tell the bytes of one symbol apart.
+_WITHIN = np.log2(np.bincount(_SYMBOL[np.unique(LOWER)], minlength=SYMBOLS))
+_WITHIN[0] = 0
+
+# Stand for the start and the end of a text among the hashes of words.
+START, END = np.uint64(1), np.uint64(2)
+_END_BITS = 64.0
+
+
+def spellings(block: Block, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all runs of four symbols that spell each word, and each word's first one."""
+    first = np.concatenate([[0], np.cumsum(end - start + 1)])
+    place = np.arange(first[-1]) - np.repeat(first[:-1], end - start + 1)
+    symbol = _SYMBOL[block.data[np.minimum(place + np.repeat(start, end - start + 1), len(block.data) - 1)]]
+    symbol[first[1:] - 1] = 0
+    number = symbol.copy()
+    for back in range(1, ORDER):
+        number[back:] += np.where(place[back:] >= back, symbol[:-back], 0) * SYMBOLS ** back
     return number, first
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(SYMBOLS ** ORDER, np.int64)
     for batch in batches:
-        for block in blocks(batch["text"]):
-            number, count = np.unique(sequences(block)[0], return_counts=True)
-            total[number] += count
+        for block in blocks(batch["text"], lower=True):
+            total += np.bincount(spellings(block, *block.runs()[:2])[0], minlength=len(total))
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["sequence", "n"])
 
 
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What to take off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(int(n or 0), 1) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    off = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 0.95, 1.9, 2.9])
+    off[0] = 0
+    return off
+
+
 def interpolated(counts: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney probabilities of the last symbol, from counts of all sequences.
 
@@ -60,46 +77,152 @@ def interpolated(counts: np.ndarray) -> np.ndarray:
     """
     lower = (np.full(counts.shape[-1], 1 / counts.shape[-1]) if counts.ndim == 1
              else interpolated((counts > 0).sum(axis=0)))
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 0.95, 1.9, 2.9])
-    discounts[0] = 0
-    off = discounts[np.minimum(counts, 3)]
+    off = discounts(*[(counts == k).sum() for k in (1, 2, 3, 4)])[np.minimum(counts, 3)]
     total = counts.sum(axis=-1, keepdims=True)
     spared = np.where(total > 0, off.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
     return (counts - off) / np.maximum(total, 1) + spared * lower
 
 
+def _tokens(block: Block, spelling: np.ndarray):
+    """Hashes of all words and text ends, of the words before, and of both; bits to spell each; each text's first."""
+    start, end, first = block.runs()
+    number, begin = spellings(block, start, end)
+    ends = first + np.arange(len(first))
+    at = np.arange(len(start)) + np.repeat(np.arange(len(block)), np.diff(first))
+    word, bits = np.full(ends[-1], END), np.full(ends[-1], _END_BITS)
+    word[at], bits[at] = block.hashes(start, end), sums(spelling[number], begin)
+    before = np.concatenate([[START], word[:-1]]).astype(np.uint64)
+    before[ends[:-1]] = START
+    return word, before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + word), bits, ends
+
+
+def _pairs(spelling):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"], lower=True, size=1 << 22):
+                word, before, pair, bits, _ = _tokens(block, spelling.value)
+                pair, at, n = np.unique(pair, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pair.view(np.int64)), pa.array(before[at].view(np.int64)),
+                     pa.array(word[at].view(np.int64)), pa.array(bits[at].astype(np.float32)), pa.array(n)],
+                    names=["pair", "before", "word", "bits", "n"])
+    return count
+
+
+def _off(count: Column, off: np.ndarray) -> Column:
+    return F.when(count == 1, float(off[1])).when(count == 2, float(off[2])).otherwise(float(off[3]))
+
+
+def _tally(counts: DataFrame, column: str) -> tuple[np.ndarray, int]:
+    """The discounts for a column of counts, and its sum."""
+    row = counts.agg(F.sum(column), *[F.count_if(F.col(column) == k) for k in (1, 2, 3, 4)]).first()
+    return discounts(*row[1:]), row[0] or 0
+
+
+def word_weights(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """What each known word, and each known pair of words, adds to a text's log2 probability.
+
+    ``pairs`` has ``pair``, ``before``, ``word``, ``bits`` and ``n``.  A text's log2 probability is
+    that of spelling all its words, each behind the third result (the log2 probability of a new
+    word), plus the weights of its words (and of its start) and of its pairs.  So what no
+    trusted text has needs no look-up.
+    """
+    off, _ = _tally(pairs, "n")
+    n = F.col("n")
+    after = pairs.groupBy(F.col("before").alias("key")).agg(
+        F.sum("n").alias("total"), (F.sum(_off(n, off)) / F.sum("n")).alias("spared"))
+    known = saved(pairs.groupBy(F.col("word").alias("key")).agg(F.count("*").alias("kinds"), F.first("bits").alias("bits"))
+                  .join(after, "key", "full"), "known")
+    word_off, kinds = _tally(known, "kinds")
+    spared = known.filter("kinds is not null").agg(F.sum(_off(F.col("kinds"), word_off))).first()[0]
+    new = spared / kinds if kinds else 1.0
+    chance = (F.col("kinds") - _off(F.col("kinds"), word_off)) / float(max(kinds, 1)) + new * F.pow(F.lit(2.0), -F.col("bits"))
+    known = known.withColumn("chance", F.when(F.col("kinds").isNotNull(), chance))
+    words = known.select("key", "kinds", (
+        F.coalesce(F.log2("chance") - float(np.log2(new)) + F.col("bits"), F.lit(0.0))
+        + F.coalesce(F.log2("spared"), F.lit(0.0))).alias("weight"))
+    seen = (pairs.join(known.select(F.col("key").alias("before"), "total", "spared"), "before")
+            .join(known.select(F.col("key").alias("word"), "chance"), "word"))
+    lower = F.col("spared") * F.col("chance")
+    return words, seen.select(F.col("pair").alias("key"), F.log2(
+        ((n - _off(n, off)) / F.col("total") + lower) / lower).alias("weight")), float(np.log2(new))
+
+
+def _scored(model):
+    @arrow_udf("struct<words:bigint,log2:double,keys:array<struct<key:bigint,times:int>>>")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelling, new, start, head, weights = model.value
+        for texts in batches:
+            keys: list[tuple[np.ndarray, np.ndarray]] = []
+
+            def measure(block: Block) -> dict[str, np.ndarray]:
+                word, _, pair, bits, first = _tokens(block, spelling)
+                at = np.minimum(np.searchsorted(head, word), max(len(head) - 1, 0))
+                common = head[at] == word if len(head) else np.zeros(len(word), bool)
+                text = np.repeat(np.arange(len(block)), np.diff(first))
+                both, text = np.concatenate([pair, word[~common]]), np.concatenate([text, text[~common]])
+                _, some, times = np.unique(both + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15),
+                                           return_index=True, return_counts=True)
+                order = np.argsort(text[some], kind="stable")
+                keys.append((both[some[order]], times[order]))
+                return {"words": np.diff(first) - 1,
+                        "log2": start + sums(np.where(common, weights[at] if len(head) else 0.0, 0.0) + new - bits, first),
+                        "keys": np.bincount(text[some], minlength=len(block))}
+
+            found = measured(texts, measure, lower=True)
+            key, times = map(np.concatenate, zip(*keys))
+            lists = pa.ListArray.from_arrays(
+                np.concatenate([[0], np.cumsum(found.pop("keys"))]).astype(np.int32),
+                pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(times.astype(np.int32))],
+                                           names=["key", "times"]))
+            yield pa.StructArray.from_arrays([*map(pa.array, found.values()), lists], names=[*found, "keys"])
+    return score
+
+
 def with_perplexity(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                    lang: str = "lang", quantile: float = 0.99) -> DataFrame:
-    """Add ``perplexity``, ``limit`` and ``trusted_like`` and drop the text.
-
-    The model learns from all documents that ``labels`` marks with quality 1.  ``limit`` is
-    the ``quantile`` of those documents' perplexities in the same language (null is a
-    language too; one without trusted documents has no limit).  ``trusted_like`` tells
-    whether a text's perplexity is within the limit.  Null texts and those of under four
-    bytes have perplexity 1.
+                    lang: str = "lang", quantile: float = 0.99, head_words: int = 250_000) -> DataFrame:
+    """Add ``perplexity`` (for each word), ``limit`` and ``trusted_like`` and drop the text.
+
+    Documents that ``labels`` marks with quality 1 are trusted.  The model learns from nine
+    tenths of them.  ``limit`` is the ``quantile`` of the perplexities of the others in the same
+    language (null is a language too; one without any has no limit), as texts that the model
+    has learnt look more likely than equally good new ones.  ``trusted_like`` tells whether a
+    text's perplexity is within the limit.  Texts without words have perplexity 1.
+
+    Tasks hold the weights of the ``head_words`` commonest words; all others, and those of
+    all pairs of words, are looked up by a join.
     """
+    spark = documents.sparkSession
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("_good")).dropna().distinct()
-    trusted = documents.join(good, F.col(doc_id) == F.col("_good"), "left_semi")
-    counted = (trusted.select(F.col(text).alias("text")).mapInArrow(_counted, "sequence bigint, n bigint")
+    kept_back = F.pmod(F.xxhash64("_good"), F.lit(10)) == 0
+    learnt = (documents.join(good.filter(~kept_back), F.col(doc_id) == F.col("_good"), "left_semi")
+              .select(F.col(text).alias("text")))
+    counted = (learnt.mapInArrow(_spelt, "sequence bigint, n bigint")
                .groupBy("sequence").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(SYMBOLS ** ORDER, np.int64)
     counts[counted["sequence"].to_numpy()] = counted["n"].to_numpy()
-    bits = -np.log2(interpolated(counts.reshape((SYMBOLS,) * ORDER))).ravel().astype(np.float32)
-    table = documents.sparkSession.sparkContext.broadcast(bits)
-
-    @arrow_udf("double")
-    def perplexity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        def measure(block: Block) -> dict[str, np.ndarray]:
-            number, first = sequences(block)
-            return {"bits": sums(table.value[number], first) / np.maximum(np.diff(first), 1)}
-        for texts in batches:
-            yield pa.array(2.0 ** measured(texts, measure)["bits"])
-
-    scored = saved(documents.drop("perplexity", "limit", "trusted_like")
-                   .withColumn("perplexity", perplexity(F.col(text))).drop(text), "perplexity")
-    limits = (scored.join(good, F.col(doc_id) == F.col("_good"), "left_semi").groupBy(F.col(lang).alias("_lang"))
+    spelling = (_WITHIN - np.log2(interpolated(counts.reshape((SYMBOLS,) * ORDER)))).ravel().astype(np.float32)
+    pairs = saved(learnt.mapInArrow(_pairs(spark.sparkContext.broadcast(spelling)),
+                                    "pair bigint, before bigint, word bigint, bits float, n bigint")
+                  .groupBy("pair", "before", "word").agg(F.first("bits").alias("bits"), F.sum("n").alias("n")), "pairs")
+    words, seen, new = word_weights(pairs)
+    start = words.filter(F.col("key") == int(START)).first()
+    head = words.orderBy(F.desc_nulls_last("kinds"), "key").limit(head_words).select("key", "weight").toArrow()
+    hashes, weights = head["key"].to_numpy().view(np.uint64), head["weight"].to_numpy()
+    order = np.argsort(hashes)
+    model = spark.sparkContext.broadcast(
+        (spelling, new, start["weight"] if start else 0.0, hashes[order], weights[order]))
+
+    scored = saved(documents.drop("perplexity", "limit", "trusted_like").withColumn("_s", _scored(model)(F.col(text)))
+                   .drop(text).withColumn("_row", F.monotonically_increasing_id()), "scored")
+    more = (scored.select("_row", F.inline("_s.keys")).join(words.select("key", "weight").union(seen), "key")
+            .groupBy("_row").agg(F.sum(F.col("times") * F.col("weight")).alias("_more")))
+    bits = -(F.col("_s.log2") + F.coalesce("_more", F.lit(0.0))) / (F.col("_s.words") + 1)
+    scored = saved(scored.join(more, "_row", "left").withColumn("perplexity", F.when(
+        F.col("_s.words") > 0, F.pow(F.lit(2.0), F.greatest(bits, F.lit(0.0)))).otherwise(1.0))
+        .drop("_s", "_row", "_more"), "perplexity")
+    limits = (scored.join(good.filter(kept_back), F.col(doc_id) == F.col("_good"), "left_semi")
+              .groupBy(F.col(lang).alias("_lang"))
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")))
     return (scored.join(limits, F.col(lang).eqNullSafe(F.col("_lang")), "left").drop("_lang")
             .withColumn("trusted_like", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))

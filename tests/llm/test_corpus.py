@@ -231,6 +231,25 @@ def test_perplexity(spark, documents, nothing, rows):
     assert np.allclose(kneser_ney.interpolated(counts).sum(axis=-1), 1)
 
 
+def test_perplexity_is_that_of_word_pairs(spark):
+    rng = random.Random(8)
+    phrases = ["at this one", "from that have", "they be his", "with the as"]  # made-up prose of fixed phrases
+    rows = [(i, "en", " ".join(rng.choice(phrases) for _ in range(40))) for i in range(300)]
+    rows += [(i + 300, "en", " ".join(rng.sample(text.split(), 120))) for i, _, text in rows[:50]]
+    labels = spark.createDataFrame([(i, 1) for i in range(250)], "doc_id long, quality int")
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = {r["doc_id"]: r for r in kneser_ney.with_perplexity(documents, labels, head_words=5).collect()}
+    assert sum(found[i]["trusted_like"] for i in range(250, 300)) >= 45
+    assert not any(found[i]["trusted_like"] for i in range(300, 350))
+
+    # The same by hand, for one text: words known to all, so spelling hardly counts.
+    learnt = [["^", *text.split(), "$"] for i, _, text in rows[:250]]
+    pairs = Counter(p for words in learnt for p in zip(words, words[1:]))
+    after = Counter(w for words in learnt for w in words[:-1])
+    bits = [-math.log2(pairs[p] / after[p[0]]) for p in zip(["^", *rows[260][2].split()], [*rows[260][2].split(), "$"])]
+    assert math.isclose(found[260]["perplexity"], 2 ** (sum(bits) / len(bits)), rel_tol=0.05)
+
+
 def test_language(documents, nothing):
     found = language_id.with_language(documents.withColumn("lang", F.when(F.col("text").rlike("und|der"), "de").when(
         F.col("text").rlike("the|of"), "en")), learn_from=F.col("doc_id") % 3 > 0)
