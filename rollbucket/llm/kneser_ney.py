@@ -185,9 +185,10 @@ def with_perplexity(documents: DataFrame, labels: DataFrame, text: str = "text",
 
     Documents that ``labels`` marks with quality 1 are trusted.  The model learns from nine
     tenths of them.  ``limit`` is the ``quantile`` of the perplexities of the others in the same
-    language (null is a language too; one without any has no limit), as texts that the model
-    has learnt look more likely than equally good new ones.  ``trusted_like`` tells whether a
-    text's perplexity is within the limit.  Texts without words have perplexity 1.
+    language (null is a language too), as texts that the model has learnt look more likely than
+    equally good new ones.  A language without any has the limit of all languages together.
+    ``trusted_like`` tells whether a text's perplexity is within the limit; it is null where
+    there is no limit at all.  Texts without words have perplexity 1 and are never trusted-like.
 
     Tasks hold the weights of the ``head_words`` commonest words; all others, and those of
     all pairs of words, are looked up by a join.
@@ -221,8 +222,10 @@ def with_perplexity(documents: DataFrame, labels: DataFrame, text: str = "text",
     scored = saved(scored.join(more, "_row", "left").withColumn("perplexity", F.when(
         F.col("_s.words") > 0, F.pow(F.lit(2.0), F.greatest(bits, F.lit(0.0)))).otherwise(1.0))
         .drop("_s", "_row", "_more"), "perplexity")
-    limits = (scored.join(good.filter(kept_back), F.col(doc_id) == F.col("_good"), "left_semi")
-              .groupBy(F.col(lang).alias("_lang"))
-              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")))
-    return (scored.join(limits, F.col(lang).eqNullSafe(F.col("_lang")), "left").drop("_lang")
-            .withColumn("trusted_like", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
+    judges = scored.join(good.filter(kept_back), F.col(doc_id) == F.col("_good"), "left_semi").filter("perplexity > 1")
+    limit = F.percentile_approx("perplexity", quantile, 10_000)
+    limits = judges.groupBy(F.col(lang).alias("_lang")).agg(limit.alias("limit"))
+    overall = judges.agg(limit.alias("_overall"))
+    return (scored.join(limits, F.col(lang).eqNullSafe(F.col("_lang")), "left").crossJoin(F.broadcast(overall))
+            .withColumn("limit", F.coalesce("limit", "_overall")).drop("_lang", "_overall")
+            .withColumn("trusted_like", (F.col("perplexity") > 1) & (F.col("perplexity") <= F.col("limit"))))

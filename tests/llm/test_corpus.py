@@ -250,6 +250,18 @@ def test_perplexity_is_that_of_word_pairs(spark):
     assert math.isclose(found[260]["perplexity"], 2 ** (sum(bits) / len(bits)), rel_tol=0.05)
 
 
+def test_every_text_is_held_to_a_limit(spark):
+    rng = random.Random(9)
+    texts = [("en", " ".join(rng.choice(ENGLISH) for _ in range(40))) for _ in range(200)]
+    # Made-up junk in a language without trusted texts, and texts without words.
+    texts += [("xx", "zq7#kx9$ vvq0@ " * 20), ("xx", texts[0][1]), ("en", None), ("en", " "), ("xx", "")]
+    documents = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
+    found = kneser_ney.with_perplexity(documents, labels).filter("doc_id >= 200").orderBy("doc_id").collect()
+    assert [r["trusted_like"] for r in found] == [False, True, False, False, False]
+    assert all(r["limit"] for r in found)
+
+
 def test_language(documents, nothing):
     found = language_id.with_language(documents.withColumn("lang", F.when(F.col("text").rlike("und|der"), "de").when(
         F.col("text").rlike("the|of"), "en")), learn_from=F.col("doc_id") % 3 > 0)
