@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbucket.jobs.tables import table
 from rollbucket.llm import decontamination, kneser_ney, language_id, maxent_lm, near_duplicates
-from rollbucket.llm import packing, quality_rules, sharding, token_counts, toxicity
+from rollbucket.llm import filter_audit, mixing, packing, quality_rules, sharding, token_counts, toxicity
 from rollbucket.llm.tables import fold
 
 
@@ -99,3 +99,27 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return dealt.select("doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each language, step by step, in all 120 orders."""
+    labels = table(spark, tables, "labels").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    failures = filter_audit.text_failures(table(spark, tables, "documents"),
+                                          kept={"part": F.coalesce("lang", F.lit(""))})
+    filters, losses = list("ABCDE"), ["good_lost", "toxic_lost"]
+    removals = filter_audit.coalition_removals(
+        failures.join(labels, F.col("doc_id") == F.col("_id"), "left"), filters, "part", losses)
+    return filter_audit.filter_orders(removals, filters, losses)
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes, counted where they arrive."""
+    documents = table(spark, tables, "documents").select("doc_id", "source", "text")
+    sizes = mixing.document_sizes(documents)
+    plan = mixing.mix_plan(sizes)
+    taken = (mixing.mixed(documents, plan).select("doc_id", mixing.word_count(F.col("text")).alias("taken"))
+             .groupBy("doc_id").agg(F.sum("taken").alias("taken")))
+    sources = plan.select(F.col("source").alias("_source"), "source_size", "target")
+    return (sizes.join(sources, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "doc_id", "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
