@@ -71,6 +71,22 @@ def bucket(unit: str, ts: Column | str) -> Column:
     return fn(ts)
 
 
+# The same buckets as SQL text, for views that other sessions read.
+_BUCKETS_SQL = {
+    "hour": "make_timestamp_ntz(year({0}), month({0}), day({0}), hour({0}), 0, 0)",
+    "day": "CAST(CAST({0} AS DATE) AS TIMESTAMP_NTZ)",
+    "date": "CAST({0} AS DATE)",
+    "week": "CAST(trunc(CAST({0} AS DATE), 'week') AS TIMESTAMP_NTZ)",
+    "month": "CAST(trunc(CAST({0} AS DATE), 'month') AS TIMESTAMP_NTZ)",
+    "year": "CAST(trunc(CAST({0} AS DATE), 'year') AS TIMESTAMP_NTZ)",
+}
+
+
+def bucket_sql(unit: str, column: str) -> str:
+    """SQL text for :func:`bucket` of a column given by name."""
+    return _BUCKETS_SQL[unit].format(column)
+
+
 def ntz_literal(text: str) -> Column:
     """A TIMESTAMP_NTZ literal from ``YYYY-MM-DD[ HH:MM:SS]`` text, never zone-shifted."""
     return F.lit(text).cast("timestamp_ntz")

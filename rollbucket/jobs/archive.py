@@ -127,31 +127,30 @@ FROM c GROUP BY file_name
 """
 
 
-def _ingest(spark: SparkSession, tables: str, base: str | None) -> tuple[EventTable, float]:
-    """Load the range into an event table over ``base``; returns the table and the load seconds."""
-    store = Store.fresh(spark, "archive")
-    events = EventTable.create_if_absent(spark, store, base=base)
+def _ingest(spark: SparkSession, tables: str, base: str | None) -> tuple[EventTable, DataFrame, float]:
+    """Load the range into an event table over ``base``: the table, the report and the seconds it took."""
+    events = EventTable.create_if_absent(spark, Store.fresh(spark, "archive"), base=base)
     started = time.time()
-    rows = archive.load_lines(_lines(spark, tables), ARCHIVE_START, ARCHIVE_END, events.max_id())
-    events.append(rows, key=f"archive-{ARCHIVE_START}-{ARCHIVE_END}")
-    return events, time.time() - started
+    _, report = archive.load_archive(events, _lines(spark, tables), ARCHIVE_START, ARCHIVE_END,
+                                     key=f"archive-{ARCHIVE_START}-{ARCHIVE_END}", present=_listing(spark, tables))
+    return events, report, time.time() - started
 
 
 def archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The range loaded file by file into the event table: the rows added, with lineage."""
-    events, _ = _ingest(spark, tables, table_path(tables, "event_rows"))
+    events, _, _ = _ingest(spark, tables, table_path(tables, "event_rows"))
     return events.appended()
 
 
 def surrogate_id(spark: SparkSession, tables: str) -> DataFrame:
     """The id given to each newly loaded archive row, unique and new to the table."""
-    events, _ = _ingest(spark, tables, table_path(tables, "event_rows"))
+    events, _, _ = _ingest(spark, tables, table_path(tables, "event_rows"))
     return events.appended().select("file_name", "line_no", "id")
 
 
 def event_append(spark: SparkSession, tables: str) -> DataFrame:
     """The event table after appending the accepted archive rows; existing rows untouched."""
-    events, _ = _ingest(spark, tables, table_path(tables, "event_rows"))
+    events, _, _ = _ingest(spark, tables, table_path(tables, "event_rows"))
     return events.read()
 
 
@@ -166,29 +165,25 @@ EVENT_TABLE_SQL = "SELECT * FROM event_rows"
 
 def archive_load_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per hourly file of the range: loaded, rejected or missing, with line and row counts."""
-    _, seconds = _ingest(spark, tables, table_path(tables, "event_rows"))
-    return archive.load_report(spark, _lines(spark, tables), _listing(spark, tables),
-                               ARCHIVE_START, ARCHIVE_END, seconds)
+    _, report, seconds = _ingest(spark, tables, table_path(tables, "event_rows"))
+    return report.select("file_name", "hour", "status", "lines", "skipped", "rows_loaded",
+                         F.lit(seconds).alias("seconds"))
 
 
 def load_totals(spark: SparkSession, tables: str) -> DataFrame:
     """One summary row of the archive load."""
-    _, seconds = _ingest(spark, tables, table_path(tables, "event_rows"))
-    report = archive.load_report(spark, _lines(spark, tables), _listing(spark, tables),
-                                 ARCHIVE_START, ARCHIVE_END, seconds)
+    _, report, seconds = _ingest(spark, tables, table_path(tables, "event_rows"))
     return archive.load_totals(report, seconds)
 
 
 def archive_to_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Event counts per type at three levels, maintained from the rows the archive load appends."""
     store = Store.fresh(spark, "archive-rollup")
-    events = EventTable.create_if_absent(spark, store, base=None)
-    spec = presets.by_type()
-    rollup = Rollup.create(spark, spec, events.read(), store)
-    rows = archive.load_lines(_lines(spark, tables), ARCHIVE_START, ARCHIVE_END, events.max_id())
-    part = events.append(rows, key="archive")
-    rollup.append_rows(events.appended(), key=f"events-part-{part}")
-    rollup.flush(spec.levels[0].name)
+    events = EventTable.create_if_absent(spark, store)
+    rollup = Rollup.create(spark, presets.by_type(), events.read(), store)
+    part, _ = archive.load_archive(events, _lines(spark, tables), ARCHIVE_START, ARCHIVE_END, key="archive")
+    rollup.append_rows(events.appended(part), key=f"events-part-{part}")
+    rollup.flush("hourly")
     return rollup.views()
 
 
@@ -204,17 +199,8 @@ def archive_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def archive_gzip_reject(spark: SparkSession, tables: str) -> DataFrame:
-    """Load whole gzipped files into the event table; a broken stream or a bad line rejects its file.
-
-    Files are unpacked once, into a table of lines that all tasks then share.  Rejected
-    files and their reasons are kept beside it.
-    """
-    store = Store.fresh(spark, "gzip")
-    events = EventTable.create_if_absent(spark, store)
-    unpacked = store.saved(archive.unpack_archive(table(spark, tables, "archive_files")), "lines")
-    rejected = store.saved(archive.rejected_files(unpacked), "rejected-files")
-    good = (archive.with_checks(unpacked.where("fault IS NULL")).where("NOT _nul")
-            .join(rejected, "file_name", "left_anti"))
-    events.append(archive.with_surrogate_ids(
-        good.select("file_name", "line_no", *archive.typed_columns(F.col("_v"))), events.max_id()), key="files")
+    """Load whole gzipped files into the event table; a broken stream or a bad line rejects its file."""
+    events = EventTable.create_if_absent(spark, Store.fresh(spark, "gzip"))
+    files = table(spark, tables, "archive_files")
+    archive.load_archive(events, archive.unpack_archive(files), present=files, key="files")
     return events.appended().drop("id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbucket.functions.time import day_start, month_start
+from rollbucket.functions.time import day_start, hour_start, month_start
 from rollbucket.jobs.tables import table
 from rollbucket.operators import merge
 from rollbucket.plans import presets
@@ -20,7 +20,7 @@ from rollbucket.plans.store import Store
 
 KEYS = ["type", "reponame"]
 GROUP = ["level", "type", "reponame", "created_at"]
-LEVELS = [("hourly", lambda c: c), ("daily", day_start), ("monthly", month_start)]
+LEVELS = [("hourly", hour_start), ("daily", day_start), ("monthly", month_start)]
 
 
 def _repo(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -133,14 +133,15 @@ def realtime_rollup_view(spark: SparkSession, tables: str) -> DataFrame:
 
 
 REALTIME_ROLLUP_VIEW_SQL = """
-WITH parts AS (
-  SELECT level, type, reponame, created_at, num_commits AS v FROM repo_totals
-  UNION ALL SELECT level, type, reponame, created_at, num_commits_diff FROM repo_deltas
-  UNION ALL SELECT 'daily', type, reponame, CAST(date_trunc('day', created_at) AS TIMESTAMP), num_commits_diff
-            FROM repo_deltas WHERE level = 'hourly'
-  UNION ALL SELECT 'monthly', type, reponame, CAST(date_trunc('month', created_at) AS TIMESTAMP), num_commits_diff
-            FROM repo_deltas WHERE level IN ('hourly', 'daily'))
-SELECT level, type, reponame, created_at, CAST(sum(v) AS BIGINT) AS num_commits FROM parts GROUP BY ALL
+WITH lv(level, unit, depth) AS (VALUES ('hourly', 'hour', 0), ('daily', 'day', 1), ('monthly', 'month', 2)),
+parts AS (
+  SELECT lv.level, unit, type, reponame, created_at, num_commits AS v FROM repo_totals JOIN lv USING (level)
+  UNION ALL
+  SELECT lv.level, lv.unit, type, reponame, created_at, num_commits_diff
+  FROM repo_deltas q JOIN lv AS own ON own.level = q.level JOIN lv ON lv.depth >= own.depth)
+SELECT level, type, reponame, CAST(date_trunc(unit, created_at) AS TIMESTAMP) AS created_at,
+       CAST(sum(v) AS BIGINT) AS num_commits
+FROM parts GROUP BY ALL
 """
 
 
@@ -182,18 +183,22 @@ def cascade_flush(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
-CASCADE_FLUSH_SQL = REALTIME_ROLLUP_VIEW_SQL
+CASCADE_FLUSH_SQL = """
+WITH parts AS (
+  SELECT level, type, reponame, created_at, num_commits AS v FROM repo_totals
+  UNION ALL SELECT level, type, reponame, created_at, num_commits_diff FROM repo_deltas
+  UNION ALL SELECT 'daily', type, reponame, CAST(date_trunc('day', created_at) AS TIMESTAMP), num_commits_diff
+            FROM repo_deltas WHERE level = 'hourly'
+  UNION ALL SELECT 'monthly', type, reponame, CAST(date_trunc('month', created_at) AS TIMESTAMP), num_commits_diff
+            FROM repo_deltas WHERE level IN ('hourly', 'daily'))
+SELECT level, type, reponame, created_at, CAST(sum(v) AS BIGINT) AS num_commits FROM parts GROUP BY ALL
+"""
 
 
 def flush_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per level flushed on its own: groups inserted, groups updated, queue rows removed."""
-    rollup = _adopted_repo(spark, tables)
-    rows = []
-    # Coarsest first, so each flush folds exactly its own level's queue.
-    for name, _ in reversed(LEVELS):
-        r = rollup.flush(name)
-        rows.append((name, r.inserted, r.updated, r.pruned))
-    return spark.createDataFrame(rows, "level string, inserted bigint, updated bigint, pruned bigint")
+    totals, deltas = _repo(spark, tables)
+    return merge.flush_counts(totals, deltas, GROUP, "num_commits", "num_commits_diff", by=["level"])
 
 
 FLUSH_STATS_SQL = _TAGGED_SQL + """
@@ -214,7 +219,9 @@ def _adopted_days(spark: SparkSession, tables: str) -> Rollup:
 
 def daily_counts_view(spark: SparkSession, tables: str) -> DataFrame:
     """Daily counts read exactly: stored counts plus queued diffs; dates at 0 left out."""
-    return _adopted_days(spark, tables).view("daily")
+    both = merge.union_pending(table(spark, tables, "day_totals"), table(spark, tables, "day_deltas"),
+                               ["created_date"], "value", "diff")
+    return both.groupBy("created_date").agg(F.sum("value").alias("value")).where("value <> 0")
 
 
 DAILY_COUNTS_VIEW_SQL = """

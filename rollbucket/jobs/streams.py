@@ -17,15 +17,15 @@ from rollbucket.streaming.maintain import CHANGE_FEED_SCHEMA, maintain
 def stream_into(spark: SparkSession, tables: str, spec: RollupSpec) -> Rollup:
     """Create ``spec`` over the event table, then apply the change feed read as a stream.
 
-    Micro-batches are reconciled against the event table with the earlier
-    batches applied, so the rollup equals the final table.
+    What a change retracts is what the rollup counted for its row, so the rollup equals
+    the final table.
     """
     store = Store.fresh(spark, spec.name)
     events = table(spark, tables, "event_rows")
     rollup = Rollup.create(spark, spec, events, store)
     stream = table_stream(spark, tables, "change_feed", CHANGE_FEED_SCHEMA)
     query = maintain(stream, [rollup], store.path("checkpoints", spec.name), name="changes",
-                     base=events, store=store)
+                     base=events)
     query.awaitTermination()
     return rollup
 

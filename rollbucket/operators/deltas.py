@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbucket.plans.spec import Level, RollupSpec, quoted
-from rollbucket.sources.changes import CHANGE_OPS, refusal_reason
+from rollbucket.sources.changes import CHANGE_OPS, refusal_reason, row_changes
 
 
 def delta_columns(spec: RollupSpec, sign: Column) -> list[Column]:
@@ -72,13 +72,10 @@ def traced_deltas(spec: RollupSpec, current: DataFrame, feed: DataFrame, by: str
     carry = ["_id", "_lsn", "_step"]
     zero = F.lit(0).cast("bigint")
     usable = refusal_reason(F.col("op"), F.col("before"), F.col("after")).isNull()
-    gone = F.col("op") == "DELETE"
-    numbered = feed.select(
-        F.coalesce("after.id", "before.id").alias("_id"), F.col("lsn").alias("_lsn"),
-        F.col(by).alias("_step"), F.when(gone, zero).otherwise(1).alias("_sign"),
-        F.when(gone, F.col("before")).otherwise(F.col("after")).alias("_row"), usable.alias("_usable"))
-    left = finest_deltas(spec, numbered.where("_usable").select(*carry, "_sign", "_row.*"), carry=carry)
-    left = left.dropDuplicates(["_lsn"]).withColumn(
+    numbered = row_changes(feed.where(usable), F.col("lsn").alias("_lsn"), F.col(by).alias("_step")).withColumn(
+        "_sign", F.when(F.col("_gone"), zero).otherwise(1))
+    left = finest_deltas(spec, numbered.select(*carry, "_sign", "_row.*"), carry=carry)
+    left = left.dropDuplicates(["_lsn", "_id"]).withColumn(
         "_until", F.lead("_step").over(Window.partitionBy("_id").orderBy("_lsn")))
     fields = spec.stored_fields()
     kept = [c for c in left.columns if c not in {*fields, *carry, "_until"}]
@@ -87,7 +84,7 @@ def traced_deltas(spec: RollupSpec, current: DataFrame, feed: DataFrame, by: str
     left = (left.withColumn("_t", F.explode(turns)).where("_t.step IS NOT NULL")
             .select(*quoted(kept), *[(F.col(f) * F.col("_t.turn")).alias(f) for f in fields],
                     F.col("_t.step").alias("_step")))
-    first = (numbered.where("_usable").groupBy("_id").agg(F.min_by("_step", "_lsn").alias("_step")))
+    first = numbered.groupBy("_id").agg(F.min_by("_step", "_lsn").alias("_step"))
     held = current.join(first, F.col("id") == F.col("_id"))
     held = finest_deltas(spec, held, sign=F.lit(-1).cast("bigint"), carry=["_step"])
     images = feed.where(F.col("op").isin(*CHANGE_OPS)).select(

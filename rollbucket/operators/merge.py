@@ -95,27 +95,23 @@ def realtime_view(totals: DataFrame, queue: DataFrame, keys: Sequence[str], buck
                   levels: Sequence[tuple[str, Rebucket]], level_col: str = "level") -> DataFrame:
     """Every level read exactly without a flush.
 
-    Level L sums its stored rows, its own queue as given and the queue of every
-    finer level re-bucketed to L.  Finer stored totals are never read: what they
-    hold has already been passed on.  ``levels`` is the chain, finest first.
+    Level L sums its stored rows, its own queue and the queue of every finer level, all
+    re-bucketed to L.  Finer stored totals are never read: what they hold has already been
+    passed on.  ``levels`` is the chain, finest first.  Each table is read once; a queued
+    row is repeated for its own level and every coarser one.
     """
-    names = [n for n, _ in levels]
-    parts = []
-    for i, (name, to_level) in enumerate(levels):
-        own = totals.where(F.col(level_col) == name).select(*keys, bucket, F.col(measure).alias("_v"))
-        mine = queue.where(F.col(level_col) == name).select(*keys, bucket, F.col(diff).alias("_v"))
-        finer = (queue.where(F.col(level_col).isin(*names[:i]))
-                 .select(*keys, to_level(F.col(bucket)).alias(bucket), F.col(diff).alias("_v")))
-        part = own.unionByName(mine)
-        if i:
-            part = part.unionByName(finer)
-        parts.append(part.withColumn(level_col, F.lit(name)))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return (stacked.groupBy(level_col, *keys, bucket)
-            .agg(null_sum("_v").alias(measure))
-            .select(level_col, *keys, bucket, measure))
+    depth = F.nullif(F.array_position(F.array(*[F.lit(name) for name, _ in levels]), F.col(level_col)), F.lit(0))
+    views = F.array(*[F.struct(F.lit(i).alias("depth"), F.lit(name).alias("level"),
+                               to_level(F.col(bucket)).alias("bucket"))
+                      for i, (name, to_level) in enumerate(levels, 1)])
+
+    def at(rows: DataFrame, value: str, wanted: Callable[[Column], Column]) -> DataFrame:
+        return (rows.select(*keys, F.col(value).alias("_v"), F.explode(F.filter(views, wanted)).alias("_at"))
+                .select(F.col("_at.level").alias(level_col), *keys, F.col("_at.bucket").alias(bucket), "_v"))
+
+    return (at(totals, measure, lambda view: view["depth"] == depth)
+            .unionByName(at(queue, diff, lambda view: view["depth"] >= depth))
+            .groupBy(level_col, *keys, bucket).agg(null_sum("_v").alias(measure)))
 
 
 def backlog(queue: DataFrame, group: Sequence[str], threshold: int,

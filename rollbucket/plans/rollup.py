@@ -1,28 +1,28 @@
-"""A stored rollup: queue segments, per-level snapshots and marks.
+"""A stored rollup: a queue of signed deltas and a table of totals for each level.
 
-Layout under the rollup's folder (every directory written once)::
+Layout under the rollup's folder::
 
     spec.json, schema.json
-    queue/s<n>/           signed deltas of one apply call, compacted at the finest level
-    queue/s<n>.json       its metadata: key, number of changes, lowest and highest lsn
-    queue/s<n>.lsns/      the change numbers it holds
-    queue/s<n>.refused/   the changes that were refused, with the reason
-    mat/<level>/t<n>-a<k>/  totals of every segment <= n; n is the level's mark
-
-A snapshot keeps each calendar month of buckets in a folder of its own and lists
-the folders that make it up.  A flush writes only the months that have queued
-deltas and lists the others where they are.
-
-The view of a level is its newest snapshot plus every segment above its mark,
-re-bucketed and summed.  A flush of level i folds the segments up to the mark of
-level i-1 (for the finest level, up to the newest segment) into one new
-snapshot, so the segments between two marks play the part of a per-level queue
-and no step changes two tables at once.  A segment or snapshot counts only once
-it is committed, which makes every step safe to repeat after a failure.
+    queue/_segment=<n>/    signed deltas of one apply call, compacted at the finest level
+    mat/<level>/_month=<m>/  the level's totals, a Parquet table
+    log/                   what each segment holds, and which flushes were begun and done
+    applied/, refused/     the numbers of applied changes, and the changes that were refused
+
+The totals of a month say in ``_through`` up to which segment the queue is folded into
+them.  A flush replaces the months that have queued deltas, by Spark's own overwriting of
+partitions, and leaves the files of all others alone.  Should it stop half-way, some months
+are ahead of others; every read goes by ``_through`` then, so no delta counts twice, and the
+next flush does the rest.
+
+A level is read as its totals plus every segment above its mark, re-bucketed and summed.  A
+flush of level i folds the segments up to the mark of level i-1 (for the finest level, up to
+the newest), so the segments between two marks play the part of a per-level queue and
+no step changes two tables at once.  A segment appears whole or not at all.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from dataclasses import dataclass
@@ -32,19 +32,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollbucket.functions.numbers import has_number, number_bits, number_range
+from rollbucket.functions.time import bucket_sql
 from rollbucket.operators.deltas import (compact, compact_steps, finest_deltas, finish, rebucket,
                                          state_aggregates, traced_deltas)
+from rollbucket.plans.counted import CountedRows
 from rollbucket.plans.spec import Level, RollupDefinitionError, RollupSpec, quoted
-from rollbucket.plans.store import Store
-from rollbucket.sources.changes import reconciled_images, refusal_reason, refused_changes, signed_images
+from rollbucket.plans.store import Store, observed, replace_partitions
+from rollbucket.sources.changes import refusal_reason, refused_changes, signed_images
 
 DEFAULT_FLUSH_THRESHOLD = 10_000
 
-_SEG = re.compile(r"^s(\d{9})\.json$")
-_SNAP = re.compile(r"^t(\d{9})-a(\d+)$")
+_SEGMENT = re.compile(r"^_segment=(\d+)$")
 _GEN = re.compile(r"^g(\d{6})$")
 _MONTH = "_month"
+# Totals whose buckets are no times are dealt to this many partitions.
+_PARTS = 64
 _REFUSED = "lsn bigint, batch_id bigint, op string, reason string, before string, after string"
+_APPLIED = "bucket bigint, bits binary"
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,6 @@ class Rollup:
         self.root = root
         self._schema = T.StructType.fromJson(store.read_json(f"{root}/schema.json"))
         self._meta_cache: dict[int, dict] = {}
-        self._published = False
 
     # ------------------------------------------------------------------ catalog
     @staticmethod
@@ -130,8 +134,8 @@ class Rollup:
         home = cls._home(store, spec.name)
         gens = [int(_GEN.match(n).group(1)) for n in store.list_names(home) if _GEN.match(n)]
         root = f"{home}/g{(max(gens) + 1 if gens else 1):06d}"
-        store.mkdirs(f"{root}/queue")
-        store.mkdirs(f"{root}/mat")
+        for folder in ("queue", "incoming", "log", "applied", "refused", "mat"):
+            store.mkdirs(f"{root}/{folder}")
         for lv in spec.levels:
             store.mkdirs(f"{root}/mat/{lv.name}")
         store.write_json(f"{root}/spec.json", {"spec": spec.describe(),
@@ -159,13 +163,6 @@ class Rollup:
             raise RollupDefinitionError(f"rollup {spec.name!r} was created with another definition")
         return cls(spark, store, spec, root)
 
-    @classmethod
-    def open_or_create(cls, spark: SparkSession, spec: RollupSpec, source: DataFrame,
-                       store: Store) -> "Rollup":
-        if cls._live_generation(store, spec.name) is not None:
-            return cls.open(spark, spec, store)
-        return cls.create(spark, spec, source, store)
-
     @classmethod
     def adopt(cls, spark: SparkSession, spec: RollupSpec, source_schema: DataFrame,
               totals: dict[str, DataFrame], queues: dict[str, DataFrame], store: Store,
@@ -192,10 +189,10 @@ class Rollup:
             rollup._write_segment(q.withColumn("_changes", F.lit(1).cast("bigint")),
                                   key=f"adopt-{name}", grain=spec.level_index(name))
             t = totals.get(name)
-            snap = (cls._empty_like(spark, rollup._schema).drop("_changes") if t is None
-                    else compact(spec, rollup._import(t, measure, counts_only)))
-            # Always written: the snapshot's mark is what places this level's queue.
-            rollup._write_snapshot(level, depth, snap)
+            if t is not None:
+                rollup._replace_totals(level, depth, compact(spec, rollup._import(t, measure, counts_only)))
+            # The mark is what places this level's queue.
+            rollup._note_flush(level, depth, "done")
         return rollup
 
     def _import(self, df: DataFrame, value: str, counts_only: bool) -> DataFrame:
@@ -216,148 +213,123 @@ class Rollup:
 
     # ------------------------------------------------------------------ layout
     def _seg_path(self, n: int) -> str:
-        return f"{self.root}/queue/s{n:09d}"
+        return f"{self.root}/queue/_segment={n}"
 
     def _meta(self, n: int) -> dict:
         if n not in self._meta_cache:
-            self._meta_cache[n] = self.store.read_json(self._seg_path(n) + ".json")
+            self._meta_cache[n] = self.store.read_json(f"{self.root}/log/s{n:09d}.json")
         return self._meta_cache[n]
 
+    def _pruned(self) -> dict:
+        """The record of all segments that every level had folded when last pruned."""
+        names = [n for n in self.store.list_names(f"{self.root}/log") if n.startswith("upto")]
+        return self.store.read_json(f"{self.root}/log/{names[-1]}") if names else {"upto": 0, "keys": [], "spans": []}
+
     def segments(self) -> list[int]:
-        """Committed segment numbers, ascending."""
-        out = []
-        for name in self.store.list_names(f"{self.root}/queue"):
-            m = _SEG.match(name)
-            if m and self.store.committed(self._seg_path(int(m.group(1)))):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def _snapshots(self, level: Level) -> list[tuple[int, int, str]]:
-        base = f"{self.root}/mat/{level.name}"
-        out = []
-        for name in self.store.list_names(base):
-            m = _SNAP.match(name)
-            if m and self.store.exists(f"{base}/{name}/_months.json"):
-                out.append((int(m.group(1)), int(m.group(2)), f"{base}/{name}"))
-        return sorted(out)
-
-    def _months(self, level: Level) -> dict[str, str]:
-        """The folders that make up the level's stored totals, by month."""
-        snaps = self._snapshots(level)
-        return self.store.read_json(f"{snaps[-1][2]}/_months.json") if snaps else {}
+        """Numbers of the segments still queued for some level, ascending."""
+        found = map(_SEGMENT.match, self.store.list_names(f"{self.root}/queue"))
+        upto = self._pruned()["upto"]
+        return sorted(n for n in (int(m.group(1)) for m in found if m) if n > upto)
 
     def _month(self) -> Column:
-        """The calendar month of a bucket, as text."""
-        return F.substring(F.col(self.spec.bucket_name).cast("string"), 1, 7).alias(_MONTH)
+        """The partition of a bucket's totals: its calendar month, or a hash if it is no time."""
+        bucket, kind = F.col(self.spec.bucket_name), self._schema[self.spec.bucket_name].dataType
+        name = (F.substring(bucket.cast("string"), 1, 7)
+                if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
+                else F.pmod(F.xxhash64(bucket), F.lit(_PARTS)).cast("string"))
+        return F.concat(F.lit("m"), F.coalesce(name, F.lit("none"))).alias(_MONTH)
+
+    def _flushes(self, level: Level, state: str) -> int:
+        """The highest segment up to which a flush of the level was ``begun`` or ``done``."""
+        start = f"{level.name}.{state}."
+        return max((int(n[len(start):]) for n in self.store.list_names(f"{self.root}/log") if n.startswith(start)),
+                   default=0)
+
+    def _note_flush(self, level: Level, through: int, state: str) -> None:
+        self.store.write_text(f"{self.root}/log/{level.name}.{state}.{through:09d}", "", overwrite=True)
 
     def mark(self, level: str | Level) -> int:
-        """The newest segment folded into the level's stored totals (0 if none)."""
-        lv = self.spec.level(level) if isinstance(level, str) else level
-        snaps = self._snapshots(lv)
-        return snaps[-1][0] if snaps else 0
+        """The newest segment folded into all of the level's stored totals (0 if none)."""
+        return self._flushes(self.spec.level(level) if isinstance(level, str) else level, "done")
 
     def marks(self) -> dict[str, int]:
         return {lv.name: self.mark(lv) for lv in self.spec.levels}
 
-    def lsn_mark(self) -> int | None:
-        """Highest change sequence number applied so far."""
-        values = [self._meta(n).get("lsn_max") for n in self._recorded()]
-        values = [v for v in values if v is not None]
-        return max(values) if values else None
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self._empty_like(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _snapshot(self, level: Level, months: dict[str, str] | None = None) -> DataFrame:
-        months = self._months(level) if months is None else months
-        return self._read([f"{self.root}/mat/{level.name}/{part}" for part in months.values()]).drop("_changes")
+    def _totals(self, level: Level) -> DataFrame:
+        """The level's table of totals, with ``_through`` and ``_month``."""
+        kept = [f for f in self._schema.fields if f.name != "_changes"]
+        schema = T.StructType([*kept, T.StructField("_through", T.LongType()), T.StructField(_MONTH, T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/mat/{level.name}")
 
     def _pending(self, above: int, upto: int | None = None) -> list[int]:
         return [n for n in self.segments() if n > above and (upto is None or n <= upto)]
 
     def _queued(self, segments: list[int], lv: Level,
                 where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Rows of ``segments`` at ``lv``'s buckets, ``where`` applied before re-bucketing.
+        """Rows of ``segments`` at ``lv``'s buckets that its totals lack, ``where`` applied first.
 
-        A segment records the level its buckets belong to (its grain): applied
-        changes are at the finest level, an adopted queue at its own.  Only
-        segments finer than ``lv`` are re-bucketed; the others are read as
-        stored, so a level's own queue keeps its groups exactly as given.
+        ``_grain`` is the level whose buckets a row has: applied changes have the finest, an
+        adopted queue its own, whose groups stay as given.
         """
+        schema = T.StructType([*self._schema.fields, T.StructField("_grain", T.IntegerType()),
+                               T.StructField("_segment", T.LongType())])
+        if not segments:
+            return self._empty_like(self.spark, self._schema)
+        rows = (self.spark.read.schema(schema).option("basePath", f"{self.root}/queue")
+                .parquet(*map(self._seg_path, segments)))
+        if where is not None:
+            rows = where(rows)
         i = self.spec.level_index(lv.name)
-        finer = [self._seg_path(n) for n in segments if self._meta(n).get("grain", 0) < i]
-        same = [self._seg_path(n) for n in segments if self._meta(n).get("grain", 0) >= i]
-        parts = []
-        for paths, move in ((finer, True), (same, False)):
-            if not paths:
-                continue
-            df = self._read(paths)
-            if where is not None:
-                df = where(df)
-            parts.append(rebucket(self.spec, df, lv) if move else df)
-        if not parts:
-            return self._read([])
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if i:
+            own = F.col(self.spec.bucket_name)
+            moved = F.when(F.col("_grain") < i, self.spec.bucket(lv, own)).otherwise(own)
+            rows = rows.withColumn(self.spec.bucket_name, moved)
+        if self._flushes(lv, "begun") > self.mark(lv):
+            folded = self._totals(lv).groupBy(_MONTH).agg(F.max("_through").alias("_through"))
+            rows = (rows.withColumn(_MONTH, self._month()).join(folded, _MONTH, "left")
+                    .where("_segment > coalesce(_through, 0)"))
+        return rows.select(*quoted(self._schema.fieldNames()))
 
     # ------------------------------------------------------------------ writes
     def _write_segment(self, state: DataFrame, key: str | None,
                        counted: Callable[[], tuple[int, int]] | None = None, grain: int = 0,
                        span: tuple[int | None, int | None] = (None, None),
                        feed: DataFrame | None = None) -> int:
-        """Write ``state`` as the next segment and commit it.
+        """Write ``state`` as the next segment; it counts once it is moved into the queue.
 
         ``counted`` gives the numbers of changes and of refusals once the rows are
         written; without it all rows' ``_changes`` count.  The change numbers of
         ``feed`` and what was refused of it are recorded, and outlive the segment.
         """
-        names = self.store.list_names(f"{self.root}/queue")
-        used = [int(n[1:10]) for n in names if n.startswith("s") and n[1:10].isdigit()]
-        n = max(used) + 1 if used else 1
-        path = self._seg_path(n)
-        state = state.select(*quoted([f.name for f in self._schema.fields]))
+        n = max([self._pruned()["upto"], *self.segments()]) + 1
+        incoming = f"{self.root}/incoming/{n}-{uuid.uuid4().hex[:12]}"
+        state = state.select(*quoted(self._schema.fieldNames()), F.lit(grain).alias("_grain"))
         if counted is None:
             obs = Observation(f"segment_{n}")
             state = state.observe(obs, F.coalesce(F.sum("_changes"), F.lit(0)).alias("c"))
-            counted = lambda: (int(obs.get["c"]), 0)
-        self.store.created(path)
-        state.write.parquet(path)
+            counted = lambda: (int(observed(obs).get("c", 0)), 0)
+        self.store.created(incoming)
+        state.write.parquet(incoming)
         changes, refused = counted()
+        # What a lost job left under this number is replaced.
         if feed is not None and span[0] is not None:
-            self.store.created(path + ".lsns")
-            feed.select("lsn").distinct().write.parquet(path + ".lsns")
+            (feed.groupBy(number_range("lsn").alias("bucket")).agg(number_bits("lsn").alias("bits"))
+             .write.mode("overwrite").parquet(f"{self.root}/applied/{n}"))
         if refused:
-            self.store.created(path + ".refused")
-            refused_changes(feed).select("lsn", "batch_id", "op", "reason", F.to_json("before").alias("before"),
-                                         F.to_json("after").alias("after")).write.parquet(path + ".refused")
-        meta = {"key": key, "changes": changes, "lsn_min": span[0], "lsn_max": span[1],
-                "refused": refused, "grain": grain}
-        self.store.write_json(path + ".json", meta)
+            (refused_changes(feed).select("lsn", "batch_id", "op", "reason", F.to_json("before").alias("before"),
+                                          F.to_json("after").alias("after"))
+             .write.mode("overwrite").parquet(f"{self.root}/refused/{n}"))
+        meta = {"key": key, "changes": changes, "refused": refused, "span": span}
+        self.store.write_text(f"{self.root}/log/s{n:09d}.json", json.dumps(meta), overwrite=True)
+        self.store.move(incoming, self._seg_path(n))
         self._meta_cache[n] = meta
-        self._refresh_views()
         return n
 
-    def _write_snapshot(self, level: Level, through: int, state: DataFrame,
-                        kept: dict[str, str] | None = None) -> None:
-        """Commit a snapshot: ``state`` by month, and the ``kept`` months where they are."""
-        base = f"{self.root}/mat/{level.name}"
-        attempt = sum(1 for n in self.store.list_names(base) if n.startswith(f"t{through:09d}-"))
-        name = f"t{through:09d}-a{attempt}"
-        path = f"{base}/{name}"
-        self.store.created(path)
+    def _replace_totals(self, level: Level, through: int, state: DataFrame) -> None:
+        """Put ``state`` in place of the months that it has groups in."""
         cols = quoted([f.name for f in self._schema.fields if f.name != "_changes"])
-        # Rebalancing gives each month few files, and a large month several.
-        state.select(*cols, self._month()).hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
-        months = dict(kept or {})
-        for part in self._month_folders(path):
-            self.store.created(f"{path}/{part}")
-            months[part] = f"{name}/{part}"
-        self.store.write_json(f"{path}/_months.json", months)
-        self._refresh_views()
-
-    def _month_folders(self, snapshot: str) -> list[str]:
-        return [n for n in self.store.list_names(snapshot) if n.startswith(_MONTH + "=")]
+        replace_partitions(state.select(*cols, F.lit(through).cast("bigint").alias("_through"), self._month()),
+                           f"{self.root}/mat/{level.name}", _MONTH)
 
     def append_rows(self, rows: DataFrame, key: str | None = None, sign: int = 1) -> ApplyResult:
         """Queue source rows as inserts (a backfill or an insert-only batch), or as removed at sign -1."""
@@ -370,39 +342,35 @@ class Rollup:
         return ApplyResult(n, self._meta(n)["changes"], 0)
 
     def _has_key(self, key: str) -> bool:
-        return any(self._meta(n).get("key") == key for n in self._recorded())
-
-    def _recorded(self) -> list[int]:
-        """Numbers of all segments ever committed; pruning leaves their records."""
-        found = map(_SEG.match, self.store.list_names(f"{self.root}/queue"))
-        return sorted(int(m.group(1)) for m in found if m)
+        return key in self._pruned()["keys"] or any(self._meta(n)["key"] == key for n in self.segments())
 
     def _unapplied(self, feed: DataFrame) -> tuple[DataFrame, int | None, int | None]:
         """The changes whose ``lsn`` was never applied, and the feed's lowest and highest one.
 
-        Only segments whose range of ``lsn`` overlaps the feed's are compared.
+        Applied numbers are kept as bits, a row for each 32,768 of them.  Only those of
+        segments whose range of ``lsn`` overlaps the feed's are looked at.
         """
         low, high = feed.agg(F.min("lsn"), F.max("lsn")).first()
         if low is None:
             return feed, None, None
-        metas = [(n, self._meta(n)) for n in self._recorded()]
-        paths = [self._seg_path(n) + ".lsns" for n, meta in metas if meta.get("lsn_max") is not None
-                 and meta["lsn_max"] >= low and meta["lsn_min"] <= high]
+        spans = [(n, self._meta(n)["span"]) for n in self.segments()] + [(0, s) for s in self._pruned()["spans"]]
+        paths = {f"{self.root}/applied/{n}" for n, (first, last) in spans
+                 if first is not None and last >= low and first <= high}
         if paths:
-            applied = self.spark.read.schema("lsn bigint").parquet(*paths)
-            feed = feed.join(applied, "lsn", "left_anti").select(*feed.columns)
+            applied = (self.spark.read.schema(_APPLIED).parquet(*sorted(paths))
+                       .where(F.col("bucket").between(number_range(F.lit(low)), number_range(F.lit(high))))
+                       .groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("_bits")))
+            feed = (feed.join(applied, number_range("lsn") == F.col("bucket"), "left")
+                    .where(~has_number("_bits", "lsn")).select(*feed.columns))
         return feed, low, high
 
-    def apply(self, feed: DataFrame, key: str | None = None, current: DataFrame | None = None,
-              id_bound: int | None = None) -> ApplyResult:
+    def apply(self, feed: DataFrame, key: str | None = None, counted: CountedRows | None = None) -> ApplyResult:
         """Queue a batch of the change feed as one segment of signed deltas.
 
-        By default the feed's before images say what each change retracts, so the
-        source table is never read.  Given ``current`` (the source table as it is
-        before this batch), the rows it really holds for the touched ids are
-        retracted instead, which keeps the rollup exact even when before images
-        disagree with the table; ``id_bound`` bounds the batch's changes for the
-        broadcast decision.
+        By default the feed's before images say what each change retracts.  Given
+        ``counted``, what the rollup counted for the row is retracted instead, which keeps it
+        exact even when before images disagree with the source.  The source itself is read
+        in neither case.
 
         Redeliveries collapse to one change per ``lsn``, and every ``lsn`` applied is
         remembered, also after pruning.  So replaying a batch changes nothing, while a
@@ -411,21 +379,22 @@ class Rollup:
         (``TRUNCATE``, unknown ops, missing images) are not applied but kept for
         :meth:`refused`; the rest of the batch is applied.  Stored totals are not touched.
         """
+        whole = feed
         if key is not None and self._has_key(key):
+            if counted:
+                counted.keep(whole)  # in case this was cut short
             return ApplyResult(None, 0, 0, skipped=True)
         feed, low, high = self._unapplied(feed)
         distinct = feed.dropDuplicates(["lsn"])
         reason = refusal_reason(F.col("op"), F.col("before"), F.col("after"))
         stats = [F.count_if(reason.isNull()).alias("changes"),
                  F.count_if(reason.isNotNull()).alias("refused")]
-        counted = distinct
+        unobserved = distinct
         obs = Observation("apply")
         distinct = distinct.observe(obs, *stats)
         accepted = distinct.where(reason.isNull())
-        images = (signed_images(accepted) if current is None
-                  else reconciled_images(current, accepted, id_bound))
-        deltas = finest_deltas(self.spec, images.withColumn("_changes", F.abs(F.col("_sign"))))
-        state = compact(self.spec, deltas, extra=["_changes"])
+        deltas = counted.deltas(accepted) if counted else finest_deltas(self.spec, signed_images(accepted))
+        state = compact(self.spec, deltas.withColumn("_changes", F.abs("_rows")), extra=["_changes"])
 
         def numbers() -> tuple[int, int]:
             try:
@@ -433,16 +402,19 @@ class Rollup:
             except Exception:
                 # The metrics are lost when the optimizer folds the input away (for
                 # example an empty local batch); count the same changes directly.
-                got = counted.agg(*stats).first().asDict()
+                got = unobserved.agg(*stats).first().asDict()
             return int(got.get("changes") or 0), int(got.get("refused") or 0)
 
         n = self._write_segment(state, key, numbers, span=(low, high), feed=feed)
+        if counted:
+            counted.keep(whole)
         meta = self._meta(n)
         return ApplyResult(n, meta["changes"], meta["refused"])
 
     def refused(self) -> DataFrame:
         """Every refused change with the reason, ``op`` or ``image``, and its images as JSON."""
-        paths = [self._seg_path(n) + ".refused" for n in self._recorded() if self._meta(n).get("refused")]
+        known = {*self.segments(), *range(1, self._pruned()["upto"] + 1)}
+        paths = [f"{self.root}/refused/{n}" for n in self.store.list_names(f"{self.root}/refused") if int(n) in known]
         if not paths:
             return self.spark.createDataFrame([], _REFUSED)
         return self.spark.read.schema(_REFUSED).parquet(*paths)
@@ -453,13 +425,13 @@ class Rollup:
         return sum(self._meta(n)["changes"] or 0 for n in self._pending(self.mark(level)))
 
     def flush(self, level: str) -> FlushResult:
-        """Fold the level's queue into its stored totals as one new snapshot.
+        """Fold the level's queue into its stored totals.
 
-        The finest level folds every committed segment; a coarser level folds up to
-        the mark of the next finer level, which is how flushing a level passes its
-        folded deltas on to the next.  Returns a false result, and writes nothing,
-        when there is nothing to fold.  Only months with queued deltas are read and
-        written again.  The snapshot is committed whole or not at all.
+        The finest level folds every segment; a coarser level folds up to the mark of the
+        next finer level, which is how flushing a level passes its folded deltas on to the
+        next.  Returns a false result, and writes nothing, when there is nothing to fold.
+        Only months with queued deltas are read and written again.  A flush that was lost
+        half-way is taken up by the next one.
         """
         spec = self.spec
         lv = spec.level(level)
@@ -469,33 +441,28 @@ class Rollup:
         pending = self._pending(m, target)
         if not pending or all((self._meta(n)["changes"] or 0) == 0 for n in pending):
             return FlushResult(level, False, m)
-        fields = spec.stored_fields()
-        months = self._months(lv)
-        touched = {f"{_MONTH}={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in
-                   self._queued(pending, lv).select(self._month()).distinct().collect()} if months else set()
-        current = (self._snapshot(lv, {m: part for m, part in months.items() if m in touched})
-                   .withColumn("_changes", F.lit(0).cast("bigint"))
-                   .withColumn("_in_mat", F.lit(1)).withColumn("_in_q", F.lit(0)))
-        queued = (self._queued(pending, lv)
-                  .withColumn("_in_mat", F.lit(0)).withColumn("_in_q", F.lit(1)))
-        group = quoted([*spec.key_names, spec.bucket_name])
+        totals, queued = self._totals(lv), self._queued(pending, lv)
+        if m or self._flushes(lv, "begun") or self.store.list_names(f"{self.root}/mat/{level}"):
+            # At most one row for each calendar month, or for each of a fixed number of hashes.
+            touched = [r[0] for r in queued.select(self._month()).distinct().collect()]
+            totals = totals.where(F.col(_MONTH).isin(touched))
+        self._note_flush(lv, target, "begun")
         cols = quoted([f.name for f in self._schema.fields if f.name != "_changes"])
-        merged = (current.select(*cols, "_changes", "_in_mat", "_in_q")
-                  .unionByName(queued.select(*cols, "_changes", "_in_mat", "_in_q"))
-                  .groupBy(*group)
-                  .agg(*state_aggregates(fields), F.max("_in_mat").alias("_in_mat"),
-                       F.max("_in_q").alias("_in_q"), F.sum("_changes").alias("_changes")))
+        side = lambda rows, stored: rows.select(*cols, (F.lit(0).cast("bigint") if stored else F.col("_changes")).alias(
+            "_changes"), F.lit(stored).alias("_stored"))
+        merged = (side(totals, True).unionByName(side(queued, False))
+                  .groupBy(*quoted([*spec.key_names, spec.bucket_name]))
+                  .agg(*state_aggregates(spec.stored_fields()), F.max("_stored").alias("_stored"),
+                       F.min("_stored").alias("_only_stored"), F.sum("_changes").alias("_changes")))
         obs = Observation(f"flush_{level}")
         merged = merged.observe(
-            obs,
-            F.count_if((F.col("_in_q") == 1) & (F.col("_in_mat") == 0)).alias("inserted"),
-            F.count_if((F.col("_in_q") == 1) & (F.col("_in_mat") == 1)).alias("updated"),
-            F.coalesce(F.sum("_changes"), F.lit(0)).alias("pruned"),
-        )
-        self._write_snapshot(lv, target, merged, {m: part for m, part in months.items() if m not in touched})
-        got = obs.get
-        return FlushResult(level, True, target, int(got["inserted"]), int(got["updated"]),
-                           int(got["pruned"]))
+            obs, F.count_if(~F.col("_stored")).alias("inserted"),
+            F.count_if(F.col("_stored") & ~F.col("_only_stored")).alias("updated"),
+            F.coalesce(F.sum("_changes"), F.lit(0)).alias("pruned"))
+        self._replace_totals(lv, target, merged)
+        self._note_flush(lv, target, "done")
+        got = observed(obs)
+        return FlushResult(level, True, target, *[int(got.get(n, 0)) for n in ("inserted", "updated", "pruned")])
 
     def flush_all(self) -> list[FlushResult]:
         """Flush every level, finest first; afterwards every queue is empty."""
@@ -531,7 +498,7 @@ class Rollup:
         spec = self.spec
         lv = spec.level(level)
         m = self.mark(lv)
-        snap = self._snapshot(lv)
+        snap = self._totals(lv).drop("_through", _MONTH)
         lo, hi = self._bounds(lv, start, end)
         exact = None
         where = None
@@ -553,7 +520,7 @@ class Rollup:
         queued = self._queued(self._pending(m), lv, where).drop("_changes")
         if exact is not None:
             queued = queued.where(exact)
-        state = compact(spec, snap.unionByName(queued))
+        state = compact(spec, rebucket(spec, snap.unionByName(queued), lv))
         return finish(spec, state, keep_empty=keep_empty)
 
     def views(self, keep_empty: bool = False, level_col: str = "level",
@@ -567,23 +534,62 @@ class Rollup:
         return out
 
     def publish(self) -> list[str]:
-        """Name each level's view ``<rollup>_<level>`` in the session, for use in SQL.
+        """Create a view ``<rollup>_<level>`` of each level in the catalog; a single level goes by the rollup's name.
 
-        From then on every apply and flush of this object renews the views, so they
-        stay exact; a DataFrame made from them earlier keeps the answer of its time.
+        The views read the rollup's tables afresh each time, so every session that shares
+        the catalog gets the exact answer of the moment, also after this one has ended.
+        Levels must be given by unit or SQL text.
         """
-        self._published = True
-        self._refresh_views()
-        return [_view_name(self.spec.name, level) for level in self.spec.level_names]
-
-    def _refresh_views(self) -> None:
-        if self._published:
-            for level in self.spec.level_names:
-                self.view(level).createOrReplaceTempView(_view_name(self.spec.name, level))
+        names = [_view_name(self.spec, level) for level in self.spec.level_names]
+        statements = [self._view_sql(lv) for lv in self.spec.levels]
+        self.store.write_json(f"{self.root}/views.json", names)
+        empty = self._empty_like(self.spark, self._schema)
+        for path, rows in [(self._seg_path(0), empty.withColumn("_grain", F.lit(0)))] + [
+                (f"{self.root}/mat/{lv.name}/{_MONTH}=mnone",
+                 empty.drop("_changes").withColumn("_through", F.lit(0).cast("bigint"))) for lv in self.spec.levels]:
+            # A table needs a file for SQL to know its columns.
+            if not self.store.exists(path):
+                rows.coalesce(1).write.parquet(path)
+        for name, statement in zip(names, statements):
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {statement}")
+        return names
+
+    def _view_sql(self, lv: Level) -> str:
+        """SQL text of :meth:`view`, by the paths of the tables."""
+        spec, i = self.spec, self.spec.level_index(lv.name)
+        if lv.fn is not None:
+            raise RollupDefinitionError(f"level {lv.name!r} has no SQL text to publish")
+        own, *keys = quoted([spec.bucket_name, *spec.key_names])
+        at = lv.expr or bucket_sql(lv.unit, own)
+        totals, queue = (f"parquet.`{self.root}/{part}`" for part in (f"mat/{lv.name}", "queue"))
+        fields, group = ", ".join(quoted(spec.stored_fields())), ", ".join([*keys, own])
+        kind = self._schema[spec.bucket_name].dataType
+        month = (f"substring(CAST({own} AS STRING), 1, 7)"
+                 if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
+                 else f"CAST(pmod(xxhash64({own}), {_PARTS}) AS STRING)")
+        values = []
+        for m in spec.measures:
+            name, count = quoted([m.name, m.name + "__n"])
+            # A count that some row lacks is unknown, and then the sum stands as it is.
+            known = f"count({count}) = count(*) AND sum({count}) = 0"
+            values.append(f"CASE WHEN {known} THEN NULL ELSE CAST(sum({name}) AS "
+                          f"{self._schema[m.name].dataType.simpleString()}) END AS {name}"
+                          if m.kind == "sum" else f"coalesce(sum({name}), 0) AS {name}")
+        return f"""
+            WITH folded AS (SELECT {_MONTH}, max(_through) AS _through FROM {totals} GROUP BY {_MONTH}),
+            moved AS (SELECT {", ".join([*keys, f"CASE WHEN _grain < {i} THEN {at} ELSE {own} END AS {own}"])},
+                             {fields}, _segment FROM {queue}),
+            parts AS (SELECT {group}, {fields} FROM {totals}
+                      UNION ALL
+                      SELECT {group}, {fields} FROM moved LEFT JOIN folded
+                      ON {_MONTH} = concat('m', coalesce({month}, 'none')) WHERE _segment > coalesce(_through, 0)),
+            placed AS (SELECT {", ".join([*keys, f"{at} AS {own}"])}, {fields} FROM parts)
+            SELECT {", ".join([group, *values])} FROM placed GROUP BY {group}
+            HAVING count(_rows) < count(*) OR sum(_rows) <> 0"""
 
     def stored(self, level: str) -> DataFrame:
         """The level's stored totals as they are, groups netting to zero included."""
-        return finish(self.spec, self._snapshot(self.spec.level(level)), keep_empty=True)
+        return finish(self.spec, self._totals(self.spec.level(level)), keep_empty=True)
 
     def queue(self, level: str) -> DataFrame:
         """Net deltas queued for ``level`` and not yet in its stored totals, at its buckets."""
@@ -592,50 +598,35 @@ class Rollup:
         return finish(self.spec, compact(self.spec, queued.drop("_changes")),
                       keep_empty=True, diffs=True)
 
-    def backlog(self, threshold: int = DEFAULT_FLUSH_THRESHOLD) -> DataFrame:
-        """Per level: deltas pending, queued groups, and whether a flush is due."""
-        spec = self.spec
-        parts = []
-        for lv in spec.levels:
-            pending = self.pending_changes(lv.name)
-            q = self.queue(lv.name)
-            parts.append(q.agg(F.count(F.lit(1)).alias("pending_groups"))
-                         .select(F.lit(lv.name).alias("level"),
-                                 F.lit(pending).cast("bigint").alias("pending_rows"),
-                                 "pending_groups",
-                                 F.lit(pending >= threshold).alias("due")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
     # ------------------------------------------------------------------ upkeep
     def prune(self) -> int:
-        """Delete segments every level has folded and months of superseded snapshots.
+        """Delete segments that every level has folded; their keys and change numbers stay known.
 
-        One earlier snapshot generation is kept, since a lazy DataFrame may still
-        read it.  Only directories written by this process are deleted; older ones
-        are already ignored by every read.  Returns the number deleted.
+        The records of all pruned segments become one.  Only folders written by this process
+        are deleted; no read looks at the others any more.  Returns the number deleted.
         """
-        removed = 0
-        coarsest = min(self.marks().values())
-        for n in self.segments():
-            if n <= coarsest and self.store.remove(self._seg_path(n)):
-                removed += 1
-        for lv in self.spec.levels:
-            paths = [path for _, _, path in self._snapshots(lv)]
-            used = {part for path in paths[-2:] for part in self.store.read_json(f"{path}/_months.json").values()}
-            for path in paths[:-2]:
-                own = self._month_folders(path)
-                free = [part for part in own if f"{path.rsplit('/', 1)[1]}/{part}" not in used]
-                removed += sum(self.store.remove(f"{path}/{part}") for part in free)
-                if len(free) == len(own):
-                    self.store.remove(path)
-        return removed
+        before, coarsest = self._pruned(), min(self.marks().values())
+        gone = [n for n in self.segments() if n <= coarsest]
+        if not gone:
+            return 0
+        metas = [self._meta(n) for n in gone]
+        spans = [m["span"] for m in metas if m["span"][0] is not None]
+        if spans:
+            bits = [f"{self.root}/applied/{n}" for n, m in zip(gone, metas) if m["span"][0] is not None]
+            if before["spans"]:
+                bits.append(f"{self.root}/applied/0")
+            merged = (self.spark.read.schema(_APPLIED).parquet(*bits)
+                      .groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits")))
+            merged = self.store.saved(merged, f"applied/{uuid.uuid4().hex}")
+            merged.write.mode("overwrite").parquet(f"{self.root}/applied/0")
+        spans += before["spans"]
+        self.store.write_json(f"{self.root}/log/upto-{gone[-1]:09d}.json", {
+            "upto": gone[-1], "keys": before["keys"] + [m["key"] for m in metas if m["key"]],
+            "spans": [[min(s[0] for s in spans), max(s[1] for s in spans)]] if spans else []})
+        return sum(self.store.remove(self._seg_path(n)) for n in gone)
 
     def drop(self) -> None:
         """Drop the rollup, its data and its views; its name is free again."""
-        self._published = False
         _drop_generation(self.store, self.root)
 
     def table_columns(self) -> DataFrame:
@@ -649,8 +640,8 @@ class Rollup:
             rows, "level string, position int, column_name string, data_type string")
 
 
-def _view_name(rollup: str, level: str) -> str:
-    return f"{rollup}_{level}"
+def _view_name(spec: RollupSpec, level: str) -> str:
+    return f"{spec.name}_{level}" if len(spec.levels) > 1 else spec.name
 
 
 def live_rollups(store: Store) -> list[str]:
@@ -662,13 +653,12 @@ def live_rollups(store: Store) -> list[str]:
 def _drop_generation(store: Store, root: str) -> None:
     """Mark a rollup's folder as dropped; delete its views and the data that this process wrote."""
     store.write_text(f"{root}/_DROPPED", "")
-    name = root.split("/")[-2]
-    for level in store.list_names(f"{root}/mat"):
-        store.spark.catalog.dropTempView(_view_name(name, level))
-    for part in ("queue", "mat"):
-        for name in store.list_names(f"{root}/{part}"):
-            store.remove(f"{root}/{part}/{name}")
-        store.remove(f"{root}/{part}")
+    if store.exists(f"{root}/views.json"):
+        for name in store.read_json(f"{root}/views.json"):
+            store.spark.sql(f"DROP VIEW IF EXISTS `{name}`")
+    for name in store.list_names(root):
+        if name not in ("_DROPPED", "schema.json", "spec.json"):
+            store.remove(f"{root}/{name}")
 
 
 def reset(spark: SparkSession, store: Store) -> list[str]:

@@ -1,11 +1,10 @@
 """Where rollup and table state lives, and the file system calls it needs.
 
-State is ordinary Spark output written once and never edited.  A directory
-counts only once Spark's ``_SUCCESS`` marker is in it, so a half-written
-directory left by a lost job is ignored.  The root comes from the session's
-``spark.checkpoint.dir`` (a folder every executor can reach); in local mode,
-when that is unset, a fresh temporary folder is used.  Only paths created by
-this process are ever deleted.
+State is ordinary Parquet tables: folders that a job writes once and then moves into
+place, and tables of which Spark replaces whole partitions (:func:`replace_partitions`).
+The root comes from the session's ``spark.checkpoint.dir`` (a folder every executor can
+reach); in local mode, when that is unset, a fresh temporary folder is used.  Only paths
+created by this process are ever deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 # Paths created by this process; the only ones :meth:`Store.remove` may delete.
 _CREATED: set[str] = set()
@@ -34,6 +33,24 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def replace_partitions(rows: DataFrame, path: str, by: str) -> None:
+    """Write ``rows`` in place of the partitions of the table at ``path`` that they fall into.
+
+    The others are not touched.  ``rows`` may come from the same table: new files are put
+    in place once all are written.  A partition has few files, a large one several.
+    """
+    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(path))
+
+
+def observed(metrics: Observation) -> dict:
+    """The metrics of a write; none if there was nothing to write, as an empty input is folded away with them."""
+    try:
+        return metrics.get
+    except Exception:
+        return {}
+
+
 class Store:
     """A folder of state with Hadoop file system helpers."""
 
@@ -108,6 +125,14 @@ class Store:
     def read_json(self, path: str):
         return json.loads(self.read_text(path))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a folder that this process wrote its final name, in one step."""
+        fs, p = self._fs(source)
+        if not fs.rename(p, self._Path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+        _CREATED.discard(source)
+        _CREATED.add(target)
+
     def saved(self, frame: DataFrame, name: str) -> DataFrame:
         """Write ``frame`` under ``name`` and read it back, so that its work is done once."""
         path = self.path(name)

@@ -14,6 +14,7 @@ null.  One bad line rejects its whole file; other files still load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import zlib
 from typing import Iterator
 
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbucket.functions.time import ntz_literal
+from rollbucket.plans.store import Store
+from rollbucket.sources.events import EventTable
 
 # The JSON escape for the NUL character, as the six characters backslash, u, 0, 0, 0, 0.
 NUL_ESCAPE = "\\u0000"
@@ -81,16 +84,15 @@ def archive_manifest(spark: SparkSession, listing: DataFrame, start, end) -> Dat
             .select("hour", "file_name", F.coalesce("_present", F.lit(False)).alias("present")))
 
 
-def list_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's file listing: ``path, file_name, size_bytes, modified_at`` (contents not read)."""
-    files = (spark.read.format("binaryFile").load(folder)
-             .select("path", "length", "modificationTime"))
-    return files.select(
-        "path",
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly files of a folder as ``file_name`` and ``content``; other and empty files are passed over."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.json.gz").load(folder)
+            .select("_metadata.file_name", "content"))
+
+
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` of everything in a folder, empty files included."""
+    return spark.createDataFrame([(n,) for n in Store(spark, folder).list_names(folder)], "file_name string")
 
 
 # ----------------------------------------------------------------- reading files
@@ -164,18 +166,6 @@ def unpack_archive(files: DataFrame) -> DataFrame:
             .mapInArrow(unpack, "file_name string, line_no bigint, line string, fault string"))
 
 
-def rejected_files(unpacked: DataFrame) -> DataFrame:
-    """Files of :func:`unpack_archive` that must not load, with the first ``reason`` found.
-
-    A broken gzip stream comes before a bad line, and bad lines count from the top.
-    """
-    checked = with_checks(unpacked.where("fault IS NULL")).where("reason IS NOT NULL")
-    faults = (unpacked.where("fault IS NOT NULL").select("file_name", F.lit(0).cast("bigint").alias("line_no"),
-                                                         F.col("fault").alias("reason"))
-              .unionByName(checked.select("file_name", "line_no", "reason")))
-    return faults.groupBy("file_name").agg(F.min_by("reason", "line_no").alias("reason"))
-
-
 # ----------------------------------------------------------------- line checks
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the JSON parser accept a key given twice, keeping the last value."""
@@ -192,22 +182,22 @@ def nul_line_filter(lines: DataFrame) -> DataFrame:
     return lines.where(~has_nul(F.col("line")))
 
 
-_LINE_END = "~end~"
-
-
 def _parsed_line(line: Column) -> Column:
     """The parsed line; NULL unless the whole line is exactly one JSON object.
 
     The parser stops after the first value it finds.  So the line is parsed as the first
     element of an array whose second is a marker: text after the object moves the marker.
+    The marker is a hash of the line, so no line can hold its own.
     """
+    end = F.md5(line)
+
     def object_only(both: Column) -> Column:
         first = F.try_variant_get(both, "$[0]", "variant")
-        whole = ((F.try_variant_get(both, "$[1]", "string") == _LINE_END)
+        whole = ((F.try_variant_get(both, "$[1]", "string") == end)
                  & F.schema_of_variant(F.try_variant_get(both, "$[2]", "variant")).isNull())
         return F.when(whole & F.startswith(F.schema_of_variant(first), F.lit("OBJECT")), first)
 
-    text = F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]'))
+    text = F.concat(F.lit("["), line, F.lit(',"'), end, F.lit('"]'))
     return F.transform(F.array(F.try_parse_json(text)), object_only)[0]
 
 
@@ -321,31 +311,6 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
             .withColumn("accepted", F.col("bad_lines") == 0))
 
 
-# Files per day in the archive; bounds the size of per-file tables for a date range.
-FILES_PER_DAY = 24
-# Per-file tables up to this many rows are broadcast to the line scan.
-BROADCAST_FILE_ROWS = 2_000_000
-
-
-def accepted_lines(lines: DataFrame, start=None, end=None) -> DataFrame:
-    """Good lines of files (in the date range, if given) whose every non-NUL line is good.
-
-    The rejected files are found by one aggregation and removed by an anti join.
-    With a date range their number is bounded by the hours in it, so the small
-    side is broadcast and the lines are never shuffled.
-    """
-    if start is not None:
-        lines = lines.where(file_in_range(F.col("file_name"), start, end))
-    checked = with_checks(lines)
-    bad = (checked.where(F.col("reason").isNotNull()).select("file_name").distinct())
-    if start is not None:
-        hours = max((_to_date(end) - _to_date(start)).days + 1, 0) * FILES_PER_DAY
-        if hours <= BROADCAST_FILE_ROWS:
-            bad = F.broadcast(bad)
-    good = checked.where(~F.col("_nul") & F.col("reason").isNull())
-    return good.join(bad, "file_name", "left_anti")
-
-
 def with_surrogate_ids(rows: DataFrame, after: int) -> DataFrame:
     """Give every row a unique id above ``after``: neither dense nor in event order.
 
@@ -355,52 +320,80 @@ def with_surrogate_ids(rows: DataFrame, after: int) -> DataFrame:
     return rows.withColumn("id", F.lit(after + 1) + F.monotonically_increasing_id())
 
 
-def load_lines(lines: DataFrame, start, end, after_id: int) -> DataFrame:
-    """Typed rows with new ids for the accepted lines of the range, lineage kept."""
-    good = accepted_lines(lines, start, end)
-    typed = good.select("file_name", "line_no", *typed_columns(F.col("_v")))
-    return with_surrogate_ids(typed, after_id)
+# ----------------------------------------------------------------- loading
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line parsed once: ``skipped`` (holds the NUL escape), the ``reason`` it is bad, and its typed columns.
+
+    ``lines`` may come from :func:`unpack_archive`; a broken file's ``fault`` is the reason then.
+    Write the result before using it more than once.
+    """
+    checked = with_checks(lines)
+    fault = F.col("fault") if "fault" in lines.columns else F.lit(None)
+    return checked.select("file_name", "line_no", F.coalesce("_nul", F.lit(False)).alias("skipped"),
+                          F.coalesce(fault, "reason").alias("reason"), *typed_columns(F.col("_v")))
 
 
-def load_report(spark: SparkSession, lines: DataFrame, listing: DataFrame, start, end,
-                seconds: float) -> DataFrame:
-    """Per hour of the range: file, status (``loaded``, ``rejected``, ``missing``) and counts.
+def file_results(parsed: DataFrame) -> DataFrame:
+    """Per file of :func:`parsed_lines`: ``lines``, ``skipped`` and ``bad_lines``, and the first ``reason`` to reject it.
 
-    A file is present if the listing names it exactly or it has lines.
-    ``seconds`` is the wall time of the load job that read the files.
+    A broken gzip stream comes before a bad line, and bad lines count from the top.
     """
-    manifest = archive_manifest(spark, listing, start, end)
-    verdicts = file_verdicts(lines.where(file_in_range(F.col("file_name"), start, end)))
-    j = manifest.join(verdicts, "file_name", "left")
-    present = F.col("present") | F.col("lines").isNotNull()
-    status = (F.when(~present, F.lit("missing"))
-              .when(F.coalesce(F.col("bad_lines"), F.lit(0)) > 0, F.lit("rejected"))
-              .otherwise(F.lit("loaded")))
-    lines_n = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
-    skipped = F.coalesce(F.col("skipped"), F.lit(0)).cast("bigint")
-    return j.select(
-        "file_name", "hour", status.alias("status"), lines_n.alias("lines"),
-        skipped.alias("skipped"),
-        F.when(status == "loaded", lines_n - skipped).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.lit(float(seconds)).alias("seconds"),
-    )
+    bad = F.col("reason").isNotNull()
+    return parsed.groupBy("file_name").agg(
+        F.count("line_no").alias("lines"), F.count_if("skipped").alias("skipped"),
+        F.count_if(bad & F.col("line_no").isNotNull()).alias("bad_lines"),
+        F.min_by("reason", F.when(bad, F.coalesce("line_no", F.lit(-1)))).alias("reason"))
+
+
+def load_archive(events: EventTable, lines: DataFrame, start=None, end=None, key: str | None = None,
+                 present: DataFrame | None = None) -> tuple[int | None, DataFrame]:
+    """Load archive lines into the event table, each file whole or not at all, and report on every file.
+
+    Returns the number of the append and the report: ``file_name``, ``status`` (``loaded``,
+    ``rejected``, or ``missing`` for an hour of the range without a file), ``reason``, and the
+    counts ``lines``, ``skipped`` and ``rows_loaded``.  Files that an earlier load took are left
+    alone and reported as ``known``.  With ``start`` and ``end`` (days, both included) other
+    files are ignored.  ``present`` names files that exist, as those without any line are known
+    by their name only; an empty file loads.  Each line is parsed once.
+    """
+    store, spark = events.store, events.spark
+    if start is not None:
+        lines = lines.where(file_in_range(F.col("file_name"), start, end))
+    known = events.loaded_files()
+    parsed = store.saved(parsed_lines(lines.join(known, "file_name", "left_anti")), f"parsed/{uuid.uuid4().hex}")
+    files = store.saved(file_results(parsed), f"file-results/{uuid.uuid4().hex}")
+    names = files.select("file_name") if present is None else files.select("file_name").unionByName(
+        present.select("file_name"))
+    names = names.unionByName(known).distinct()
+    found = names.join(files, "file_name", "left").join(known.withColumn("_known", F.lit(True)), "file_name", "left")
+    if start is not None:
+        hours = hour_range(spark, start, end).select(archive_file_name(F.col("hour")).alias("file_name"), "hour")
+        found = hours.join(found.withColumn("_there", F.lit(True)), "file_name", "left")
+    else:
+        found = found.withColumn("_there", F.lit(True))
+    status = (F.when(F.col("_there").isNull(), "missing").when(F.col("_known"), "known")
+              .when(F.col("reason").isNotNull(), "rejected").otherwise("loaded"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    report = found.select(
+        "file_name", *(["hour"] if start is not None else []), status.alias("status"), "reason",
+        count("lines").alias("lines"), count("skipped").alias("skipped"),
+        F.when(status == "loaded", count("lines") - count("skipped")).otherwise(F.lit(0)).alias("rows_loaded"))
+    report = store.saved(report, f"load-report/{uuid.uuid4().hex}")
+    good = (parsed.where("NOT skipped").join(files.where("reason IS NOT NULL"), "file_name", "left_anti")
+            .drop("skipped", "reason"))
+    part = events.append(with_surrogate_ids(good, events.max_id()), key=key,
+                         files=report.where("status = 'loaded'"))
+    return part, report
 
 
 def load_totals(report: DataFrame, seconds: float) -> DataFrame:
-    """One summary row of a load report."""
-    loaded = F.col("status") == "loaded"
-    rejected = F.col("status") == "rejected"
+    """One summary row of a load report that took ``seconds``."""
+    status = lambda name: F.col("status") == name
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     agg = report.agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.count_if(loaded).alias("files_loaded"),
-        F.count_if(rejected).alias("files_rejected"),
-        F.count_if(F.col("status") == "missing").alias("files_missing"),
-        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.sum("skipped"), F.lit(0)).cast("bigint").alias("lines_skipped"),
-        F.coalesce(F.sum(F.when(rejected, F.col("lines") - F.col("skipped"))), F.lit(0))
-        .cast("bigint").alias("lines_rejected"),
-    )
-    secs = F.lit(float(seconds))
-    return agg.select("*", secs.alias("seconds"),
-                      F.when(secs > 0, F.col("rows_loaded") / secs).otherwise(F.lit(None))
-                      .cast("double").alias("rows_per_second"))
+        F.count("*").alias("hours"), F.count_if(status("loaded")).alias("files_loaded"),
+        F.count_if(status("rejected")).alias("files_rejected"), F.count_if(status("missing")).alias("files_missing"),
+        total("rows_loaded").alias("rows_loaded"), total("skipped").alias("lines_skipped"),
+        total(F.when(status("rejected"), F.col("lines") - F.col("skipped"))).alias("lines_rejected"))
+    rate = F.col("rows_loaded") / seconds if seconds else F.lit(None).cast("double")
+    return agg.select("*", F.lit(float(seconds)).alias("seconds"), rate.alias("rows_per_second"))

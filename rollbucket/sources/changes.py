@@ -99,58 +99,35 @@ def signed_images(changes: DataFrame) -> DataFrame:
         "_d.img.*")
 
 
-# Touched-id sets up to this many rows are broadcast to the table scan.
-BROADCAST_IDS = 5_000_000
+def row_changes(changes: DataFrame, *carry: Column | str) -> DataFrame:
+    """What each accepted change makes of each row it names: ``_id``, ``_gone`` and ``_row``.
+
+    An update may change a row's id; then the row of the old id is gone, as after a
+    deletion, and ``_row`` is its last image.  Columns given by ``carry`` are kept.
+    """
+    op, old, new = F.col("op"), F.col("before"), F.col("after")
+    gone = F.struct(old["id"].alias("_id"), F.lit(True).alias("_gone"), old.alias("_row"))
+    there = F.struct(new["id"].alias("_id"), F.lit(False).alias("_gone"), new.alias("_row"))
+    rows = (F.when(op == "DELETE", F.array(gone))
+            .when((op == "UPDATE") & ~old["id"].eqNullSafe(new["id"]), F.array(gone, there))
+            .otherwise(F.array(there)))
+    return changes.select(*carry, F.inline(rows))
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
-    """Per row id, the accepted change with the highest ``lsn``: ``_id`` and ``_last``."""
-    rid = F.coalesce(F.col("after.id"), F.col("before.id"))
-    return (changes.groupBy(rid.alias("_id"))
-            .agg(F.max_by(F.struct(F.col("op").alias("op"), F.col("after").alias("after"),
-                                   F.col("lsn").alias("lsn"), F.col("batch_id").alias("batch_id")),
-                          F.col("lsn")).alias("_last")))
-
-
-def reconciled_images(current: DataFrame, changes: DataFrame,
-                      id_bound: int | None = None) -> DataFrame:
-    """Signed rows that turn ``current`` into ``current`` with ``changes`` applied.
-
-    Unlike :func:`signed_images` this does not trust the feed's before images:
-    for every touched id the rows ``current`` really holds are retracted and the
-    last image is added (unless the last change deletes the row).  Every image of
-    the feed is also emitted with sign 0, so each group a row passed through
-    exists in the rollup (with no rows if none stayed).  ``current``
-    is read once, semi-joined with the touched ids; when ``id_bound`` (an upper
-    bound on the number of changes) is small enough the ids are broadcast, so
-    the table is not shuffled.  Same output columns as :func:`signed_images`.
-    """
-    last = last_changes(changes)
-    touched = last.select(F.col("_id").alias("id"))
-    if id_bound is not None and id_bound <= BROADCAST_IDS:
-        touched = F.broadcast(touched)
-    prior = current.join(touched, "id", "left_semi")
-    cols = current.columns
-    retract = prior.select(F.lit(None).cast("bigint").alias("lsn"), F.lit(None).cast("bigint").alias("batch_id"),
-                           F.lit("before").alias("side"), F.lit(-1).cast("bigint").alias("_sign"), *cols)
-    add = (last.where(F.col("_last.op") != "DELETE")
-           .select(F.col("_last.lsn").alias("lsn"), F.col("_last.batch_id").alias("batch_id"),
-                   F.lit("after").alias("side"), F.lit(1).cast("bigint").alias("_sign"),
-                   *[F.col(f"_last.after.{c}").alias(c) for c in cols]))
-    touch = signed_images(changes).withColumn("_sign", F.lit(0).cast("bigint"))
-    # Rows derived from ``changes`` come first: a union keeps the session of its
-    # first input, and a micro-batch's metrics are reported to the batch's session.
-    return add.select(*retract.columns).unionByName(retract).unionByName(touch.select(*retract.columns))
+    """Per row id, what the accepted change with the highest ``lsn`` left: ``_id`` and ``_last``."""
+    return (row_changes(changes, "lsn", "batch_id").groupBy("_id")
+            .agg(F.max_by(F.struct("_gone", "_row", "lsn", "batch_id"), F.col("lsn")).alias("_last")))
 
 
 def final_rows(table: DataFrame, feed: DataFrame) -> DataFrame:
     """The table with every accepted change applied in ``lsn`` order.
 
-    Per row id only the change with the highest ``lsn`` matters: its ``after``
-    image for INSERT or UPDATE, removal for DELETE.  The last change per id is a
-    partial aggregate; untouched rows are kept by an anti join on id.
+    Per row id only the change with the highest ``lsn`` matters: what it left of the row,
+    if anything.  The last change per id is a partial aggregate; untouched rows are kept
+    by an anti join on id.
     """
     last = last_changes(accepted_changes(feed))
     kept = table.join(last.select(F.col("_id").alias("id")), "id", "left_anti")
-    changed = last.where(F.col("_last.op") != "DELETE").select("_last.after.*")
+    changed = last.where(~F.col("_last._gone")).select("_last._row.*")
     return kept.unionByName(changed.select(*table.columns))

@@ -1,22 +1,20 @@
-"""The typed event table, kept as a base table plus committed append parts.
+"""The typed event table: Parquet partitioned by the day of each event.
 
-An existing table (for example a Parquet folder loaded earlier) is used as the
-read-only base and never rewritten.  Appends add committed part directories;
-a merge of the change feed writes a full new generation that later reads start
-from.  Appended parts keep the archive lineage columns ``file_name`` and
-``line_no`` next to the nine event columns.
+An existing table (for example a Parquet folder loaded earlier) is used as the read-only
+base.  Appends add files to the days that they have events of.  The first merge or removal
+takes the base in; from then on each rewrites only the days that it touches.  Appended
+rows keep the archive lineage columns ``file_name`` and ``line_no`` next to the nine event
+columns.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbucket.plans.store import Store
-from rollbucket.sources.changes import final_rows
+from rollbucket.plans.store import Store, observed, replace_partitions
+from rollbucket.sources.changes import accepted_changes, last_changes
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), False),
@@ -36,9 +34,6 @@ LINEAGE_SCHEMA = T.StructType([
     *EVENT_SCHEMA.fields,
 ])
 
-_PART = re.compile(r"^p(\d{9})\.json$")
-
-
 def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
@@ -50,13 +45,23 @@ def repeated_events(events: DataFrame) -> DataFrame:
     return events.join(first, "github_id").where("id > _first").select(*events.columns)
 
 
+_DAY = "_day"
+_STORED = T.StructType([*nullable(LINEAGE_SCHEMA).fields, T.StructField("_part", T.LongType()),
+                        T.StructField(_DAY, T.StringType())])
+
+
 class EventTable:
-    """The event table: one writer, any number of readers."""
+    """The event table: one writer, any number of readers.
+
+    A small record is kept of every write, by which a repeated one is known.  ``_part`` is the
+    number of the append that a row came with, 0 for others.
+    """
 
     def __init__(self, spark: SparkSession, store: Store, name: str = "events"):
         self.spark = spark
         self.store = store
         self.root = store.path("tables", name)
+        self._highest: int | None = None
 
     @classmethod
     def create_if_absent(cls, spark: SparkSession, store: Store, base: str | None = None,
@@ -67,120 +72,145 @@ class EventTable:
         """
         table = cls(spark, store, name)
         if not store.exists(f"{table.root}/table.json"):
-            store.mkdirs(table.root)
+            for folder in ("rows", "files", "log"):
+                store.mkdirs(f"{table.root}/{folder}")
             keep = base if base and store.exists(base) else None
             store.write_json(f"{table.root}/table.json", {"base": keep})
         return table
 
-    def _info(self) -> dict:
-        return self.store.read_json(f"{self.root}/table.json")
-
-    def parts(self) -> list[tuple[int, dict]]:
-        out = []
-        for name in self.store.list_names(self.root):
-            m = _PART.match(name)
-            if m:
-                n = int(m.group(1))
-                if self.store.committed(f"{self.root}/p{n:09d}"):
-                    out.append((n, self.store.read_json(f"{self.root}/{name}")))
-        return sorted(out, key=lambda x: x[0])
-
-    def _live_parts(self) -> tuple[bool, list[int]]:
-        """Whether reads start at the base, and the part numbers to read."""
-        parts = self.parts()
-        fulls = [n for n, meta in parts if meta.get("full")]
-        start = fulls[-1] if fulls else 0
-        return (not fulls), [n for n, _ in parts if n >= start]
-
-    def read(self) -> DataFrame:
-        """Every row of the table, with the nine event columns."""
-        with_base, nums = self._live_parts()
-        frames = []
-        base = self._info().get("base")
-        if with_base and base:
-            frames.append(self.spark.read.parquet(base).select(*EVENT_COLUMNS))
-        if nums:
-            frames.append(self._appended(nums).select(*EVENT_COLUMNS))
-        if not frames:
-            return self.spark.createDataFrame([], nullable(EVENT_SCHEMA))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def appended(self) -> DataFrame:
-        """Rows added by appends, with their archive lineage columns."""
-        _, nums = self._live_parts()
-        return self._appended([n for n, meta in self.parts() if n in nums and not meta.get("full")])
-
-    def _appended(self, nums: list[int]) -> DataFrame:
-        """Rows of some parts, but for those of files rejected by then or later."""
-        if not nums:
-            return self.spark.createDataFrame([], nullable(LINEAGE_SCHEMA))
-        rows = self.spark.read.schema(nullable(LINEAGE_SCHEMA)).parquet(*[f"{self.root}/p{n:09d}" for n in nums])
-        rejected = self.rejected()
-        return rows if rejected is None else rows.join(rejected, "file_name", "left_anti").select(*rows.columns)
-
-    def rejected(self) -> DataFrame | None:
-        """Names of the files rejected by appends; None if no append looked for any."""
-        paths = [f"{self.root}/p{n:09d}.rejected" for n, meta in self.parts() if meta.get("rejected")]
-        return self.spark.read.schema("file_name string").parquet(*paths).distinct() if paths else None
+    # ------------------------------------------------------------------ records
+    def _log(self) -> dict[int, dict | None]:
+        """The record of each write by its number; None if it was begun but lost."""
+        names = self.store.list_names(f"{self.root}/log")
+        done = {int(n[:9]): self.store.read_json(f"{self.root}/log/{n}") for n in names if n.endswith(".json")}
+        return {int(n[:9]): done.get(int(n[:9])) for n in names}
+
+    def _begin(self, log: dict) -> int:
+        number = max(log, default=0) + 1
+        self.store.write_text(f"{self.root}/log/{number:09d}.begun", "")
+        return number
+
+    def _done(self, number: int, **record) -> None:
+        self.store.write_json(f"{self.root}/log/{number:09d}.json", record)
+
+    @staticmethod
+    def _has(log: dict, key: str | None) -> bool:
+        return key is not None and any(record and record["key"] == key for record in log.values())
+
+    def _base(self, log: dict) -> str | None:
+        """The base table, as long as it has not been taken in."""
+        taken = any(record and record.get("taken") for record in log.values())
+        return None if taken else self.store.read_json(f"{self.root}/table.json")["base"]
+
+    # ------------------------------------------------------------------ reads
+    def _rows(self, log: dict) -> DataFrame:
+        rows = self.spark.read.schema(_STORED).parquet(f"{self.root}/rows").where("id IS NOT NULL")
+        lost = [number for number, record in log.items() if record is None]
+        return rows.where(~F.col("_part").isin(lost)) if lost else rows
+
+    def _everything(self, log: dict) -> DataFrame:
+        rows, base = self._rows(log), self._base(log)
+        if not base:
+            return rows
+        old = self.spark.read.parquet(base).select(*EVENT_COLUMNS).withColumns({
+            "_part": F.lit(0).cast("bigint"), _DAY: _day_of("created_at")})
+        return old.unionByName(rows, allowMissingColumns=True)
+
+    def read(self, start: str | None = None, end: str | None = None) -> DataFrame:
+        """The table's rows with the nine event columns, all or those of the days from ``start`` to ``end``.
+
+        Only the files of those days are opened.
+        """
+        rows = self._everything(self._log())
+        for bound, keep in ((start, F.col(_DAY) >= start), (end, F.col(_DAY) <= end)):
+            rows = rows if bound is None else rows.where(keep)
+        return rows.select(*EVENT_COLUMNS)
+
+    def appended(self, part: int | None = None) -> DataFrame:
+        """Rows added by appends, or by the one numbered ``part``, with their archive lineage."""
+        rows = self._rows(self._log()).where("_part > 0" if part is None else f"_part = {part}")
+        return rows.select(*LINEAGE_SCHEMA.fieldNames())
+
+    def loaded_files(self) -> DataFrame:
+        """Names of the archive files that appends have loaded, those without any event included."""
+        parts = [f"{self.root}/files/{n}" for n, record in self._log().items() if record and record.get("files")]
+        if not parts:
+            return self.spark.createDataFrame([], "file_name string")
+        return self.spark.read.schema("file_name string").parquet(*parts)
 
     def max_id(self) -> int:
-        """Highest id in the table (0 when empty); one column is scanned."""
-        row = self.read().agg(F.max("id").alias("m")).first()
-        return int(row["m"]) if row and row["m"] is not None else 0
-
-    def _next_part(self) -> int:
-        used = [int(n[1:10]) for n in self.store.list_names(self.root)
-                if n.startswith("p") and n[1:10].isdigit()]
-        return max(used) + 1 if used else 1
-
-    def append(self, rows: DataFrame, key: str | None = None, rejected: DataFrame | None = None) -> int | None:
-        """Append rows (event columns, optionally with lineage) as one committed part.
-
-        Duplicates are not removed.  A part whose ``key`` is already committed is
-        not written again, so replaying an append is harmless.  Rows of files named in
-        ``rejected`` are hidden from now on, whichever append added them.
+        """Highest id ever used.  Each append records it; only before the first is the table asked."""
+        known = [record["max_id"] for record in self._log().values() if record and record.get("max_id")]
+        if not known and self._highest is None:
+            self._highest = self.read().agg(F.max("id")).first()[0] or 0
+        return max(known, default=self._highest)
+
+    # ------------------------------------------------------------------ writes
+    def append(self, rows: DataFrame, key: str | None = None, files: DataFrame | None = None) -> int | None:
+        """Append rows (event columns, optionally with lineage); returns the number of the append.
+
+        Duplicates are not removed.  An append whose ``key`` is known is not written again, so
+        replaying it is harmless, and rows of one that was lost half-way are never read.
+        ``files`` names the archive files loaded by it.
         """
-        if key is not None and any(meta.get("key") == key for _, meta in self.parts()):
+        log = self._log()
+        if self._has(log, key):
             return None
-        for c in ("file_name", "line_no"):
-            if c not in rows.columns:
-                rows = rows.withColumn(c, F.lit(None).cast(LINEAGE_SCHEMA[c].dataType))
-        n = self._next_part()
-        path = f"{self.root}/p{n:09d}"
-        self.store.created(path)
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in LINEAGE_SCHEMA.fields]).write.parquet(path)
-        if rejected is not None:
-            self.store.created(path + ".rejected")
-            rejected.select("file_name").distinct().write.parquet(path + ".rejected")
-        self.store.write_json(path + ".json", {"key": key, "full": False, "rejected": rejected is not None})
-        return n
+        highest, number = self.max_id(), self._begin(log)
+        seen = Observation(f"append_{number}")
+        rows = rows.observe(seen, F.max("id").alias("max_id"))
+        missing = [f for f in LINEAGE_SCHEMA.fields if f.name not in rows.columns]
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}) if missing else rows
+        (rows.select(*[F.col(f.name).cast(f.dataType) for f in LINEAGE_SCHEMA.fields],
+                     F.lit(number).cast("bigint").alias("_part"), _day_of("created_at").alias(_DAY))
+         .hint("rebalance", _DAY).write.mode("append").partitionBy(_DAY).parquet(f"{self.root}/rows"))
+        if files is not None:
+            files.select("file_name").distinct().write.parquet(f"{self.root}/files/{number}")
+        self._done(number, key=key, files=files is not None, max_id=max(highest, observed(seen).get("max_id") or 0))
+        return number
 
     def merge(self, feed: DataFrame, key: str | None = None, only: Column | None = None) -> int | None:
         """Apply the change feed: insert, replace and remove rows, each change once.
 
-        Writes the merged table as a new full generation; refused changes
-        (``TRUNCATE``, unknown ops, missing images) are not applied.  Given ``only``,
-        rows for which it does not hold have expired and are left out.
+        Refused changes (``TRUNCATE``, unknown ops, missing images) are not applied.  Given
+        ``only``, rows for which it does not hold have expired and are left out; all days are
+        then written again, otherwise those that hold a changed row before or after.
         """
-        merged = final_rows(self.read(), feed)
-        return self._replace(merged if only is None else merged.where(only), key)
-
-    def remove(self, ids: DataFrame, key: str | None = None) -> int | None:
-        """Write the table without the rows whose ``id`` is in ``ids``, as a new full generation."""
-        return self._replace(self.read().join(ids, "id", "left_anti"), key)
-
-    def _replace(self, merged: DataFrame, key: str | None) -> int | None:
-        if key is not None and any(meta.get("key") == key for _, meta in self.parts()):
+        last = last_changes(accepted_changes(feed))
+        changed = last.where(~F.col("_last._gone")).select("_last._row.*").withColumns({
+            "_part": F.lit(0).cast("bigint"), _DAY: _day_of("created_at")})
+        return self._rewrite(last.select(F.col("_id").alias("id")), key, changed, only)
+
+    def remove(self, rows: DataFrame, key: str | None = None) -> int | None:
+        """Remove the rows that match ``rows`` in all its columns, such as ``id`` or ``file_name``."""
+        return self._rewrite(rows, key)
+
+    def _rewrite(self, out: DataFrame, key: str | None, new: DataFrame | None = None,
+                 only: Column | None = None) -> int | None:
+        log = self._log()
+        if self._has(log, key):
             return None
-        n = self._next_part()
-        path = f"{self.root}/p{n:09d}"
-        self.store.created(path)
-        (merged.withColumn("file_name", F.lit(None).cast("string"))
-         .withColumn("line_no", F.lit(None).cast("bigint"))
-         .select(*[F.col(f.name).cast(f.dataType) for f in LINEAGE_SCHEMA.fields])
-         .write.parquet(path))
-        self.store.write_json(path + ".json", {"key": key, "full": True})
-        return n
+        rows, taken = self._everything(log), self._base(log) is None
+        days = self.store.list_names(f"{self.root}/rows")
+        days = [d.partition("=")[2] for d in days if d.startswith(_DAY)]
+        if taken and only is None:
+            touched = rows.join(out, out.columns, "left_semi").select(_DAY)
+            touched = touched if new is None else touched.unionByName(new.select(_DAY))
+            days = [r[0] for r in touched.distinct().collect()]  # at most one row a calendar day
+            rows = rows.where(F.col(_DAY).isin(days))
+        highest, number = self.max_id(), self._begin(log)
+        seen = Observation(f"rewrite_{number}")
+        kept = rows.join(out, out.columns, "left_anti").select(*rows.columns)
+        kept = kept if new is None else kept.unionByName(new, allowMissingColumns=True)
+        kept = kept.observe(seen, F.max("id").alias("max_id"))
+        kept = kept if only is None else kept.where(only)
+        # A day is replaced by what is written to it, so one that loses all its rows gets an empty one.
+        blank = self.spark.createDataFrame([(d,) for d in days], f"{_DAY} string")
+        replace_partitions(kept.unionByName(blank, allowMissingColumns=True).select(*_STORED.fieldNames()),
+                           f"{self.root}/rows", _DAY)
+        self._done(number, key=key, taken=True, max_id=max(highest, observed(seen).get("max_id") or 0))
+        return number
+
+
+def _day_of(created_at: str) -> Column:
+    return F.col(created_at).cast("date").cast("string")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbucket.plans.counted import CountedRows
 from rollbucket.plans.rollup import DEFAULT_FLUSH_THRESHOLD, Rollup
-from rollbucket.plans.store import Store
 from rollbucket.sources import archive
-from rollbucket.sources.changes import accepted_changes, final_rows
+from rollbucket.sources.arrivals import Arrivals
 from rollbucket.sources.events import EVENT_SCHEMA, EventTable, nullable
 
 CHANGE_FEED_SCHEMA = T.StructType([
@@ -60,7 +60,7 @@ def change_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def maintain(stream: DataFrame, rollups: list[Rollup], checkpoint: str, name: str,
              policy: FlushPolicy | None = None, available_now: bool = True,
-             base: DataFrame | None = None, store: Store | None = None) -> StreamingQuery:
+             base: DataFrame | None = None) -> StreamingQuery:
     """Apply every micro-batch of a change stream to each rollup.
 
     ``name`` identifies the stream in the segment keys; use the same name and
@@ -68,45 +68,22 @@ def maintain(stream: DataFrame, rollups: list[Rollup], checkpoint: str, name: st
     file present at start has been applied.
 
     By default the feed's before images say what a change retracts.  Given
-    ``base`` (the source table when the rollups were created) and ``store``,
-    every micro-batch is instead reconciled against ``base`` with all earlier
-    micro-batches applied: the accepted changes of each batch are kept in a
-    narrow ledger, and batch ``e`` reads only the ledger parts below ``e``, so
-    a replay sees the same state.
+    ``base``, the source when the rollups were created, what each rollup counted for a row is
+    retracted instead.  ``base`` is read once, before the first micro-batch; from then on
+    a narrow table of what was counted answers for it.
     """
     policy = policy or FlushPolicy()
-    ledger = None
-    if base is not None:
-        if store is None:
-            raise ValueError("reconciling against a base table needs a store for the ledger")
-        ledger = store.path("ledgers", name)
-        store.mkdirs(ledger)
-
-    def state_before(epoch: int) -> DataFrame | None:
-        if ledger is None:
-            return None
-        parts = [f"{ledger}/{n}" for n in store.list_names(ledger)
-                 if n.startswith("e") and int(n[1:]) < epoch and store.committed(f"{ledger}/{n}")]
-        if not parts:
-            return base
-        return final_rows(base, stream.sparkSession.read.schema(CHANGE_FEED_SCHEMA).parquet(*parts))
+    counted = {rollup.root: CountedRows(rollup) for rollup in rollups} if base is not None else {}
+    for rows in counted.values():
+        rows.fill(base)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         key = f"{name}-{epoch}"
         batch = batch.persist()
         try:
-            current = state_before(epoch)
-            # The batch is cached, so its size is known for one cheap count: a proven
-            # bound on the touched ids, which lets them be broadcast to the table scan.
-            bound = batch.count() if current is not None else None
             for rollup in rollups:
-                rollup.apply(batch, key=key, current=current, id_bound=bound)
+                rollup.apply(batch, key=key, counted=counted.get(rollup.root))
                 policy.after_batch(rollup, key)
-            if ledger is not None:
-                done = f"{ledger}/e{epoch:09d}"
-                if not store.committed(done):
-                    store.created(done)
-                    accepted_changes(batch).select(*CHANGE_FEED_SCHEMA.fieldNames()).write.parquet(done)
         finally:
             batch.unpersist()
 
@@ -122,20 +99,27 @@ def ingest_archive_stream(lines: DataFrame, table: EventTable, checkpoint: str,
     """Load archive lines as they arrive into the event table, file by file.
 
     ``lines`` is a stream of ``(file_name, line_no, line)``, in which a file may be
-    spread over micro-batches.  Each becomes one committed part keyed by the batch id.
-    Lines already loaded are skipped, so a file seen again adds nothing, and a bad line
-    removes its whole file, whenever it arrives.
+    spread over micro-batches.  Lines that came before are skipped, so a file seen again adds
+    nothing, and a bad line removes its whole file, whenever it arrives.  A micro-batch looks up
+    its own files only.
     """
+    arrivals = Arrivals(table.store, f"{table.root}/arrivals")
+
     def load_batch(batch: DataFrame, epoch: int) -> None:
-        key = f"{name}-{epoch}"
-        if any(meta.get("key") == key for _, meta in table.parts()):
-            return
-        # The appended parts are the ledger of loaded lines: written in the same
-        # commit as the rows, so a line is recorded exactly when its row is.
-        loaded = table.appended().select("file_name", "line_no")
-        fresh = batch.join(loaded, ["file_name", "line_no"], "left_anti")
-        bad = archive.with_checks(batch).where("reason IS NOT NULL").select("file_name")
-        table.append(archive.load_lines(fresh, start, end, table.max_id()), key=key, rejected=bad)
+        batch = batch.where(archive.file_in_range(F.col("file_name"), start, end))
+        parsed = archive.parsed_lines(batch).persist()
+        try:
+            bad = parsed.where("reason IS NOT NULL").select("file_name").distinct()
+            out = bad.unionByName(arrivals.rejected(parsed))
+            good = arrivals.new_lines(parsed.where("NOT skipped")).join(out, "file_name", "left_anti")
+            table.append(archive.with_surrogate_ids(good.drop("skipped", "reason"), table.max_id()),
+                         key=f"{name}-{epoch}")
+            # Only after the append, so that a replay after a loss finds what it has to do.
+            if not bad.isEmpty():
+                table.remove(bad, key=f"{name}-{epoch}-rejected")
+            arrivals.note(parsed, bad)
+        finally:
+            parsed.unpersist()
 
     writer = (lines.writeStream.foreachBatch(load_batch)
               .option("checkpointLocation", checkpoint).queryName(name))

@@ -11,19 +11,17 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[*]")
+    # State goes under spark.checkpoint.dir, which can't be changed in a running session.
+    folder = tempfile.mkdtemp(prefix="rollbucket-test-")
+    session = (SparkSession.builder.master("local[*]")
                .appName("rollbucket-tests")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.session.timeZone", "UTC"))
-    session = builder.getOrCreate()
+               .config("spark.checkpoint.dir", folder)
+               .config("spark.sql.warehouse.dir", f"{folder}/warehouse")
+               .config("spark.sql.session.timeZone", "UTC").getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    # State goes under spark.checkpoint.dir; tests give a private folder when none is set.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="rollbucket-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

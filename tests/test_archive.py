@@ -10,7 +10,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rollbucket.plans.store import Store
 from rollbucket.sources import archive
+from rollbucket.sources.events import EventTable
 
 GOOD = '{"id": "%d", "type": "PushEvent", "public": true, "created_at": "2016-02-22T05:10:00Z", ' \
        '"repo": {"name": "a/x"}, "payload": {"distinct_size": 2}, "org": %s, "extra": 1}'
@@ -54,9 +56,28 @@ def test_a_bad_line_rejects_its_whole_file(spark):
     verdicts = {r["file_name"]: r["accepted"] for r in archive.file_verdicts(sample(spark)).collect()}
     assert verdicts == {"2016-02-22-5.json.gz": True, "2016-02-22-6.json.gz": False,
                         "2016-02-23-0.json.gz": True}
-    loaded = archive.accepted_lines(sample(spark), dt.date(2016, 2, 22), dt.date(2016, 2, 22))
-    assert sorted((r["file_name"], r["line_no"]) for r in loaded.collect()) == [
-        ("2016-02-22-5.json.gz", 1), ("2016-02-22-5.json.gz", 2)]
+
+
+def test_a_load_reports_each_hour_and_loads_each_file_once(spark):
+    events = EventTable.create_if_absent(spark, Store.fresh(spark, "test-load"))
+    present = spark.createDataFrame([("2016-02-22-7.json.gz",), ("2016-02-22-8.json.gz.tmp",)], "file_name string")
+    load = lambda lines: archive.load_archive(events, lines, dt.date(2016, 2, 22), dt.date(2016, 2, 22), present=present)
+    told = lambda report: {r.hour.hour: tuple(r)[2:] for r in report.where("status <> 'missing'").collect()}
+    part, report = load(sample(spark))
+    assert report.count() == 24
+    assert told(report) == {5: ("loaded", None, 3, 1, 2), 6: ("rejected", "public", 3, 0, 0), 7: ("loaded", None, 0, 0, 0)}
+    totals = archive.load_totals(report, 2.0).first()
+    assert tuple(totals) == (24, 2, 1, 21, 2, 1, 3, 2.0, 1.0)
+    first = events.appended(part).collect()
+    assert sorted((r.file_name, r.line_no) for r in first) == [("2016-02-22-5.json.gz", 1), ("2016-02-22-5.json.gz", 2)]
+    # The rejected file comes again without its bad lines; the others were loaded before.
+    part, report = load(sample(spark).where("line_no = 1 OR file_name NOT LIKE '%-6.json.gz'"))
+    assert told(report) == {5: ("known", None, 0, 0, 0), 6: ("loaded", None, 1, 0, 1), 7: ("known", None, 0, 0, 0)}
+    second = events.appended(part).collect()
+    assert [(r.file_name, r.github_id) for r in second] == [("2016-02-22-6.json.gz", 3)]
+    assert second[0].id > max(r.id for r in first)
+    part, _ = load(sample(spark))
+    assert events.appended(part).count() == 0 and events.read().count() == 3
 
 
 def test_projection_types_and_optional_members(spark):
@@ -92,5 +113,7 @@ def test_text_after_the_object_rejects_a_line(spark):
     rows = [("f", i, good + tail) for i, tail in enumerate(tails)] + [("f", 99, "[1]"), ("f", 100, "")]
     found = {r["line_no"]: r["reason"] for r in archive.required_field_check(lines_df(spark, rows)).collect()}
     assert {n for n, reason in found.items() if reason is None} == {0, 1}
+    for odd in ('{"a":1},"~end~"]', '{"a":1}]', '{"a":1},"x"'):
+        assert [r["parses"] for r in archive.scan_lines(lines_df(spark, [("f", 1, odd)])).collect()] == [False]
     parses = {r["line_no"]: r["parses"] for r in archive.scan_lines(lines_df(spark, rows)).collect()}
     assert all(parses[n] == (found[n] is None) for n in parses)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rollbucket.jobs.feed import append_deltas
 from rollbucket.plans import presets
-from rollbucket.plans.rollup import Rollup, live_rollups
+from rollbucket.plans.counted import CountedRows
+from rollbucket.plans.rollup import Rollup, apply_in_batches, live_rollups
 from rollbucket.plans.spec import Level, Measure, RollupDefinitionError, RollupSpec
 from rollbucket.plans.store import Store
 from rollbucket.sources.changes import final_rows
@@ -127,7 +128,7 @@ def test_replayed_batches_change_nothing(spark):
     before = rows_of(rollup.views())
     again = rollup.apply(changes, key="once")
     assert again.skipped
-    # Same changes under a new key: every lsn is at or below the mark, so nothing applies.
+    # Same changes under a new key: every lsn is known, so nothing applies.
     rollup.apply(changes, key="resent")
     assert rows_of(rollup.views()) == before
 
@@ -219,7 +220,6 @@ def test_flush_moves_queue_into_stored_totals(spark):
 
 
 def test_auto_flush_at_threshold_keeps_views_exact(spark):
-    from rollbucket.plans.rollup import apply_in_batches
     base, feed = random_case(5)
     events = spark.createDataFrame(base, EVENT_SCHEMA)
     changes = spark.createDataFrame(feed, CHANGE_FEED_SCHEMA)
@@ -301,15 +301,14 @@ def test_flush_rewrites_only_months_with_changes(spark):
     days = [dt.datetime(2016, month, 5, 5) for month in (1, 2, 3)]
     events = spark.createDataFrame([event(i, day) for i, day in enumerate(days)], EVENT_SCHEMA)
     rollup = Rollup.create(spark, presets.by_type("t_months"), events, Store.fresh(spark, "months"))
-    hourly = rollup.spec.levels[0]
-    folders = [rollup._months(hourly)]
+    files = lambda: {f.rsplit("/", 2)[1]: f for f in rollup._totals(rollup.spec.levels[0]).inputFiles()}
+    seen = [files()]
     for number, day in enumerate([days[1], days[1], days[2]], 10):
         rollup.apply(feed_of(spark, change(number, number, "INSERT", after=event(number, day))))
         result = rollup.flush("hourly")
         assert (result.inserted, result.updated) == (0, 1)
-        folders.append(rollup._months(hourly))
-    moved = [[month[-2:] for month in after if after[month] != before[month]]
-             for before, after in zip(folders, folders[1:])]
+        seen.append(files())
+    moved = [[month[-2:] for month in after if after[month] != before[month]] for before, after in zip(seen, seen[1:])]
     assert moved == [["02"], ["02"], ["03"]]
     rollup.flush_all()
     rollup.prune()
@@ -339,3 +338,97 @@ def test_queue_takes_each_change_once(spark):
     append_deltas(store, first)
     queue = append_deltas(store, late.union(first))
     assert sorted((r["lsn"], r["countstar_diff"]) for r in queue.collect()) == [(4, -1), (5, 1)]
+
+
+def test_buckets_of_any_text_keep_their_totals(spark):
+    names = ["a/b", "10:30", "50%", "", None, "plain", "x=1", "../up"]
+    spec = RollupSpec(name="texts", levels=(Level("exact", expr="type"), Level("first", expr="substring(type, 1, 1)")),
+                      measures=(Measure.count("n"),), bucket_source="type")
+    rows = lambda: spark.createDataFrame([(name,) for name in names], "type string")
+    rollup = Rollup.create(spark, spec, rows(), Store.fresh(spark, "texts"))
+    for times in (2, 3):
+        rollup.append_rows(rows())
+        rollup.flush_all()
+        assert not any(rollup.flush_all())
+        for level in ("exact", "first"):
+            assert sum(r.n for r in rollup.stored(level).collect()) == times * len(names)
+        assert {r.type: r.n for r in rollup.view("exact").collect()} == dict.fromkeys(names, times)
+
+
+def test_a_flush_lost_half_way_changes_nothing(spark, monkeypatch):
+    days = [dt.datetime(2016, month, 5, 5) for month in (1, 2, 3)]
+    rows = lambda: spark.createDataFrame([event(i, day) for i, day in enumerate(days)], EVENT_SCHEMA)
+    rollup = Rollup.create(spark, presets.by_type("lost"), rows(), Store.fresh(spark, "lost"))
+    rollup.append_rows(rows())
+    rollup.publish()
+    whole = Rollup._replace_totals
+
+    def cut_short(self, level, through, state):
+        whole(self, level, through, state.where("created_at < '2016-02-10'"))
+        raise RuntimeError("lost")
+
+    answer = lambda: [[r.countstar for r in rollup.view("hourly").orderBy("created_at").collect()],
+                      [r.countstar for r in spark.table("lost_hourly").orderBy("created_at").collect()]]
+    monkeypatch.setattr(Rollup, "_replace_totals", cut_short)
+    with pytest.raises(RuntimeError):
+        rollup.flush("hourly")
+    assert answer() == [[2, 2, 2]] * 2
+    monkeypatch.undo()
+    assert rollup.flush("hourly").updated == 1
+    assert answer() == [[2, 2, 2]] * 2
+    assert [r.countstar for r in rollup.stored("hourly").collect()] == [2, 2, 2]
+
+
+def test_other_sessions_read_the_views_of_the_moment(spark):
+    hour = dt.datetime(2016, 3, 1, 5, 20)
+    reader = spark.newSession()
+    store = Store.fresh(spark, "shared")
+    events = spark.createDataFrame([event(1, hour), event(2, hour, repo=None, commits=None)], EVENT_SCHEMA)
+    commits = Rollup.create(spark, presets.by_type_repo("told"), events, store)
+    days = Rollup.create(spark, presets.daily_counts("told_days"), events, store)
+    commits.publish()
+    assert days.publish() == ["told_days"]
+    read = lambda: (rows_of(reader.table("told_monthly")), [r.value for r in reader.table("told_days").collect()])
+    month = dt.datetime(2016, 3, 1)
+    assert read() == ([("PushEvent", None, month, None), ("PushEvent", "a/x", month, 1)], [2])
+    feed = feed_of(spark, change(1, 1, "DELETE", before=event(2, hour, repo=None, commits=None)),
+                   change(2, 1, "INSERT", after=event(3, hour + dt.timedelta(days=9), commits=5)))
+    for rollup in (commits, days):
+        rollup.apply(feed)
+    after = ([("PushEvent", "a/x", month, 6)], [1, 1])
+    assert read() == after
+    commits.flush_all()
+    days.flush_all()
+    commits.prune()
+    assert read() == after
+
+
+def test_an_update_can_change_a_rows_id(spark):
+    hour = dt.datetime(2016, 3, 1, 5)
+    events = spark.createDataFrame([event(1, hour), event(2, hour)], EVENT_SCHEMA)
+    feed = feed_of(spark, change(1, 1, "UPDATE", before=event(1, hour), after=event(7, hour, "ForkEvent")),
+                   change(2, 2, "UPDATE", before=event(7, hour, "ForkEvent"), after=event(7, hour, "WatchEvent")))
+    assert sorted((r.id, r.type) for r in final_rows(events, feed).collect()) == [(2, "PushEvent"), (7, "WatchEvent")]
+    expected = {("PushEvent", 1), ("WatchEvent", 1)}
+    rollup = Rollup.create(spark, presets.by_type("moved"), events, Store.fresh(spark, "moved"))
+    apply_in_batches(rollup, feed, current=events)
+    assert {(r.type, r.countstar) for r in rollup.view("hourly").collect()} == expected
+    rollup = Rollup.create(spark, presets.by_type("counted"), events, Store.fresh(spark, "moved"))
+    counted = CountedRows(rollup)
+    counted.fill(events)
+    # The later change comes first; the earlier one is then out of date for row 7, not for row 1.
+    rollup.apply(feed.where("lsn = 2"), key="b", counted=counted)
+    rollup.apply(feed, key="a", counted=counted)
+    rollup.apply(feed, key="a", counted=counted)
+    assert {(r.type, r.countstar) for r in rollup.view("hourly").collect()} == expected
+
+
+def test_change_numbers_far_apart_are_remembered(spark):
+    hour = dt.datetime(2016, 3, 1, 5)
+    rollup = Rollup.create(spark, presets.by_type("far"), spark.createDataFrame([], EVENT_SCHEMA), Store.fresh(spark, "far"))
+    numbers = [0, 7, 8, 32767, 32768, 10**12, 2**62]
+    feed = feed_of(spark, *[change(n, 1, "INSERT", after=event(i, hour)) for i, n in enumerate(numbers)])
+    rollup.apply(feed.where("lsn % 2 = 0"))
+    rollup.apply(feed)
+    assert rollup.apply(feed).changes == 0
+    assert daily_counts(rollup) == {"2016-03-01": len(numbers)}

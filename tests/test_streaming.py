@@ -39,7 +39,7 @@ def test_stream_resumes_without_losing_or_repeating_changes(spark):
 
     def run():
         stream = change_stream(spark, folder, files_per_batch=1)
-        q = maintain(stream, [rollup], checkpoint, name="feed", base=events, store=store)
+        q = maintain(stream, [rollup], checkpoint, name="feed", base=events)
         q.awaitTermination()
 
     half = len(batches) // 2
