@@ -10,20 +10,22 @@ so coarser levels are served as stored totals plus queued deltas.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbucket.functions.json import json_bigint, json_text
 from rollbucket.functions.time import hour_start, month_start, week_start
 from rollbucket.jobs.feed import FINAL_SOURCE_SQL
-from rollbucket.jobs.tables import table
+from rollbucket.jobs.tables import table, table_stream
 from rollbucket.operators.deltas import compact, finest_deltas, finish, nesting_report
 from rollbucket.plans import presets
+from rollbucket.plans.direct import DirectDailyCounts
 from rollbucket.plans.rollup import DEFAULT_FLUSH_THRESHOLD, Rollup, apply_in_batches, reset
 from rollbucket.plans.spec import Level, Measure, RollupSpec, cascaded_rollup_spec
 from rollbucket.plans.store import Store
-from rollbucket.sources.changes import signed_images, accepted_changes
+from rollbucket.sources.changes import accepted_changes, signed_images
+from rollbucket.streaming.maintain import CHANGE_FEED_SCHEMA, count_inserts
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:
@@ -234,6 +236,56 @@ CUSTOM_EXPRESSION_ROLLUP_SQL = "WITH " + FINAL_SOURCE_SQL + _dm_sql(
     "payload FROM final", "repo, payload FROM final")
 
 
+def active_actors(spark: SparkSession, tables: str) -> DataFrame:
+    """How many different accounts were active in each repository, hourly, daily and monthly.
+
+    Distinct counts can't be added up, so the rows of each account are counted; an account is
+    active while it has any.
+    """
+    spec = RollupSpec(
+        name="data_by_repo_actor", keys=(("reponame", presets.reponame()), ("actor", json_bigint("actor", "id"))),
+        levels=presets.HOURLY_DAILY_MONTHLY, measures=(Measure.count("events"),))
+    return (maintained(spark, tables, spec).views().groupBy("level", "reponame", "created_at")
+            .agg(F.count("actor").alias("actors")))
+
+
+ACTIVE_ACTORS_SQL = "WITH " + FINAL_SOURCE_SQL + _by_levels_sql(
+    ["reponame"], [_REPONAME], "count(DISTINCT CAST(json_extract_string(actor, '$.id') AS BIGINT)) AS actors").replace(
+    "payload, repo FROM", "actor, repo FROM")
+
+
+def trending_repositories(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's ten repositories that rose most above their daily average of the week before.
+
+    The first seven days have no full week before them and are left out.
+    """
+    spec = RollupSpec(name="data_by_repo_daily", keys=(("reponame", presets.reponame()),),
+                      levels=(Level("daily", unit="date"),), measures=(Measure.count("events"),),
+                      bucket_name="created_date")
+    days = maintained(spark, tables, spec).view("daily")
+    start = days.agg((F.min("created_date") + F.expr("INTERVAL 7 DAYS")).cast("date").alias("start"))
+    number = F.datediff("created_date", F.lit("1970-01-01").cast("date"))
+    week = Window.partitionBy("reponame").orderBy(number).rangeBetween(-7, -1)
+    rise = F.col("events") * 7 - F.col("week_before")
+    best = Window.partitionBy("created_date").orderBy(rise.desc())
+    return (days.where("reponame IS NOT NULL")
+            .withColumn("week_before", F.coalesce(F.sum("events").over(week), F.lit(0)))
+            .where(F.col("created_date") >= start.scalar())
+            .withColumn("rank", F.rank().over(best).cast("bigint")).where("rank <= 10")
+            .select("created_date", "reponame", "events", "week_before", "rank"))
+
+
+TRENDING_REPOSITORIES_SQL = "WITH " + FINAL_SOURCE_SQL + f""",
+n AS (SELECT CAST(created_at AS DATE) AS d, {_REPONAME} AS reponame, count(*) AS events FROM final GROUP BY ALL),
+w AS (SELECT d, reponame, events, CAST(coalesce((SELECT sum(events) FROM n AS b WHERE b.reponame = n.reponame
+             AND b.d BETWEEN n.d - 7 AND n.d - 1), 0) AS BIGINT) AS week_before
+      FROM n WHERE reponame IS NOT NULL AND d >= (SELECT min(d) + 7 FROM n))
+SELECT d AS created_date, reponame, events, week_before,
+       rank() OVER (PARTITION BY d ORDER BY events * 7 - week_before DESC) AS rank
+FROM w QUALIFY rank <= 10
+"""
+
+
 def rollup_view_keep_empty(spark: SparkSession, tables: str) -> DataFrame:
     """The count rollup by type with groups whose rows all went away shown at zero."""
     return maintained(spark, tables, presets.by_type()).views(keep_empty=True)
@@ -321,11 +373,7 @@ def late_data(spark: SparkSession, tables: str) -> DataFrame:
     """
     spec = presets.by_type()
     rollup = maintained(spark, tables, spec)
-    images = signed_images(accepted_changes(_feed(spark, tables)).select(
-        "lsn", "batch_id", "op", "before", "after", "committed_at"))
-    late_rows = (accepted_changes(_feed(spark, tables))
-                 .select("lsn", "committed_at")
-                 .join(images, "lsn")
+    late_rows = (signed_images(accepted_changes(_feed(spark, tables)), "committed_at")
                  .where(F.col("created_at") < F.col("committed_at") - F.expr(LATE_AFTER)))
     out = None
     for lv in spec.levels:
@@ -372,13 +420,13 @@ SELECT CAST(created_at AS DATE) AS created_date, count(*) AS value FROM event_ro
 
 
 def direct_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily counts with no queue: inserts are merged at once; updates and deletes ignored."""
-    spec = presets.daily_counts("data_daily_counts_direct")
-    rollup = Rollup.create(spark, spec, _events(spark, tables), Store.fresh(spark, spec.name))
-    inserts = _feed(spark, tables).where(F.col("op") == "INSERT")
-    rollup.apply(inserts, key="inserts")
-    rollup.flush("daily")
-    return rollup.stored("daily")
+    """Daily counts with no queue: each batch of inserts is merged as it arrives; updates and deletes ignored."""
+    store = Store.fresh(spark, "direct")
+    counts = DirectDailyCounts(store)
+    counts.create(_events(spark, tables))
+    feed = table_stream(spark, tables, "change_feed", CHANGE_FEED_SCHEMA)
+    count_inserts(feed, counts, store.path("checkpoint"), "inserts").awaitTermination()
+    return counts.read()
 
 
 DIRECT_DAILY_COUNTS_SQL = """

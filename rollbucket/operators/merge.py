@@ -9,6 +9,7 @@ the shuffle, and no join or pair enumeration is needed.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -114,6 +115,32 @@ def realtime_view(totals: DataFrame, queue: DataFrame, keys: Sequence[str], buck
             .groupBy(level_col, *keys, bucket).agg(null_sum("_v").alias(measure)))
 
 
+def corrections(truth: DataFrame, totals: DataFrame, queue: DataFrame, keys: Sequence[str], bucket: str,
+                measure: str, diff: str, levels: Sequence[tuple[str, Rebucket]], level_col: str = "level") -> DataFrame:
+    """The diffs to queue so that every level answers ``truth``, rows of keys, bucket column and measure.
+
+    A correction also reaches all coarser levels.  So the finest level needs the truth less
+    its answer, and any other what the next finer level answers less its own answer.  A queued row
+    is part of every coarser answer alike, and counts at its own level only.  NULL is 0; groups
+    that need nothing are left out.
+    """
+    at = {name: to_level for name, to_level in levels}
+    names = list(at)
+
+    def moved(rows: DataFrame, level: str, value: Column) -> DataFrame:
+        return rows.select(F.lit(level).alias(level_col), *keys, at[level](F.col(bucket)).alias(bucket), value.alias(diff))
+
+    parts = [moved(truth, names[0], F.col(measure))]
+    for i, name in enumerate(names):
+        own = totals.where(F.col(level_col) == name)
+        parts.append(moved(own, name, -F.col(measure)))
+        parts.append(moved(queue.where(F.col(level_col) == name), name, -F.col(diff)))
+        if i + 1 < len(names):
+            parts.append(moved(own, names[i + 1], F.col(measure)))
+    return (reduce(DataFrame.unionByName, parts).groupBy(level_col, *keys, bucket)
+            .agg(null_sum(diff).alias(diff)).where(F.col(diff) != 0))
+
+
 def backlog(queue: DataFrame, group: Sequence[str], threshold: int,
             level_col: str = "level") -> DataFrame:
     """Per level: queued rows, distinct queued groups (NULL equal to NULL), flush due."""

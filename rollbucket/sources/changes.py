@@ -78,12 +78,13 @@ def truncations(feed: DataFrame) -> DataFrame:
             .select("lsn", "batch_id", "op"))
 
 
-def signed_images(changes: DataFrame) -> DataFrame:
+def signed_images(changes: DataFrame, *carry: str) -> DataFrame:
     """Each applicable change as its signed row images.
 
     INSERT gives ``after`` with sign +1, DELETE gives ``before`` with sign -1,
     UPDATE gives both, even when they fall in the same group, so an unchanged row
-    nets to zero.  Output: ``lsn, batch_id, side, _sign`` and the image's columns.
+    nets to zero.  Output: ``lsn, batch_id``, columns named by ``carry``, ``side, _sign`` and
+    the image's columns.
     One scan; the array is exploded per change, not joined.
     """
     op = F.col("op")
@@ -93,9 +94,9 @@ def signed_images(changes: DataFrame) -> DataFrame:
         F.struct(F.lit("after").alias("side"), F.lit(1).cast("bigint").alias("_sign"),
                  F.when(op.isin("INSERT", "UPDATE"), F.col("after")).alias("img")),
     )
-    exploded = changes.select("lsn", "batch_id", F.explode(sides).alias("_d"))
+    exploded = changes.select("lsn", "batch_id", *carry, F.explode(sides).alias("_d"))
     return exploded.where(F.col("_d.img").isNotNull()).select(
-        "lsn", "batch_id", F.col("_d.side").alias("side"), F.col("_d._sign").alias("_sign"),
+        "lsn", "batch_id", *carry, F.col("_d.side").alias("side"), F.col("_d._sign").alias("_sign"),
         "_d.img.*")
 
 

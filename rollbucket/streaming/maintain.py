@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbucket.plans.counted import CountedRows
+from rollbucket.plans.direct import DirectDailyCounts
 from rollbucket.plans.rollup import DEFAULT_FLUSH_THRESHOLD, Rollup
 from rollbucket.sources import archive
 from rollbucket.sources.arrivals import Arrivals
@@ -94,6 +95,12 @@ def maintain(stream: DataFrame, rollups: list[Rollup], checkpoint: str, name: st
     return writer.start()
 
 
+def count_inserts(stream: DataFrame, counts: DirectDailyCounts, checkpoint: str, name: str) -> StreamingQuery:
+    """Add each micro-batch's inserts to the stored daily counts at once, up to the files present at start."""
+    return (stream.writeStream.foreachBatch(counts.add).option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(availableNow=True).start())
+
+
 def ingest_archive_stream(lines: DataFrame, table: EventTable, checkpoint: str, name: str,
                           start, end, available_now: bool = True) -> StreamingQuery:
     """Load archive lines as they arrive into the event table, file by file.
