@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from rollbucket.llm.tables import saved
+
 UNKNOWN = "und"
+# Trigrams looked at together, and numbers in a table of texts by trigrams.
+_AT_ONCE, _DENSE = 16_384, 4_000_000
 
 
 class Profiles:
@@ -71,9 +75,32 @@ class Profiles:
         grams = (number[:-2] << 42) | (number[1:-1] << 21) | number[2:]
         whole = text[:-2] == text[2:]
         some, place = np.unique(grams[whole], return_inverse=True)
-        rows = self._places(some)
-        counts = np.bincount(text[:-2][whole] * len(some) + place, minlength=len(texts) * len(some))
-        return counts.reshape(len(texts), -1).astype(np.float32) @ self.vectors[rows], lettered
+        return self._bundled(some, place, text[:-2][whole], len(texts)), lettered
+
+    def _bundled(self, grams: np.ndarray, place: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+        """The sum of the vectors of all trigrams of each text; ``place`` points into ``grams``.
+
+        Trigrams are taken in turns, so that memory is bounded in large alphabets too.
+        """
+        total = np.zeros((texts, self.size), np.float32)
+        if len(grams) > _AT_ONCE:
+            order = np.argsort(place, kind="stable")
+            place, text = place[order], text[order]
+        for at in range(0, len(grams), _AT_ONCE):
+            rows = self._places(grams[at:at + _AT_ONCE])
+            vectors = self.vectors[rows]
+            part = slice(*np.searchsorted(place, [at, at + _AT_ONCE])) if len(grams) > _AT_ONCE else slice(None)
+            cell = text[part] * len(vectors) + place[part] - at
+            if texts * len(vectors) <= _DENSE:
+                total += np.bincount(cell, minlength=texts * len(vectors)).reshape(texts, -1).astype(np.float32) @ vectors
+                continue
+            cell, times = np.unique(cell, return_counts=True)
+            for i in range(0, len(cell), _AT_ONCE):
+                of, gram = np.divmod(cell[i:i + _AT_ONCE], len(vectors))
+                first = np.flatnonzero(np.diff(of, prepend=-1))
+                total[of[first]] += np.add.reduceat(
+                    vectors[gram] * times[i:i + _AT_ONCE, None].astype(np.float32), first)
+        return total
 
 
 def _groups(texts: pa.Array, size: int = 300_000) -> Iterator[list[str]]:
@@ -99,16 +126,17 @@ def with_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_i
 
     A language's prototype is the sum of the profiles of about ``training_rows`` of its
     documents, chosen evenly by a hash of their id among those for which ``learn_from``
-    holds; at most ``languages`` are learnt, the commonest.  The prediction is the prototype with the largest cosine, which is the score.
+    holds.  The prediction is the prototype with the largest cosine, which is the score.
+    All languages are learnt; tasks hold about ``languages`` prototypes at a time and go over
+    the texts again for more.  Columns already named like the two new ones are replaced.
     A null text, or one without letters, is ``und`` with score 0, as is every text if
     nothing can be learnt from.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("label"), F.col(text).alias("text"))
     rows = rows.filter(F.col("label").isNotNull() & (F.lit(True) if learn_from is None else learn_from))
-    share = (rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(languages)
-             .select("label", (float(training_rows) / F.col("count")).alias("share")))
+    share = rows.groupBy("label").count().select("label", (float(training_rows) / F.col("count")).alias("share"))
+    size = Profiles().size
     spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    profiles = Profiles()
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -122,16 +150,27 @@ def with_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_i
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
             names=["label", "profile"])
 
-    parts = rows.join(F.broadcast(share), "label").filter(spread < F.col("share")).select("label", "text").mapInArrow(
+    parts = rows.join(share, "label").filter(spread < F.col("share")).select("label", "text").mapInArrow(
         bundled, "label string, profile array<double>")
     sums = (parts.select("label", F.posexplode("profile")).groupBy("label", "pos").agg(F.sum("col").alias("value"))
             .groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("profile")))
-    total = {r["label"]: [x["value"] for x in r["profile"]] for r in sums.orderBy("label").collect()}
-    names = [*total, UNKNOWN]
-    prototypes = _unit(np.array([*total.values(), [0.0] * profiles.size], np.float32))
-    shared = documents.sparkSession.sparkContext.broadcast((names, prototypes))
+    sums = saved(sums.select("label", "profile.value", F.xxhash64("label").alias("place")), "language-profiles")
+    rounds = max(1, -(-sums.count() // languages))
+    found = []
+    for turn in range(rounds):
+        some = sums.filter(F.pmod("place", F.lit(rounds)) == turn).orderBy("label").toArrow()
+        values = some["value"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        prototypes = _unit(np.concatenate([values, np.zeros((1, size))]).astype(np.float32))
+        shared = documents.sparkSession.sparkContext.broadcast(([*some["label"].to_pylist(), UNKNOWN], prototypes))
+        found.append(_compared(shared)(F.col(text)))
+    best = found[0] if rounds == 1 else F.greatest(*found)
+    return (documents.withColumn("_found", best)
+            .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found"))
 
-    @arrow_udf("struct<lang:string,score:double>")
+
+def _compared(shared):
+    """The closest of some prototypes to each text, and its cosine."""
+    @arrow_udf("struct<score:double,lang:string>")
     def compared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, prototypes = shared.value
         profiles = Profiles()
@@ -145,7 +184,6 @@ def with_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_i
                 found.extend(names[i] for i in best.tolist())
                 scores.append(np.where(best == len(names) - 1, 0, cosine[np.arange(len(some)), best]))
             score = np.clip(np.concatenate(scores or [np.zeros(0)]), 0, 1).astype(float)
-            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(score)], names=["lang", "score"])
+            yield pa.StructArray.from_arrays([pa.array(score), pa.array(found, pa.string())], names=["score", "lang"])
 
-    return (documents.withColumn("_found", compared(F.col(text)))
-            .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found"))
+    return compared

@@ -83,11 +83,24 @@ class WordIds:
             if _MARK in word:
                 yield word, self._ids(word).tobytes()
 
+    @staticmethod
+    def _words(raw: bytes) -> list[bytes]:
+        """The words of a text, those in plain ASCII in lower case, as the tokenizer makes them.
+
+        It takes some letters apart from their accents before it does so, which changes
+        what becomes of them; such words stay as they are.  Special tokens are written in lower
+        case; their capitals are ordinary text.
+        """
+        if b"<|" in raw:
+            return raw.split()
+        if raw.isascii():
+            return raw.translate(_TO_LOWER).split()
+        return [w.translate(_TO_LOWER) if w.isascii() else w for w in raw.split()]
+
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; a null text has none."""
         raw = [(text or "").encode() for text in texts]
-        # Special tokens are written in lower case; their capitals are ordinary text.
-        split = [(r if b"<|" in r else r.translate(_TO_LOWER)).split() for r in raw]
+        split = [self._words(r) for r in raw]
         known = self.table.knowing(split)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 

@@ -101,12 +101,17 @@ def measures(block: Block, lexicon: Lexicon, you: np.ndarray, label: int | None
     whole = low.hashes(start, end)
     at = np.minimum(np.searchsorted(you, whole), len(you) - 1)
     addressed = you[at] == whole
-    near = np.convolve(addressed, np.ones(9), "same")[:len(start)] > 0 if len(start) >= 9 else addressed
+    # Up to four words away in the same text.
+    place, text = np.arange(len(start)), np.repeat(np.arange(len(block)), np.diff(first))
+    so_far = np.concatenate([[0], np.cumsum(addressed)])
+    near = so_far[np.minimum(place + 5, first[text + 1])] > so_far[np.maximum(place - 4, first[text])]
     capital = np.concatenate([[0], np.cumsum(_CAPITAL[block.data])])
     shouted = (capital[end] - capital[start] == end - start) & (end - start > 1)
     # A mark between letters, as in a word spelt around a filter.
     inner = np.zeros(len(block.data), bool)
     inner[1:-1] = _MARK[block.data[1:-1]] & _LETTER[block.data[:-2]] & _LETTER[block.data[2:]]
+    full = block.bounds[:-1] < block.bounds[1:]
+    inner[block.bounds[:-1][full]] = inner[block.bounds[1:][full] - 1] = False
     return {"lexicon_rate": sums(bad, first) / words, "lexicon_words": sums(bad, first).astype(float),
             "lexicon_near_you": sums(bad & near, first) / words, "you_rate": sums(addressed, first) / words,
             "capital_rate": sums(_CAPITAL[block.data], block.bounds) / size,

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -272,6 +273,49 @@ def test_language(documents, nothing):
     assert language_id.with_language(nothing).count() == 0
 
 
+def test_every_language_is_learnt_in_turns(spark):
+    # Made up for the test: each label has a letter of its own.
+    texts = [(i, f"l{i % 30}", f" {chr(0x4e00 + 50 * (i % 30))}{chr(0x4e01 + 50 * (i % 30))}" * 9) for i in range(90)]
+    documents = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    found = language_id.with_language(documents, languages=7).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+
+
+@pytest.mark.parametrize("length, texts", [(30, 3000), (40_000, 2), (5, 1)])
+def test_profiles_in_turns_are_those_of_one_table(monkeypatch, length, texts):
+    rng = random.Random(length)
+    some = ["".join(chr(rng.randrange(0x4e00, 0x9000)) for _ in range(length)) for _ in range(texts)]
+    found, lettered = language_id.Profiles(16)(some)
+    alone = [language_id.Profiles(16)([text])[0][0] for text in some[:3]]
+    assert lettered.all() and np.allclose(found[:3], alone, atol=1e-2)
+    monkeypatch.setattr(language_id, "_AT_ONCE", 10 ** 9)
+    monkeypatch.setattr(language_id, "_DENSE", 10 ** 12)
+    assert np.allclose(language_id.Profiles(16)(some[:200])[0], found[:200], atol=1e-2)
+
+
+def test_a_text_measures_the_same_alone_and_among_others():
+    # Made up for the test: "fool" and "idiot" stand for insults.
+    texts = ["you fool", "", "idiot", "a b c d e f g h i you", "fool a-b", "-x y-", "x", " ", "Ü you idiot!", "f-o-o-l you"] * 3
+    toxic = np.array(["fool" in t or "idiot" in t for t in texts]).astype(int)
+    lexicon, you = toxicity.Lexicon(pa.array(texts), toxic), toxicity._second_person()
+    measure = lambda some: toxicity.measured(pa.array(some), lambda block: toxicity.measures(block, lexicon, you))
+    together = measure(texts)
+    for i, text in enumerate(texts):
+        alone = measure([text])
+        assert all(alone[name][0] == together[name][i] for name in toxicity.MEASURES), text
+    near = dict(zip(texts, together["lexicon_near_you"]))
+    assert near["you fool"] == 0.5 and near["idiot"] == 0
+    assert dict(zip(texts, together["obfuscated_rate"]))["f-o-o-l you"] == 3 / 5
+
+
+def test_word_ids_are_those_of_the_tokenizer():
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    tokenizer, ids = Tokenizer.from_file(path), packing.word_ids(path)
+    texts = ["H\u0331AUS T\u0308 J\u030c Y\u030a W\u030a", "ÉCOLE Straße ABC", "PLAIN text", "<|ENDOFTEXT|> É <|endoftext|>"]
+    for text, found in zip(texts, ids(texts)):
+        assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_are_exact_and_uniform(documents, nothing, rows):
     dealt = sharding.shuffled_shards(documents, 7, strata=3).toPandas()
     assert sorted(dealt.n_words) == sorted(n for _, _, _, n, _ in rows)
