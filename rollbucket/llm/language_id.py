@@ -134,7 +134,9 @@ def with_language(documents: DataFrame, text: str = "text", doc_id: str = "doc_i
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("label"), F.col(text).alias("text"))
     rows = rows.filter(F.col("label").isNotNull() & (F.lit(True) if learn_from is None else learn_from))
-    share = rows.groupBy("label").count().select("label", (float(training_rows) / F.col("count")).alias("share"))
+    # Written first, so that its size is known and texts are not shuffled by language for it.
+    share = saved(rows.groupBy("label").count().select("label", (float(training_rows) / F.col("count")).alias("share")),
+                  "languages")
     size = Profiles().size
     spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
 
