@@ -3,6 +3,10 @@
 Every stage takes (spark, documents, tables), where ``tables`` is the folder that holds
 ``labels`` and ``benchmark``, and works on all that the stage before it kept.  All but the
 last return the columns of ``documents``.
+
+Null and empty texts count alike; the first stage drops them, as they have too few words.
+Repeated rows are judged one by one up to the third stage, which keeps one of each group of
+like texts.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
