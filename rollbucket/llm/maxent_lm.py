@@ -1,9 +1,10 @@
 """A hashed maximum-entropy language model, learnt from and applied to whole corpora.
 
 A word's probability is that of its class after the two words before it, times that of
-the word within its class.  Frequent words are classes of their own, others are classed
-by their ending.  The class probabilities are a softmax over hashed features: the word
-before, the one before that (a skip), and both.  Words within a class, unseen ones
+the word within its class.  The thousands of most frequent words are classes of their own,
+others are classed by their ending.  Classes are the leaves of a tree, and a softmax chooses
+the branch at every node.  Its features are hashed from the node and the real words before:
+the last word, the one before that (a skip), and both.  Words within a class, unseen ones
 included, have discounted relative frequencies.
 """
 
@@ -21,15 +22,18 @@ from pyspark.sql.functions import arrow_udf
 from rollbucket.llm.tables import saved
 from rollbucket.llm.textblocks import Block, blocks, measured, sums
 
-CLASSES = 64  # 0: end of text; then frequent words; then endings
-ENDINGS = 23
+BRANCHES, LEVELS = 8, 4
+CLASSES = BRANCHES ** LEVELS  # 0: end of text; then frequent words; then endings
+ENDINGS = 1024
 FREQUENT = CLASSES - ENDINGS - 1
-_ROWS = 1 << 12  # hashed features
+NODES = (CLASSES - 1) // (BRANCHES - 1)
+FEATURES = 1 << 18  # one row of weights each; those of the nodes themselves follow
+_SLICE = 1 << 14  # places worked on at once, so that they stay in the processor's cache
 
 
 def _endings(block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    last, before = block.data[end - 1].astype(np.int64), block.data[np.maximum(end - 2, start)]
-    return (last * 31 + before * 17) % 65521 % ENDINGS
+    last = [block.data[np.maximum(end - back, start)].astype(np.int64) for back in (1, 2, 3)]
+    return (last[0] * 31 + last[1] * 1709 + last[2] * 517) % 65521 % ENDINGS
 
 
 class Counts:
@@ -69,109 +73,150 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      names=["word", "ending", "n"])
 
 
-def classes_in(block: Block, frequent: np.ndarray):
+def classes_in(block: Block, frequent: np.ndarray, order: np.ndarray):
     """Each text's classes with its end, and the hashes and classes of the words alone.
 
-    Returns word hashes, word classes, each text's first word, and the classes of the class,
-    its predecessor and the one before that at every place, ends included.
+    ``frequent`` holds the sorted hashes of the words that are classes, ``order`` their ranks.
+    Returns word hashes, word classes, each text's first word, and for every place, ends
+    included, its class and the hashes of the word before and the one before that (0: none).
     """
     start, end, first = block.runs()
     words = block.hashes(start, end)
     kind = 1 + FREQUENT + _endings(block, start, end)
     if len(frequent):
-        order = np.argsort(frequent)
-        at = np.minimum(np.searchsorted(frequent[order], words), len(frequent) - 1)
-        kind = np.where(frequent[order][at] == words, 1 + order[at], kind)
-    text = np.repeat(np.arange(len(block)), np.diff(first))
-    line = np.zeros(len(words) + len(block), np.int64)
-    line[np.arange(len(words)) + text] = kind
-    before = np.concatenate([[0], line[:-1]])
-    skip = np.concatenate([[0], before[:-1]])
-    skip[(first[:-1] + np.arange(len(block)))] = 0
+        at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+        kind = np.where(frequent[at] == words, 1 + order[at], kind)
+    place = np.arange(len(words)) + np.repeat(np.arange(len(block)), np.diff(first))
+    line, word = np.zeros(len(words) + len(block), np.int64), np.zeros(len(words) + len(block), np.uint64)
+    line[place], word[place] = kind, words
+    before = np.concatenate([[0], word[:-1]]).astype(np.uint64)
+    skip = np.concatenate([[0], before[:-1]]).astype(np.uint64)
+    skip[first[:-1] + np.arange(len(block))] = 0
     return words, kind, first, line, before, skip
 
 
-def _transitions(frequent: np.ndarray):
+def _decisions(line: np.ndarray, before: np.ndarray, skip: np.ndarray):
+    """For each level of the tree: the rows of the features at every place, and the branch taken."""
+    half = np.uint64(65 - FEATURES.bit_length())
+    contexts = [before, skip * np.uint64(0xC2B2AE3D27D4EB4F), before ^ (skip * np.uint64(0x165667B19E3779F9))]
+    first, bits = 0, BRANCHES.bit_length() - 1
+    for level in range(LEVELS):
+        below = bits * (LEVELS - level - 1)
+        path = line >> below
+        node = first + (path >> bits)
+        salt = (node + 1).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        rows = [node]
+        for context in contexts:
+            row = context + salt
+            row *= np.uint64(0xFF51AFD7ED558CCD)
+            row >>= half
+            rows.append(row.view(np.int64))
+        yield rows, path & (BRANCHES - 1)
+        first += BRANCHES ** level
+
+
+def branch_chances(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    """The probabilities of all branches, from the weights of the node and of the features in ``rows``."""
+    z = weights.take(rows[0] + FEATURES, axis=0)
+    for row in rows[1:]:
+        z += weights.take(row, axis=0)
+    np.exp(z, out=z)
+    z /= (z @ np.ones(BRANCHES, np.float32))[:, None]
+    return z
+
+
+def class_chances(weights: np.ndarray, line: np.ndarray, before: np.ndarray, skip: np.ndarray) -> np.ndarray:
+    """log10 of the probability of the class at every place."""
+    found = np.zeros(len(line))
+    for at in range(0, len(line), _SLICE):
+        some = slice(at, at + _SLICE)
+        for rows, branch in _decisions(line[some], before[some], skip[some]):
+            found[some] += np.log10(branch_chances(weights, rows)[np.arange(len(branch)), branch])
+    return found
+
+
+_SUMS = [f"{kind}{branch}" for kind in ("met", "expected") for branch in range(BRANCHES)]
+
+
+def _slopes(model):
+    """How often each feature of a partition met each branch, and how often the model expects it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, np.int64)
+        frequent, order, weights = model.value
+        met, expected = np.zeros((2, BRANCHES, FEATURES), np.float32)
         for batch in batches:
             for block in blocks(batch["text"], lower=True):
-                line, before, skip = classes_in(block, frequent)[3:]
-                total += np.bincount((skip * CLASSES + before) * CLASSES + line, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen // CLASSES), pa.array(seen % CLASSES), pa.array(total[seen])],
-                                         names=["context", "class", "n"])
+                line, before, skip = classes_in(block, frequent, order)[3:]
+                for at in range(0, len(line), _SLICE):
+                    some = slice(at, at + _SLICE)
+                    for rows, branch in _decisions(line[some], before[some], skip[some]):
+                        chances = np.ascontiguousarray(branch_chances(weights, rows).T)
+                        for row in rows[1:]:
+                            np.add.at(met.reshape(-1), branch * FEATURES + row, np.float32(1))
+                            for total, chance in zip(expected, chances):
+                                np.add.at(total, row, chance)
+        seen = np.flatnonzero(met.any(axis=0))
+        for at in range(0, len(seen), _SLICE):
+            some = seen[at:at + _SLICE]
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, np.vstack([met, expected])[:, some])],
+                                             names=["feature", *_SUMS])
     return count
 
 
-def _feature_rows(context: np.ndarray) -> np.ndarray:
-    """Hashed feature numbers of contexts: bias, word before, skip, both."""
-    before, skip = context % CLASSES, context // CLASSES
-    both = 1 + 2 * CLASSES + (context * 0x9E3779B1 % (1 << 32)) % (_ROWS - 1 - 2 * CLASSES)
-    return np.stack([np.zeros_like(context), 1 + before, 1 + CLASSES + skip, both])
+def trained_weights(learnt: DataFrame, frequent: np.ndarray, order: np.ndarray, sizes: np.ndarray,
+                    rates: tuple[float, ...] = (0.5, 0.35)) -> np.ndarray:
+    """Fit all softmaxes by distributed gradient steps, each over another equal share of the texts.
+
+    Every step sends the weights out, sums counts and expectations where the texts lie and
+    brings back one row for each feature.  ``sizes`` tells how frequent each class is.
+    """
+    spark = learnt.sparkSession
+    # A task sends up to one row for each feature, so several files share a task where there are many.
+    tasks = max(spark.sparkContext.defaultParallelism, learnt.rdd.getNumPartitions() // 8)
+    weights = first_weights(sizes)
+    for step, rate in enumerate(rates):
+        shared = spark.sparkContext.broadcast((frequent, order, weights))
+        share = learnt.filter(F.pmod(F.xxhash64("text"), F.lit(len(rates))) == step).coalesce(tasks)
+        sums = (share.mapInArrow(_slopes(shared), "feature bigint, " + ", ".join(f"{name} float" for name in _SUMS))
+                .groupBy("feature").agg(*[F.sum(name).cast("float").alias(name) for name in _SUMS])).toArrow()
+        total = np.zeros((FEATURES, 2 * BRANCHES))
+        total[sums["feature"].to_numpy()] = np.stack([sums[name].to_numpy() for name in _SUMS], axis=1)
+        weights = stepped(weights, total[:, :BRANCHES], total[:, BRANCHES:], rate)
+        shared.unpersist()
+    return weights
 
 
-def class_probabilities(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    z = weights[_feature_rows(context)].sum(axis=0)
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    return z / z.sum(axis=1, keepdims=True)
+def first_weights(sizes: np.ndarray) -> np.ndarray:
+    """Weights that know only how frequent each class is."""
+    weights = np.zeros((FEATURES + NODES, BRANCHES), np.float32)
+    sizes, last = sizes + 0.01, len(weights)
+    while len(sizes) > 1:
+        branches = sizes.reshape(-1, BRANCHES)
+        sizes = branches.sum(axis=1)
+        weights[last - len(sizes):last] = np.log(branches / sizes[:, None])
+        last -= len(sizes)
+    return weights
 
 
-def _slopes(weights):
-    """For each feature row that a partition's contexts have: gradient and curvature."""
-    def of_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context = batch["context"].to_numpy()
-            if not len(context):
-                continue
-            seen = np.zeros((len(context), CLASSES))
-            flat = batch["counts"]
-            at = np.repeat(np.arange(len(context)), np.diff(flat.offsets.to_numpy()))
-            pairs = flat.flatten()
-            seen[at, pairs.field("class").to_numpy()] = pairs.field("n").to_numpy()
-            chance, size = class_probabilities(weights.value, context), seen.sum(axis=1, keepdims=True)
-            rows = _feature_rows(context).ravel()
-            slope, bend = seen - size * chance, size * chance * (1 - chance)
-            used, place = np.unique(rows, return_inverse=True)
-            both = np.zeros((len(used), 2 * CLASSES))
-            np.add.at(both, place, np.tile(np.hstack([slope, bend]), (4, 1)))
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([r.tobytes() for r in both], pa.binary())],
-                                             names=["row", "slopes"])
-    return of_contexts
-
-
-def trained_weights(transitions: DataFrame, steps: int = 12) -> np.ndarray:
-    """Fit the softmax by distributed gradient steps over all contexts.
-
-    Every step sends the weights out, sums gradients and curvatures where the counts lie
-    and brings back at most one row for each feature and task.
+def stepped(weights: np.ndarray, met: np.ndarray, expected: np.ndarray, rate: float,
+            prior: float = 20.0) -> np.ndarray:
+    """One step up the gradient ``met - expected``, scaled by what was expected.
+
+    The logarithm keeps steps bounded where a branch was hardly expected, ``prior`` keeps those
+    of rare features small.
     """
-    spark = transitions.sparkSession
-    contexts = saved(transitions.groupBy("context").agg(
-        F.collect_list(F.struct("class", "n")).alias("counts")), "contexts")
-    weights = np.zeros((_ROWS, CLASSES))
-    # Start from the classes' own frequencies, which the bias row holds.
-    sizes = np.full(CLASSES, 0.5)
-    for row in contexts.select(F.inline("counts")).groupBy("class").agg(F.sum("n").alias("n")).collect():
-        sizes[row["class"]] += row["n"]
-    weights[0] = np.log(sizes / sizes.sum())
-    for _ in range(steps):
-        shared = spark.sparkContext.broadcast(weights)
-        total = np.zeros((_ROWS, 2 * CLASSES))
-        for row in contexts.mapInArrow(_slopes(shared), "row bigint, slopes binary").toLocalIterator():
-            total[row["row"]] += np.frombuffer(row["slopes"])
-        slope, bend = total[:, :CLASSES], total[:, CLASSES:] + 1
-        slope[1:] -= weights[1:]  # a prior that keeps rare features small
-        weights = weights + np.clip(slope / bend / 2, -1, 1)
-        shared.unpersist()
+    size = expected.sum(axis=1, keepdims=True)
+    usual = prior * expected / np.maximum(size, 1e-9) + 1e-6
+    weights = weights.copy()
+    weights[:FEATURES] += rate * np.log((met + usual) / (expected + usual))
     return weights
 
 
 class Model(NamedTuple):
     """What every task needs; bounded, however large the vocabulary."""
 
-    frequent: np.ndarray  # words that are classes
-    chances: np.ndarray  # log10 of class probabilities by context
+    frequent: np.ndarray  # sorted hashes of the words that are classes
+    order: np.ndarray  # and their ranks
+    weights: np.ndarray
     head: np.ndarray  # hashes of the commonest words, sorted, and their counts
     head_counts: np.ndarray
     tokens: int
@@ -203,7 +248,7 @@ def _scored(model):
             rare: list[tuple[np.ndarray, ...]] = []
 
             def measure(block: Block) -> dict[str, np.ndarray]:
-                words, kind, first, line, before, skip = classes_in(block, m.frequent)
+                words, kind, first, line, before, skip = classes_in(block, m.frequent, m.order)
                 at = np.minimum(np.searchsorted(m.head, words), max(len(m.head) - 1, 0))
                 common = m.head[at] == words if len(m.head) else np.zeros(len(words), bool)
                 count = np.where(common, m.head_counts[at], 0) if len(m.head) else np.zeros(len(words))
@@ -215,7 +260,7 @@ def _scored(model):
                 rare.append((words[~common][some], kind[~common][some], times))
                 return {"n_tokens": np.diff(ends), "n_known": sums(common, first),
                         "base": sums(np.where(common, m.base(count), 0.0), first),
-                        "score": sums(m.chances[skip * CLASSES + before, line], ends)
+                        "score": sums(class_chances(m.weights, line, before, skip), ends)
                         + sums(np.where(common, m.inner(count, kind), 0.0), first),
                         "rare": np.bincount(text[some], minlength=len(block))}
 
@@ -267,10 +312,12 @@ def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", he
     hashes, many = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(hashes)
 
-    weights = trained_weights(learnt.mapInArrow(_transitions(frequent), "context bigint, class bigint, n bigint")
-                              .groupBy("context", "class").agg(F.sum("n").alias("n")))
-    chances = np.log10(class_probabilities(weights, np.arange(CLASSES ** 2)))
-    model = Model(frequent, chances, hashes[order], many[order], tokens, distinct,
+    ranks = np.argsort(frequent)
+    frequent = frequent[ranks]
+    sizes = class_tokens.copy()
+    sizes[0], sizes[1:1 + len(top)] = texts, [r["n"] for r in top]
+    weights = trained_weights(learnt, frequent, ranks, sizes)
+    model = Model(frequent, ranks, weights, hashes[order], many[order], tokens, distinct,
                   (once / (once + 2 * twice)) if once else 0.5, class_tokens, class_distinct)
     scored = saved(documents.withColumn("_s", _scored(spark.sparkContext.broadcast(model))(F.col(text))).drop(text)
                    .withColumn("_row", F.monotonically_increasing_id()), "scored")
@@ -279,13 +326,13 @@ def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", he
 
 def _with_rare_words(scored: DataFrame, counts: DataFrame, m: Model, texts: int) -> DataFrame:
     """Add what the rarer words bring to each text's sums, by joining them with their counts."""
-    pairs = F.array(*[F.struct(F.lit(float(t)).alias("n"), F.lit(float(v)).alias("v"))
-                             for t, v in zip(m.class_tokens, m.class_distinct)])
+    kinds = F.broadcast(scored.sparkSession.createDataFrame(pa.table(
+        {"class": np.arange(CLASSES, dtype=np.int32), "total": m.class_tokens, "kinds": m.class_distinct})))
     norm = float(m.tokens + m.distinct + 1)
-    kind = F.element_at(pairs, F.col("class") + 1)
-    total = F.greatest(kind.n, F.lit(1.0))
-    chance = F.when(F.col("n") > 0, F.col("n") - m.discount).when(kind.v > 0, m.discount * kind.v).otherwise(total)
-    rare = (scored.select("_row", F.inline("_s.rare")).join(counts, "word", "left")
+    total = F.greatest("total", F.lit(1.0))
+    chance = (F.when(F.col("n") > 0, F.col("n") - m.discount)
+              .when(F.col("kinds") > 0, m.discount * F.col("kinds")).otherwise(total))
+    rare = (scored.select("_row", F.inline("_s.rare")).join(counts, "word", "left").join(kinds, "class")
             .withColumn("n", F.coalesce("n", F.lit(0)))
             .groupBy("_row").agg(
                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("_known"),

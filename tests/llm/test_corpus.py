@@ -184,6 +184,28 @@ def test_language_model_scores(documents, nothing, rows):
     assert maxent_lm.with_scores(documents, F.lit(False)).count() == len(rows)
 
 
+def test_language_model_tells_phrases_from_shuffled_words(spark):
+    rng = random.Random(3)
+    # Made-up prose of fixed phrases, and the same words in random order.
+    phrases = ["at this one", "from that have", "they be his", "with the as", "it was for", "are on in"]
+    prose = [" ".join(rng.choice(phrases) for _ in range(60)) for _ in range(300)]
+    mixed = [" ".join(rng.sample(text.split(), 180)) for text in prose[250:]]
+    documents = spark.createDataFrame(list(enumerate(prose + mixed)), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in maxent_lm.with_scores(documents, F.col("doc_id") < 250).collect()}
+    assert all(score[i] > score[i + 50] + 20 for i in range(250, 300))
+
+
+def test_branch_chances_of_all_words_add_up():
+    rng = np.random.default_rng(4)
+    weights = rng.normal(size=(maxent_lm.FEATURES + maxent_lm.NODES, maxent_lm.BRANCHES)).astype(np.float32)
+    every = np.arange(maxent_lm.CLASSES)
+    before, skip = (np.full(len(every), rng.integers(1, 2**63), np.uint64) for _ in range(2))
+    assert math.isclose((10 ** maxent_lm.class_chances(weights, every, before, skip)).sum(), 1, rel_tol=1e-4)
+    sizes = rng.integers(1, 100, len(every)).astype(float)
+    chances = 10 ** maxent_lm.class_chances(maxent_lm.first_weights(sizes), every, before, skip)
+    assert np.allclose(chances, sizes / sizes.sum(), rtol=0.02)
+
+
 def test_near_duplicate_groups(documents, nothing, rows):
     def fingerprint(text):
         words = re.findall(SPACE_WORD, low(text))
