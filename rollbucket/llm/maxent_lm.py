@@ -28,7 +28,7 @@ ENDINGS = 1024
 FREQUENT = CLASSES - ENDINGS - 1
 NODES = (CLASSES - 1) // (BRANCHES - 1)
 FEATURES = 1 << 18  # one row of weights each; those of the nodes themselves follow
-_SLICE = 1 << 14  # places worked on at once, so that they stay in the processor's cache
+_SLICE = 1 << 13  # places worked on at once, so that they stay in the processor's cache
 
 
 def _endings(block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -142,22 +142,25 @@ def _slopes(model):
     """How often each feature of a partition met each branch, and how often the model expects it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, order, weights = model.value
-        met, expected = np.zeros((2, BRANCHES, FEATURES), np.float32)
+        met, expected = np.zeros((2, FEATURES * BRANCHES), np.float32)
+        pairs = expected.view(np.complex64)  # two neighbouring branches are added at once
         for batch in batches:
             for block in blocks(batch["text"], lower=True):
                 line, before, skip = classes_in(block, frequent, order)[3:]
                 for at in range(0, len(line), _SLICE):
                     some = slice(at, at + _SLICE)
                     for rows, branch in _decisions(line[some], before[some], skip[some]):
-                        chances = np.ascontiguousarray(branch_chances(weights, rows).T)
+                        chances = branch_chances(weights, rows).view(np.complex64)
                         for row in rows[1:]:
-                            np.add.at(met.reshape(-1), branch * FEATURES + row, np.float32(1))
-                            for total, chance in zip(expected, chances):
-                                np.add.at(total, row, chance)
-        seen = np.flatnonzero(met.any(axis=0))
+                            np.add.at(met, row * BRANCHES + branch, np.float32(1))
+                            row = row * (BRANCHES // 2)
+                            for pair in range(BRANCHES // 2):
+                                np.add.at(pairs[pair:], row, chances[:, pair])
+        sums = np.hstack([met.reshape(-1, BRANCHES), expected.reshape(-1, BRANCHES)])
+        seen = np.flatnonzero(sums.any(axis=1))
         for at in range(0, len(seen), _SLICE):
             some = seen[at:at + _SLICE]
-            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, np.vstack([met, expected])[:, some])],
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, np.ascontiguousarray(sums[some].T))],
                                              names=["feature", *_SUMS])
     return count
 
