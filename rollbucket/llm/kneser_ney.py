@@ -1,62 +1,57 @@
-"""Perplexity of texts under a modified Kneser-Ney model of the words of trusted texts.
+"""Perplexity of texts under a modified Kneser-Ney model of the tokens of trusted texts.
 
-The model predicts each word, and the end of the text, from the word before.  Its counts are
-as large as the trusted texts make them: they stay distributed, and texts meet them in a join.
-Words that no trusted text has are spelt out by a small model of letters, so that a likely new
-word costs less than junk.
+The model predicts each token, and the end of the text, from the token before.  A vocabulary
+splits rare words into parts that trusted texts do have, so every word has a probability and
+common words are tokens of their own.  What is known of single tokens is as large as the
+vocabulary; counts of pairs stay distributed, and texts meet them in a join.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from rollbucket.llm.tables import saved
-from rollbucket.llm.textblocks import LOWER, SPACE, Block, blocks, measured, mixed, sums
-
-# Symbols that words are spelt with.  0: the end of the word; 1-26: letters; 27: digits; 28: stops
-# and commas; 29: other marks and control bytes; 30-47: bytes beyond ASCII, by their last bits.
-SYMBOLS, ORDER = 48, 4
-_SYMBOL = np.full(256, 29, np.int64)
-_SYMBOL[SPACE] = 0
-_SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[48:58] = 27
-_SYMBOL[list(b".,;:!?")] = 28
-_SYMBOL[128:192] = 30 + np.arange(64) % 16
-_SYMBOL[192:] = 46 + np.arange(64) % 2
-# Bits that tell the bytes of one symbol apart.
-_WITHIN = np.log2(np.bincount(_SYMBOL[np.unique(LOWER)], minlength=SYMBOLS))
-_WITHIN[0] = 0
-
-# Stand for the start and the end of a text among the hashes of words.
-START, END = np.uint64(1), np.uint64(2)
-_END_BITS = 64.0
-
-
-def spellings(block: Block, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all runs of four symbols that spell each word, and each word's first one."""
-    first = np.concatenate([[0], np.cumsum(end - start + 1)])
-    place = np.arange(first[-1]) - np.repeat(first[:-1], end - start + 1)
-    symbol = _SYMBOL[block.data[np.minimum(place + np.repeat(start, end - start + 1), len(block.data) - 1)]]
-    symbol[first[1:] - 1] = 0
-    number = symbol.copy()
-    for back in range(1, ORDER):
-        number[back:] += np.where(place[back:] >= back, symbol[:-back], 0) * SYMBOLS ** back
-    return number, first
-
-
-def _spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SYMBOLS ** ORDER, np.int64)
-    for batch in batches:
-        for block in blocks(batch["text"], lower=True):
-            total += np.bincount(spellings(block, *block.runs()[:2])[0], minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["sequence", "n"])
+from rollbucket.llm.packing import word_ids
+from rollbucket.llm.tables import least_common, saved
+from rollbucket.llm.textblocks import sums
+
+_TEXTS = 256  # texts whose tokens are held at once
+_SLICE = 1 << 20  # tokens looked up at once
+
+
+def token_pairs(texts: pa.Array, vocabulary: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time: the numbers of all pairs of neighbouring tokens, and each text's first pair.
+
+    A pair's number is the first token times ``size`` plus the second one, where ``size - 1``
+    stands for both borders of a text.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    ids_of = word_ids(vocabulary)
+    border = np.array([len(ids_of.word_end)], "<u4")
+    for at in range(0, len(texts), _TEXTS):
+        ids = [part for some in ids_of(texts.slice(at, _TEXTS).to_pylist()) for part in (some, border)]
+        first = np.concatenate([[0], np.cumsum([len(some) + 1 for some in ids[::2]])])
+        token = np.concatenate([border, *ids]).astype(np.int64)
+        yield token[:-1] * (int(border[0]) + 1) + token[1:], first
+
+
+def _counted(vocabulary: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(pairs, return_counts=True) for pairs, _ in token_pairs(batch["text"], vocabulary)]
+            if found:
+                pairs, n = map(np.concatenate, zip(*found))
+                pairs, place = np.unique(pairs, return_inverse=True)
+                n = np.bincount(place, n).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+    return count
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -68,159 +63,126 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return off
 
 
-def interpolated(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney probabilities of the last symbol, from counts of all sequences.
+class Model(NamedTuple):
+    """What is known of single tokens; as large as the vocabulary."""
 
-    Each order discounts counts of one, two and more by amounts estimated from the counts
-    of counts, and gives what it saves to the order below, which counts distinct
-    predecessors instead of occurrences.
-    """
-    lower = (np.full(counts.shape[-1], 1 / counts.shape[-1]) if counts.ndim == 1
-             else interpolated((counts > 0).sum(axis=0)))
-    off = discounts(*[(counts == k).sum() for k in (1, 2, 3, 4)])[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    spared = np.where(total > 0, off.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-    return (counts - off) / np.maximum(total, 1) + spared * lower
-
-
-def _tokens(block: Block, spelling: np.ndarray):
-    """Hashes of all words and text ends, of the words before, and of both; bits to spell each; each text's first."""
-    start, end, first = block.runs()
-    number, begin = spellings(block, start, end)
-    ends = first + np.arange(len(first))
-    at = np.arange(len(start)) + np.repeat(np.arange(len(block)), np.diff(first))
-    word, bits = np.full(ends[-1], END), np.full(ends[-1], _END_BITS)
-    word[at], bits[at] = block.hashes(start, end), sums(spelling[number], begin)
-    before = np.concatenate([[START], word[:-1]]).astype(np.uint64)
-    before[ends[:-1]] = START
-    return word, before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + word), bits, ends
-
-
-def _pairs(spelling):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"], lower=True, size=1 << 22):
-                word, before, pair, bits, _ = _tokens(block, spelling.value)
-                pair, at, n = np.unique(pair, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pair.view(np.int64)), pa.array(before[at].view(np.int64)),
-                     pa.array(word[at].view(np.int64)), pa.array(bits[at].astype(np.float32)), pa.array(n)],
-                    names=["pair", "before", "word", "bits", "n"])
-    return count
+    off: np.ndarray  # what to take off the count of a pair
+    total: np.ndarray  # how often each token stands before another
+    spared: np.ndarray  # the share of its followers that discounts leave to unseen ones
+    chance: np.ndarray  # each token's probability where the pair is unseen
 
+    def unseen(self, pairs: np.ndarray) -> np.ndarray:
+        """The probability of each pair's second token after the first, if no trusted text has the pair."""
+        return self.spared[pairs // len(self.total)] * self.chance[pairs % len(self.total)]
 
-def _off(count: Column, off: np.ndarray) -> Column:
-    return F.when(count == 1, float(off[1])).when(count == 2, float(off[2])).otherwise(float(off[3]))
+    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What it adds to the log2 probability that trusted texts have the pair ``n`` times."""
+        seen = (n - self.off[np.minimum(n, 3)]) / self.total[pairs // len(self.total)]
+        return np.log2(1 + seen / self.unseen(pairs))
 
 
-def _tally(counts: DataFrame, column: str) -> tuple[np.ndarray, int]:
-    """The discounts for a column of counts, and its sum."""
-    row = counts.agg(F.sum(column), *[F.count_if(F.col(column) == k) for k in (1, 2, 3, 4)]).first()
-    return discounts(*row[1:]), row[0] or 0
+def trained(pairs: DataFrame, size: int) -> Model:
+    """The model of counted pairs (``pair``, ``n``) of ``size`` tokens, the border included."""
+    few = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+    off = discounts(*pairs.agg(*few).first())
+    total, left = np.zeros((2, size))
+    after = (pairs.groupBy(F.floor(F.col("pair") / size).alias("token"))
+             .agg(F.sum("n").alias("total"), F.count("*").alias("all"), *few[:2]).toArrow())
+    one, two, every = (after[name].to_numpy() for name in ("n1", "n2", "all"))
+    total[after["token"].to_numpy()] = after["total"].to_numpy()
+    left[after["token"].to_numpy()] = one * off[1] + two * off[2] + (every - one - two) * off[3]
 
+    kinds = np.zeros(size, np.int64)
+    before = pairs.groupBy((F.col("pair") % size).alias("token")).agg(F.count("*").alias("kinds")).toArrow()
+    kinds[before["token"].to_numpy()] = before["kinds"].to_numpy()
+    kinds_off = discounts(*[(kinds == k).sum() for k in (1, 2, 3, 4)])[np.minimum(kinds, 3)]
+    every = kinds.sum()
+    chance = (kinds - kinds_off + kinds_off.sum() / size) / every if every else np.full(size, 1 / size)
+    return Model(off, np.maximum(total, 1), np.where(total > 0, left / np.maximum(total, 1), 1.0), chance)
 
-def word_weights(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """What each known word, and each known pair of words, adds to a text's log2 probability.
 
-    ``pairs`` has ``pair``, ``before``, ``word``, ``bits`` and ``n``.  A text's log2 probability is
-    that of spelling all its words, each behind the third result (the log2 probability of a new
-    word), plus the weights of its words (and of its start) and of its pairs.  So what no
-    trusted text has needs no look-up.
-    """
-    off, _ = _tally(pairs, "n")
-    n = F.col("n")
-    after = pairs.groupBy(F.col("before").alias("key")).agg(
-        F.sum("n").alias("total"), (F.sum(_off(n, off)) / F.sum("n")).alias("spared"))
-    known = saved(pairs.groupBy(F.col("word").alias("key")).agg(F.count("*").alias("kinds"), F.first("bits").alias("bits"))
-                  .join(after, "key", "full"), "known")
-    word_off, kinds = _tally(known, "kinds")
-    spared = known.filter("kinds is not null").agg(F.sum(_off(F.col("kinds"), word_off))).first()[0]
-    new = spared / kinds if kinds else 1.0
-    chance = (F.col("kinds") - _off(F.col("kinds"), word_off)) / float(max(kinds, 1)) + new * F.pow(F.lit(2.0), -F.col("bits"))
-    known = known.withColumn("chance", F.when(F.col("kinds").isNotNull(), chance))
-    words = known.select("key", "kinds", (
-        F.coalesce(F.log2("chance") - float(np.log2(new)) + F.col("bits"), F.lit(0.0))
-        + F.coalesce(F.log2("spared"), F.lit(0.0))).alias("weight"))
-    seen = (pairs.join(known.select(F.col("key").alias("before"), "total", "spared"), "before")
-            .join(known.select(F.col("key").alias("word"), "chance"), "word"))
-    lower = F.col("spared") * F.col("chance")
-    return words, seen.select(F.col("pair").alias("key"), F.log2(
-        ((n - _off(n, off)) / F.col("total") + lower) / lower).alias("weight")), float(np.log2(new))
-
-
-def _scored(model):
-    @arrow_udf("struct<words:bigint,log2:double,keys:array<struct<key:bigint,times:int>>>")
+def _gains(model):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gain = model.value.gain(batch["pair"].to_numpy(), batch["n"].to_numpy())
+            yield pa.RecordBatch.from_arrays([batch["pair"], pa.array(gain)], names=["pair", "gain"])
+    return weigh
+
+
+def _scored(shared, vocabulary: str):
+    @arrow_udf("struct<tokens:bigint,log2:double,rare:array<struct<pair:bigint,times:int>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling, new, start, head, weights = model.value
+        model, head, gains = shared.value
         for texts in batches:
-            keys: list[tuple[np.ndarray, np.ndarray]] = []
-
-            def measure(block: Block) -> dict[str, np.ndarray]:
-                word, _, pair, bits, first = _tokens(block, spelling)
-                at = np.minimum(np.searchsorted(head, word), max(len(head) - 1, 0))
-                common = head[at] == word if len(head) else np.zeros(len(word), bool)
-                text = np.repeat(np.arange(len(block)), np.diff(first))
-                both, text = np.concatenate([pair, word[~common]]), np.concatenate([text, text[~common]])
-                _, some, times = np.unique(both + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15),
-                                           return_index=True, return_counts=True)
-                order = np.argsort(text[some], kind="stable")
-                keys.append((both[some[order]], times[order]))
-                return {"words": np.diff(first) - 1,
-                        "log2": start + sums(np.where(common, weights[at] if len(head) else 0.0, 0.0) + new - bits, first),
-                        "keys": np.bincount(text[some], minlength=len(block))}
-
-            found = measured(texts, measure, lower=True)
-            key, times = map(np.concatenate, zip(*keys))
+            parts = []
+            for pairs, first in token_pairs(texts, vocabulary):
+                log2, known = np.empty(len(pairs)), np.zeros(len(pairs), bool)
+                for at in range(0, len(pairs), _SLICE):
+                    some = slice(at, at + _SLICE)
+                    log2[some] = np.log2(model.unseen(pairs[some]))
+                    if len(head):
+                        place = np.minimum(np.searchsorted(head, pairs[some]), len(head) - 1)
+                        known[some] = head[place] == pairs[some]
+                        log2[some] += np.where(known[some], gains[place], 0)
+                rare = np.flatnonzero(~known)
+                text = np.searchsorted(first, rare, "right") - 1
+                space = len(model.total) ** 2
+                rare, times = np.unique(text * space + pairs[rare], return_counts=True)
+                parts.append((np.diff(first), sums(log2, first), np.bincount(rare // space, minlength=len(first) - 1),
+                              rare % space, times))
+            if not parts:
+                parts = [(np.zeros(0, np.int64),) * 5]
+            tokens, log2, many, rare, times = map(np.concatenate, zip(*parts))
             lists = pa.ListArray.from_arrays(
-                np.concatenate([[0], np.cumsum(found.pop("keys"))]).astype(np.int32),
-                pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(times.astype(np.int32))],
-                                           names=["key", "times"]))
-            yield pa.StructArray.from_arrays([*map(pa.array, found.values()), lists], names=[*found, "keys"])
+                np.concatenate([[0], np.cumsum(many)]).astype(np.int32),
+                pa.StructArray.from_arrays([pa.array(rare), pa.array(times.astype(np.int32))], names=["pair", "times"]))
+            yield pa.StructArray.from_arrays(
+                [pa.array(tokens), pa.array(log2.astype(np.float64)), lists], names=["tokens", "log2", "rare"])
     return score
 
 
-def with_perplexity(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                    lang: str = "lang", quantile: float = 0.99, head_words: int = 250_000) -> DataFrame:
-    """Add ``perplexity`` (for each word), ``limit`` and ``trusted_like`` and drop the text.
+def with_perplexity(documents: DataFrame, labels: DataFrame, vocabulary: str, text: str = "text",
+                    doc_id: str = "doc_id", lang: str = "lang", quantile: float = 0.99,
+                    head_pairs: int = 1_000_000) -> DataFrame:
+    """Add ``perplexity`` (for each token), ``limit`` and ``trusted_like`` and drop the text.
 
     Documents that ``labels`` marks with quality 1 are trusted.  The model learns from nine
     tenths of them.  ``limit`` is the ``quantile`` of the perplexities of the others in the same
     language (null is a language too), as texts that the model has learnt look more likely than
     equally good new ones.  A language without any has the limit of all languages together.
     ``trusted_like`` tells whether a text's perplexity is within the limit; it is null where
-    there is no limit at all.  Texts without words have perplexity 1 and are never trusted-like.
+    there is no limit at all.  Texts without tokens, null ones included, have perplexity 1 and
+    are never trusted-like.  Repeated rows are scored each.  Columns of the new names are
+    replaced; names that begin with an underscore are for the operator's own use.
 
-    Tasks hold the weights of the ``head_words`` commonest words; all others, and those of
-    all pairs of words, are looked up by a join.
+    ``vocabulary`` is a tokenizer file for :func:`rollbucket.llm.packing.word_ids`.  Tasks hold
+    the counts of up to ``head_pairs`` of the commonest pairs of tokens; a text's other pairs
+    are looked up by a join.
     """
     spark = documents.sparkSession
+    size = len(word_ids(vocabulary).word_end) + 1
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("_good")).dropna().distinct()
     kept_back = F.pmod(F.xxhash64("_good"), F.lit(10)) == 0
     learnt = (documents.join(good.filter(~kept_back), F.col(doc_id) == F.col("_good"), "left_semi")
               .select(F.col(text).alias("text")))
-    counted = (learnt.mapInArrow(_spelt, "sequence bigint, n bigint")
-               .groupBy("sequence").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(SYMBOLS ** ORDER, np.int64)
-    counts[counted["sequence"].to_numpy()] = counted["n"].to_numpy()
-    spelling = (_WITHIN - np.log2(interpolated(counts.reshape((SYMBOLS,) * ORDER)))).ravel().astype(np.float32)
-    pairs = saved(learnt.mapInArrow(_pairs(spark.sparkContext.broadcast(spelling)),
-                                    "pair bigint, before bigint, word bigint, bits float, n bigint")
-                  .groupBy("pair", "before", "word").agg(F.first("bits").alias("bits"), F.sum("n").alias("n")), "pairs")
-    words, seen, new = word_weights(pairs)
-    start = words.filter(F.col("key") == int(START)).first()
-    head = words.orderBy(F.desc_nulls_last("kinds"), "key").limit(head_words).select("key", "weight").toArrow()
-    hashes, weights = head["key"].to_numpy().view(np.uint64), head["weight"].to_numpy()
-    order = np.argsort(hashes)
-    model = spark.sparkContext.broadcast(
-        (spelling, new, start["weight"] if start else 0.0, hashes[order], weights[order]))
-
-    scored = saved(documents.drop("perplexity", "limit", "trusted_like").withColumn("_s", _scored(model)(F.col(text)))
+    pairs = saved(learnt.mapInArrow(_counted(vocabulary), "pair bigint, n bigint")
+                  .groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
+    model = trained(pairs, size)
+    least = least_common(pairs, head_pairs)
+    head = pairs.filter(F.col("n") >= least).toArrow().sort_by("pair")
+    common, n = head["pair"].to_numpy(), head["n"].to_numpy()
+    gains = model.gain(common, n)
+    others = pairs.filter(F.col("n") < least).mapInArrow(
+        _gains(spark.sparkContext.broadcast(model)), "pair bigint, gain double")
+
+    score = _scored(spark.sparkContext.broadcast((model, common, gains)), vocabulary)
+    scored = saved(documents.drop("perplexity", "limit", "trusted_like").withColumn("_s", score(F.col(text)))
                    .drop(text).withColumn("_row", F.monotonically_increasing_id()), "scored")
-    more = (scored.select("_row", F.inline("_s.keys")).join(words.select("key", "weight").union(seen), "key")
-            .groupBy("_row").agg(F.sum(F.col("times") * F.col("weight")).alias("_more")))
-    bits = -(F.col("_s.log2") + F.coalesce("_more", F.lit(0.0))) / (F.col("_s.words") + 1)
+    more = (scored.select("_row", F.inline("_s.rare")).join(others, "pair")
+            .groupBy("_row").agg(F.sum(F.col("times") * F.col("gain")).alias("_more")))
+    bits = -(F.col("_s.log2") + F.coalesce("_more", F.lit(0.0))) / F.col("_s.tokens")
     scored = saved(scored.join(more, "_row", "left").withColumn("perplexity", F.when(
-        F.col("_s.words") > 0, F.pow(F.lit(2.0), F.greatest(bits, F.lit(0.0)))).otherwise(1.0))
+        F.col("_s.tokens") > 1, F.pow(F.lit(2.0), F.greatest(bits, F.lit(0.0)))).otherwise(1.0))
         .drop("_s", "_row", "_more"), "perplexity")
     judges = scored.join(good.filter(kept_back), F.col(doc_id) == F.col("_good"), "left_semi").filter("perplexity > 1")
     limit = F.percentile_approx("perplexity", quantile, 10_000)

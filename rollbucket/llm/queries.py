@@ -81,7 +81,8 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def trusted_perplexity(spark: SparkSession, tables: str) -> DataFrame:
     """How far each document is from trusted text, and whether its language allows that."""
     documents = table(spark, tables, "documents").select("doc_id", "lang", "text")
-    return kneser_ney.with_perplexity(documents, table(spark, tables, "labels"))
+    return kneser_ney.with_perplexity(documents, table(spark, tables, "labels"),
+                                      tokenizer_file("word_bpe_49k.json"))
 
 
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,6 +23,18 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def least_common(counts: DataFrame, most: int) -> int:
+    """The least count ``n`` that at most ``most`` rows of ``counts`` reach."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(most).collect()
+    least, reached = (sizes[0]["n"] + 1 if sizes else 1), 0
+    for size in sizes:
+        reached += size["rows"]
+        if reached > most:
+            break
+        least = size["n"]
+    return least
+
+
 def fold(column: str, folds: int):
     """The remainder that holds rows out: CRC-32 of the value as text, modulo ``folds``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds

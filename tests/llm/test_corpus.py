@@ -27,6 +27,7 @@ ENGLISH = "the of and to in is that it was for on are with as his they be at one
 GERMAN = "der die und das ist nicht mit auf für eine über dem wird sich auch nach große straße schön".split()
 SPACE_WORD = r"[^\x20\x09-\x0D]+"
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
+VOCABULARY = os.path.join(FOLDER, "word_bpe_49k.json")
 
 
 def low(text):
@@ -247,30 +248,50 @@ def test_links_join_all_near_fingerprints(spark, crowd):
 
 def test_perplexity(spark, documents, nothing, rows):
     labels = spark.createDataFrame([(i, 1) for i in range(9, 60)], "doc_id long, quality int")
-    scored = kneser_ney.with_perplexity(documents, labels)
+    scored = kneser_ney.with_perplexity(documents, labels, VOCABULARY)
     assert scored.count() == len(rows) and scored.filter("perplexity is null or perplexity < 1").count() == 0
-    assert kneser_ney.with_perplexity(nothing, labels).count() == 0
-    counts = np.random.default_rng(0).integers(0, 5, (6, 6, 6)) * (np.arange(6) > 2)
-    assert np.allclose(kneser_ney.interpolated(counts).sum(axis=-1), 1)
+    assert kneser_ney.with_perplexity(nothing, labels, VOCABULARY).count() == 0
+    assert kneser_ney.with_perplexity(documents, labels.filter("false"), VOCABULARY).filter("limit is null").count() == len(rows)
 
 
-def test_perplexity_is_that_of_word_pairs(spark):
+@pytest.mark.parametrize("head_pairs", [1_000_000, 40, 0])
+def test_perplexity_is_that_of_a_plain_kneser_ney_model(spark, head_pairs):
     rng = random.Random(8)
     phrases = ["at this one", "from that have", "they be his", "with the as"]  # made-up prose of fixed phrases
     rows = [(i, "en", " ".join(rng.choice(phrases) for _ in range(40))) for i in range(300)]
     rows += [(i + 300, "en", " ".join(rng.sample(text.split(), 120))) for i, _, text in rows[:50]]
+    rows += [(350, "en", "Zyqx the, vlorp 17 at this one"), (351, "en", "\u5b57 the")]
     labels = spark.createDataFrame([(i, 1) for i in range(250)], "doc_id long, quality int")
     documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    found = {r["doc_id"]: r for r in kneser_ney.with_perplexity(documents, labels, head_words=5).collect()}
+    found = {r["doc_id"]: r for r in kneser_ney.with_perplexity(
+        documents, labels, VOCABULARY, head_pairs=head_pairs).collect()}
     assert sum(found[i]["trusted_like"] for i in range(250, 300)) >= 45
     assert not any(found[i]["trusted_like"] for i in range(300, 350))
 
-    # The same by hand, for one text: words known to all, so spelling hardly counts.
-    learnt = [["^", *text.split(), "$"] for i, _, text in rows[:250]]
-    pairs = Counter(p for words in learnt for p in zip(words, words[1:]))
-    after = Counter(w for words in learnt for w in words[:-1])
-    bits = [-math.log2(pairs[p] / after[p[0]]) for p in zip(["^", *rows[260][2].split()], [*rows[260][2].split(), "$"])]
-    assert math.isclose(found[260]["perplexity"], 2 ** (sum(bits) / len(bits)), rel_tol=0.05)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    split = {i: ["|", *tokenizer.encode(text, add_special_tokens=False).ids, "|"] for i, _, text in rows}
+    learnt = [r["doc_id"] for r in labels.filter("pmod(xxhash64(doc_id), 10) != 0").collect()]
+    pairs = Counter(p for i in learnt for p in zip(split[i], split[i][1:]))
+    kinds, size = Counter(b for _, b in pairs), tokenizer.get_vocab_size() + 1
+
+    def taken_off(counts):
+        n = Counter(counts.values())
+        off = kneser_ney.discounts(n[1], n[2], n[3], n[4])
+        return {key: off[min(count, 3)] for key, count in counts.items()}
+
+    off, kinds_off = taken_off(pairs), taken_off(kinds)
+
+    def chance(a, b):
+        lower = (kinds[b] - kinds_off.get(b, 0) + sum(kinds_off.values()) / size) / len(pairs)
+        total = sum(n for p, n in pairs.items() if p[0] == a)
+        if not total:
+            return lower
+        spared = sum(off[p] for p in pairs if p[0] == a) / total
+        return (pairs[a, b] - off.get((a, b), 0)) / total + spared * lower
+
+    for i in (260, 310, 350, 351):
+        bits = [-math.log2(chance(*p)) for p in zip(split[i], split[i][1:])]
+        assert math.isclose(found[i]["perplexity"], 2 ** (sum(bits) / len(bits)), rel_tol=1e-9)
 
 
 def test_every_text_is_held_to_a_limit(spark):
@@ -280,7 +301,7 @@ def test_every_text_is_held_to_a_limit(spark):
     texts += [("xx", "zq7#kx9$ vvq0@ " * 20), ("xx", texts[0][1]), ("en", None), ("en", " "), ("xx", "")]
     documents = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
     labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
-    found = kneser_ney.with_perplexity(documents, labels).filter("doc_id >= 200").orderBy("doc_id").collect()
+    found = kneser_ney.with_perplexity(documents, labels, VOCABULARY).filter("doc_id >= 200").orderBy("doc_id").collect()
     assert [r["trusted_like"] for r in found] == [False, True, False, False, False]
     assert all(r["limit"] for r in found)
 
