@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from rollbucket.llm.tables import saved
+from rollbucket.llm.tables import least_common, saved
 from rollbucket.llm.textblocks import Block, blocks, measured, sums
 
 BRANCHES, LEVELS = 8, 4
@@ -27,7 +27,8 @@ CLASSES = BRANCHES ** LEVELS  # 0: end of text; then frequent words; then ending
 ENDINGS = 1024
 FREQUENT = CLASSES - ENDINGS - 1
 NODES = (CLASSES - 1) // (BRANCHES - 1)
-FEATURES = 1 << 18  # one row of weights each; those of the nodes themselves follow
+# The feature table grows with the vocabulary: a row of weights for so many distinct words.
+WORDS_PER_ROW = 5
 _SLICE = 1 << 13  # places worked on at once, so that they stay in the processor's cache
 
 
@@ -95,9 +96,12 @@ def classes_in(block: Block, frequent: np.ndarray, order: np.ndarray):
     return words, kind, first, line, before, skip
 
 
-def _decisions(line: np.ndarray, before: np.ndarray, skip: np.ndarray):
-    """For each level of the tree: the rows of the features at every place, and the branch taken."""
-    half = np.uint64(65 - FEATURES.bit_length())
+def _decisions(line: np.ndarray, before: np.ndarray, skip: np.ndarray, features: int):
+    """For each level of the tree: the rows of the node and its features at every place, and the branch taken.
+
+    The rows of all ``features`` come first, those of the nodes follow.
+    """
+    half = np.uint64(32)
     contexts = [before, skip * np.uint64(0xC2B2AE3D27D4EB4F), before ^ (skip * np.uint64(0x165667B19E3779F9))]
     first, bits = 0, BRANCHES.bit_length() - 1
     for level in range(LEVELS):
@@ -105,11 +109,13 @@ def _decisions(line: np.ndarray, before: np.ndarray, skip: np.ndarray):
         path = line >> below
         node = first + (path >> bits)
         salt = (node + 1).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        rows = [node]
+        rows = [node + features]
         for context in contexts:
             row = context + salt
             row *= np.uint64(0xFF51AFD7ED558CCD)
             row >>= half
+            row *= np.uint64(features)
+            row >>= half
             rows.append(row.view(np.int64))
         yield rows, path & (BRANCHES - 1)
         first += BRANCHES ** level
@@ -117,7 +123,7 @@ def _decisions(line: np.ndarray, before: np.ndarray, skip: np.ndarray):
 
 def branch_chances(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
     """The probabilities of all branches, from the weights of the node and of the features in ``rows``."""
-    z = weights.take(rows[0] + FEATURES, axis=0)
+    z = weights.take(rows[0], axis=0)
     for row in rows[1:]:
         z += weights.take(row, axis=0)
     np.exp(z, out=z)
@@ -130,7 +136,7 @@ def class_chances(weights: np.ndarray, line: np.ndarray, before: np.ndarray, ski
     found = np.zeros(len(line))
     for at in range(0, len(line), _SLICE):
         some = slice(at, at + _SLICE)
-        for rows, branch in _decisions(line[some], before[some], skip[some]):
+        for rows, branch in _decisions(line[some], before[some], skip[some], len(weights) - NODES):
             found[some] += np.log10(branch_chances(weights, rows)[np.arange(len(branch)), branch])
     return found
 
@@ -142,14 +148,15 @@ def _slopes(model):
     """How often each feature of a partition met each branch, and how often the model expects it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, order, weights = model.value
-        met, expected = np.zeros((2, FEATURES * BRANCHES), np.float32)
+        features = len(weights) - NODES
+        met, expected = np.zeros((2, features * BRANCHES), np.float32)
         pairs = expected.view(np.complex64)  # two neighbouring branches are added at once
         for batch in batches:
             for block in blocks(batch["text"], lower=True):
                 line, before, skip = classes_in(block, frequent, order)[3:]
                 for at in range(0, len(line), _SLICE):
                     some = slice(at, at + _SLICE)
-                    for rows, branch in _decisions(line[some], before[some], skip[some]):
+                    for rows, branch in _decisions(line[some], before[some], skip[some], features):
                         chances = branch_chances(weights, rows).view(np.complex64)
                         for row in rows[1:]:
                             np.add.at(met, row * BRANCHES + branch, np.float32(1))
@@ -165,7 +172,7 @@ def _slopes(model):
     return count
 
 
-def trained_weights(learnt: DataFrame, frequent: np.ndarray, order: np.ndarray, sizes: np.ndarray,
+def trained_weights(learnt: DataFrame, frequent: np.ndarray, order: np.ndarray, sizes: np.ndarray, features: int,
                     rates: tuple[float, ...] = (0.5, 0.35)) -> np.ndarray:
     """Fit all softmaxes by distributed gradient steps, each over another equal share of the texts.
 
@@ -175,22 +182,22 @@ def trained_weights(learnt: DataFrame, frequent: np.ndarray, order: np.ndarray,
     spark = learnt.sparkSession
     # A task sends up to one row for each feature, so several files share a task where there are many.
     tasks = max(spark.sparkContext.defaultParallelism, learnt.rdd.getNumPartitions() // 8)
-    weights = first_weights(sizes)
+    weights = first_weights(sizes, features)
     for step, rate in enumerate(rates):
         shared = spark.sparkContext.broadcast((frequent, order, weights))
         share = learnt.filter(F.pmod(F.xxhash64("text"), F.lit(len(rates))) == step).coalesce(tasks)
         sums = (share.mapInArrow(_slopes(shared), "feature bigint, " + ", ".join(f"{name} float" for name in _SUMS))
                 .groupBy("feature").agg(*[F.sum(name).cast("float").alias(name) for name in _SUMS])).toArrow()
-        total = np.zeros((FEATURES, 2 * BRANCHES))
+        total = np.zeros((features, 2 * BRANCHES), np.float32)
         total[sums["feature"].to_numpy()] = np.stack([sums[name].to_numpy() for name in _SUMS], axis=1)
         weights = stepped(weights, total[:, :BRANCHES], total[:, BRANCHES:], rate)
         shared.unpersist()
     return weights
 
 
-def first_weights(sizes: np.ndarray) -> np.ndarray:
+def first_weights(sizes: np.ndarray, features: int) -> np.ndarray:
     """Weights that know only how frequent each class is."""
-    weights = np.zeros((FEATURES + NODES, BRANCHES), np.float32)
+    weights = np.zeros((features + NODES, BRANCHES), np.float32)
     sizes, last = sizes + 0.01, len(weights)
     while len(sizes) > 1:
         branches = sizes.reshape(-1, BRANCHES)
@@ -210,7 +217,7 @@ def stepped(weights: np.ndarray, met: np.ndarray, expected: np.ndarray, rate: fl
     size = expected.sum(axis=1, keepdims=True)
     usual = prior * expected / np.maximum(size, 1e-9) + 1e-6
     weights = weights.copy()
-    weights[:FEATURES] += rate * np.log((met + usual) / (expected + usual))
+    weights[:len(met)] += rate * np.log((met + usual) / (expected + usual))
     return weights
 
 
@@ -277,7 +284,8 @@ def _scored(model):
     return score
 
 
-def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", head_words: int = 250_000) -> DataFrame:
+def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", head_words: int = 250_000,
+                most_features: int = 1 << 21) -> DataFrame:
     """Add the log10 probability of each whole text under a model of the texts in ``learn_from``.
 
     Words are separated by ASCII white space, A-Z lower-cased; every text ends with one end
@@ -287,7 +295,9 @@ def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", he
     empty.  With nothing to learn from, every class is equally likely.
 
     The counts of all words stay distributed.  Tasks hold those of the ``head_words``
-    commonest; the rest of each text's words are looked up by a join.
+    commonest; the rest of each text's words are looked up by a join.  Features of words before
+    are hashed into a row of weights for every five distinct words, up to ``most_features`` rows
+    (of 32 bytes, which each task holds three times while it learns).
     """
     spark = documents.sparkSession
     learnt = documents.filter(learn_from).select(F.col(text).alias("text"))
@@ -307,10 +317,7 @@ def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", he
         if r["ending"] is not None:
             class_tokens[1 + FREQUENT + r["ending"]], class_distinct[1 + FREQUENT + r["ending"]] = r["n"], r["v"]
 
-    # The least count that at most ``head_words`` words reach.
-    sizes = counts.groupBy("n").agg(F.count("*").alias("v")).orderBy(F.desc("n")).limit(head_words).collect()
-    reach = np.cumsum([r["v"] for r in sizes]) <= head_words
-    least = min([r["n"] for r, fits in zip(sizes, reach) if fits], default=(sizes[0]["n"] + 1 if sizes else 1))
+    least = least_common(counts, head_words)
     head = counts.filter(F.col("n") >= least).select("word", "n").toArrow()
     hashes, many = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(hashes)
@@ -319,7 +326,8 @@ def with_scores(documents: DataFrame, learn_from: Column, text: str = "text", he
     frequent = frequent[ranks]
     sizes = class_tokens.copy()
     sizes[0], sizes[1:1 + len(top)] = texts, [r["n"] for r in top]
-    weights = trained_weights(learnt, frequent, ranks, sizes)
+    features = min(max(distinct // WORDS_PER_ROW, 1 << 16), most_features)
+    weights = trained_weights(learnt, frequent, ranks, sizes, features)
     model = Model(frequent, ranks, weights, hashes[order], many[order], tokens, distinct,
                   (once / (once + 2 * twice)) if once else 0.5, class_tokens, class_distinct)
     scored = saved(documents.withColumn("_s", _scored(spark.sparkContext.broadcast(model))(F.col(text))).drop(text)

@@ -198,12 +198,12 @@ def test_language_model_tells_phrases_from_shuffled_words(spark):
 
 def test_branch_chances_of_all_words_add_up():
     rng = np.random.default_rng(4)
-    weights = rng.normal(size=(maxent_lm.FEATURES + maxent_lm.NODES, maxent_lm.BRANCHES)).astype(np.float32)
+    weights = rng.normal(size=(70_001 + maxent_lm.NODES, maxent_lm.BRANCHES)).astype(np.float32)
     every = np.arange(maxent_lm.CLASSES)
     before, skip = (np.full(len(every), rng.integers(1, 2**63), np.uint64) for _ in range(2))
     assert math.isclose((10 ** maxent_lm.class_chances(weights, every, before, skip)).sum(), 1, rel_tol=1e-4)
     sizes = rng.integers(1, 100, len(every)).astype(float)
-    chances = 10 ** maxent_lm.class_chances(maxent_lm.first_weights(sizes), every, before, skip)
+    chances = 10 ** maxent_lm.class_chances(maxent_lm.first_weights(sizes, 70_001), every, before, skip)
     assert np.allclose(chances, sizes / sizes.sum(), rtol=0.02)
 
 
