@@ -24,6 +24,7 @@ from rollbucket.llm.textblocks import sums
 
 _TEXTS = 256  # texts whose tokens are held at once
 _SLICE = 1 << 20  # tokens looked up at once
+_BROADCAST_IDS = 4_000_000  # with more trusted documents than this, texts are shuffled to find theirs
 
 
 def token_pairs(texts: pa.Array, vocabulary: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -161,7 +162,9 @@ def with_perplexity(documents: DataFrame, labels: DataFrame, vocabulary: str, te
     """
     spark = documents.sparkSession
     size = len(word_ids(vocabulary).word_end) + 1
-    good = labels.filter("quality = 1").select(F.col("doc_id").alias("_good")).dropna().distinct()
+    good = saved(labels.filter("quality = 1").select(F.col("doc_id").alias("_good")).dropna().distinct(), "trusted")
+    if good.count() <= _BROADCAST_IDS:
+        good = F.broadcast(good)
     kept_back = F.pmod(F.xxhash64("_good"), F.lit(10)) == 0
     learnt = (documents.join(good.filter(~kept_back), F.col(doc_id) == F.col("_good"), "left_semi")
               .select(F.col(text).alias("text")))
