@@ -432,3 +432,29 @@ def test_change_numbers_far_apart_are_remembered(spark):
     rollup.apply(feed)
     assert rollup.apply(feed).changes == 0
     assert daily_counts(rollup) == {"2016-03-01": len(numbers)}
+
+
+def test_a_flush_of_few_changes_leaves_large_totals_as_they_are(spark):
+    # Made-up events: forty groups in March, and changes to few of them.
+    hours = [dt.datetime(2016, 3, 1 + i // 20, i % 20) for i in range(40)]
+    base = spark.createDataFrame([event(i, hour) for i, hour in enumerate(hours)], EVENT_SCHEMA)
+    rollup = Rollup.create(spark, presets.by_type_repo("t_large"), base, Store.fresh(spark, "large"))
+    rollup.publish()
+    reader = spark.newSession()
+    month = f"{rollup.root}/mat/hourly/_month=m2016-03"
+    before, written, results = rollup.store.list_names(month), [], []
+    expected = {("PushEvent", "a/x", hour): 1 for hour in hours}
+    for step in range(10):
+        new = [event(100 + step, hours[step]), event(200 + step, hours[0], "ForkEvent", None, 3)]
+        rollup.apply(feed_of(spark, *[change(2 * step + i, step, "INSERT", after=row) for i, row in enumerate(new)]))
+        results.append(rollup.flush("hourly"))
+        written.append(rollup.store.list_names(month) != before)
+        before = rollup.store.list_names(month)
+        expected["PushEvent", "a/x", hours[step]] += 1
+        expected["ForkEvent", None, hours[0]] = 3 * (step + 1)
+        if step in (0, 4, 9):
+            for answer in (rollup.view("hourly"), rollup.stored("hourly"), reader.table("t_large_hourly")):
+                assert {tuple(r)[:3]: r.num_commits for r in answer.collect()} == expected
+                assert answer.count() == len(expected)
+    assert written == [step == 9 for step in range(10)]
+    assert [(r.inserted, r.updated, r.pruned) for r in results] == [(1, 1, 2)] + [(0, 2, 2)] * 9
