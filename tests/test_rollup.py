@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbucket.jobs.feed import append_deltas
+from rollbucket.operators.deltas import traced_deltas
 from rollbucket.plans import presets
 from rollbucket.plans.counted import CountedRows
 from rollbucket.plans.rollup import Rollup, apply_in_batches, live_rollups
@@ -458,3 +459,15 @@ def test_a_flush_of_few_changes_leaves_large_totals_as_they_are(spark):
                 assert answer.count() == len(expected)
     assert written == [step == 9 for step in range(10)]
     assert [(r.inserted, r.updated, r.pruned) for r in results] == [(1, 1, 2)] + [(0, 2, 2)] * 9
+
+
+def test_source_rows_are_narrowed_before_they_are_joined(spark, tmp_path):
+    hour = dt.datetime(2016, 3, 1, 5)
+    spark.createDataFrame([event(1, hour), event(2, hour)], EVENT_SCHEMA).write.parquet(f"{tmp_path}/events")
+    feed = feed_of(spark, change(1, 1, "DELETE", before=event(1, hour)))
+    deltas = traced_deltas(presets.by_type_repo(), spark.read.parquet(f"{tmp_path}/events"), feed, "batch_id")
+    assert sum(r.num_commits or 0 for r in deltas.collect()) == -1
+    plan = deltas._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    [join] = [i for i, line in enumerate(plan) if "Join Inner" in line]
+    # What is joined has the sum's value, not the JSON text that it is read from.
+    assert "AS num_commits" in plan[join + 1]
